@@ -2,12 +2,18 @@
 
 from __future__ import annotations
 
+import csv
+import io
+
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rulefold.functions.cells import ABSENT
 from rulefold.operators import reconcile as rc
 from rulefold.operators.squash import item_family_pairs
+from rulefold.session import run_folder
+from rulefold.sources.files import publish, safe_name
 from rulefold.sources.tables import Tables
 
 MASTER, MACP, SAR100 = "master", "macp", "sar100"
@@ -218,11 +224,47 @@ def chunked_mismatches(spark: SparkSession, folder: str, size: int = CHUNK_SIZE)
     return mismatch_report(spark, folder).join(chunks, "item_number")
 
 
-def mismatch_chunks(spark: SparkSession, folder: str, size: int = CHUNK_SIZE) -> DataFrame:
-    """Per chunk of live Master items with mismatches: first and last item and row count."""
-    return chunked_mismatches(spark, folder, size).groupBy("chunk").agg(
-        F.min("item_number").alias("first_item"), F.max("item_number").alias("last_item"),
-        F.count(F.lit(1)).alias("rows"))
+REPORT_COLUMNS = ("item_number", "field", "code", MASTER, MACP, SAR100)
+
+
+def chunk_file_name(chunk: int, first_item: str, last_item: str) -> str:
+    """``chunk_<k>_<first>_to_<last>.csv``, items made safe for a file name."""
+    return f"chunk_{chunk:06d}_{safe_name(first_item)}_to_{safe_name(last_item)}.csv"
+
+
+def _chunk_csv(pdf: pd.DataFrame) -> pd.DataFrame:
+    rows = pdf.sort_values(["item_number", "field"], kind="mergesort")
+    chunk = int(rows["chunk"].iloc[0])
+    first, last = rows["item_number"].min(), rows["item_number"].max()
+    buf = io.StringIO()
+    writer = csv.writer(buf, lineterminator="\n")
+    writer.writerow(REPORT_COLUMNS)
+    writer.writerows(rows[list(REPORT_COLUMNS)].itertuples(index=False, name=None))
+    name = chunk_file_name(chunk, first, last)
+    publish(rows["_out"].iloc[0], name, buf.getvalue().encode("utf-8"))
+    return pd.DataFrame({"chunk": [chunk], "first_item": [first], "last_item": [last],
+                         "rows": [len(rows)], "file": [name]})
+
+
+def write_mismatch_chunks(spark: SparkSession, folder: str, out_dir: str, size: int = CHUNK_SIZE) -> DataFrame:
+    """Write each chunk's mismatch rows to one delimited file; one row per file written.
+
+    A chunk holds at most ``size`` items, so its rows (items times fields)
+    are bounded and one task builds its file. Chunks without mismatch rows
+    write nothing.
+    """
+    rows = chunked_mismatches(spark, folder, size).withColumn("_out", F.lit(out_dir))
+    written = rows.groupBy("chunk").applyInPandas(
+        _chunk_csv, "chunk bigint, first_item string, last_item string, rows bigint, file string")
+    # run the writes once, now
+    return written.checkpoint()
+
+
+def mismatch_chunks(spark: SparkSession, folder: str, size: int = CHUNK_SIZE,
+                    out_dir: str | None = None) -> DataFrame:
+    """Write the mismatch report in files of ``size`` consecutive live Master items; list the files."""
+    out_dir = out_dir or run_folder(spark, "mismatch_chunks")
+    return write_mismatch_chunks(spark, folder, out_dir, size).select("chunk", "first_item", "last_item", "rows")
 
 
 def golden_item_record(spark: SparkSession, folder: str) -> DataFrame:

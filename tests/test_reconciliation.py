@@ -27,3 +27,27 @@ CASES = [
 def test_matches_sql(spark, request, which, name, job, statement):
     folder = request.getfixturevalue(which)
     assert assert_same(job(spark, folder), folder, statement) > 0
+
+
+def test_chunk_files_hold_every_mismatch_row_once(spark, small, scratch):
+    import csv
+    import glob
+    import os
+
+    out = os.path.join(scratch, "chunks")
+    listing = plans.write_mismatch_chunks(spark, small, out, size=50).collect()
+    files = sorted(glob.glob(os.path.join(out, "chunk_*.csv")))
+    assert len(files) == len(listing) and {os.path.basename(f) for f in files} == {r.file for r in listing}
+    seen = []
+    for f in files:
+        with open(f, newline="", encoding="utf-8") as fh:
+            rows = list(csv.reader(fh))
+        assert rows[0] == list(plans.REPORT_COLUMNS)
+        seen += [tuple(r) for r in rows[1:]]
+    want = [tuple("" if v is None else v for v in r) for r in plans.mismatch_report(spark, small).collect()]
+    assert sorted(seen) == sorted(want)
+
+
+def test_chunk_file_names_stay_valid():
+    name = plans.chunk_file_name(3, "A/B 1", "Z%9")
+    assert "/" not in name and name.startswith("chunk_000003_") and " " in name
