@@ -51,6 +51,13 @@ def squash_air_no_values(spark: SparkSession, folder: str) -> DataFrame:
         "first_part", "rule_numbers", "part_numbers", "number_of_appearances")
 
 
+def squash_cser_no_values(spark: SparkSession, folder: str) -> DataFrame:
+    """CSER squashing for families whose Values sheet is empty: no join, segment_value ''."""
+    return _squash(spark, folder, CSER, with_values=False).select(
+        "family", "rule_id", "line", *CSER.body_cells,
+        "first_part", "rule_numbers", "part_numbers", "number_of_appearances")
+
+
 def rule_instances_air(spark: SparkSession, folder: str) -> DataFrame:
     """Each AIR rule instance with its ordinal, line count and ordered body."""
     return _instances(spark, folder).select(
@@ -68,6 +75,12 @@ def rule_membership_air(spark: SparkSession, folder: str) -> DataFrame:
         "family", "item_number", "rule_no", "logic_type", "rule_id", "number_of_appearances")
 
 
+def rule_membership_cser(spark: SparkSession, folder: str) -> DataFrame:
+    """Every CSER rule instance mapped to the squashed rule (rule_id) it uses."""
+    return sq.membership(_instances(spark, folder, CSER)).select(
+        "family", "item_number", "rule_no", "rule_id", "number_of_appearances")
+
+
 def air_body_summary(spark: SparkSession, folder: str) -> DataFrame:
     """One row per (family, body) without the item lists."""
     return sq.body_summary(_instances(spark, folder), with_lists=False)
@@ -79,9 +92,9 @@ def rule_frequency_rank_air(spark: SparkSession, folder: str) -> DataFrame:
     return ranked.select("family", "rule_id", "lines", "number_of_appearances", "frequency_rank")
 
 
-def family_rule_stats(spark: SparkSession, folder: str) -> DataFrame:
+def family_rule_stats(spark: SparkSession, folder: str, layout: RuleLayout = AIR) -> DataFrame:
     """Per family: lines, instances, items, distinct bodies, reused bodies and reuse ratio."""
-    inst = _instances(spark, folder)
+    inst = _instances(spark, folder, layout)
     per_family = inst.groupBy("family").agg(
         F.sum("lines").cast("bigint").alias("lines"),
         F.count(F.lit(1)).alias("instances"),
@@ -94,6 +107,11 @@ def family_rule_stats(spark: SparkSession, folder: str) -> DataFrame:
             .select("family", "lines", "instances", "items", "bodies", "reused_bodies", "reuse_ratio"))
 
 
+def family_rule_stats_cser(spark: SparkSession, folder: str) -> DataFrame:
+    """family_rule_stats over the CSER layout."""
+    return family_rule_stats(spark, folder, CSER)
+
+
 def top_rules_per_family(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:
     """The k most used AIR rules of each family, ties broken by rule_id.
 

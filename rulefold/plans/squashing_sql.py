@@ -105,6 +105,26 @@ WITH r AS (
   FROM inst i JOIN fam f ON f.item_number = i.item_number
 )"""
 
+# CSER instances from the rules alone, as when a family's Values sheet is empty.
+CSER_INSTANCES_NO_VALUES = f"""
+WITH lines AS (
+  SELECT line_no AS rules_line_no, item_number, rule_no, {_SEQ} AS seq, parent_segment, and_or, def_rel,
+         select_value, CAST(NULL AS VARCHAR) AS segment_value
+  FROM cser_rules
+), inst AS (
+  SELECT item_number, rule_no, CAST(count(*) AS INTEGER) AS lines,
+         list([COALESCE(CAST(seq AS VARCHAR), ''), COALESCE(and_or, ''), COALESCE(parent_segment, ''),
+               COALESCE(def_rel, ''), COALESCE(select_value, ''), COALESCE(segment_value, '')]
+              ORDER BY rules_line_no) AS body
+  FROM lines
+  WHERE item_number IS NOT NULL AND rule_no IS NOT NULL
+  GROUP BY item_number, rule_no
+), {_FAMILIES.strip()}, fi AS (
+  SELECT f.family, i.item_number, i.rule_no, i.lines, i.body,
+         row_number() OVER (PARTITION BY f.family ORDER BY i.item_number, i.rule_no) - 1 AS ordinal
+  FROM inst i JOIN fam f ON f.item_number = i.item_number
+)"""
+
 _BODIES = """
 , b AS (
   SELECT family, body, min(ordinal) AS rule_id, arg_min(item_number, ordinal) AS first_part,
@@ -132,13 +152,18 @@ SQUASH_AIR = AIR_INSTANCES + _BODIES + _AIR_LINES_SELECT
 # The same with an empty Values table.
 SQUASH_AIR_NO_VALUES = AIR_INSTANCES_NO_VALUES + _BODIES + _AIR_LINES_SELECT
 
-# Distinct CSER bodies per family, one row per line.
-SQUASH_CSER = CSER_INSTANCES + _BODIES + """
+_CSER_LINES_SELECT = """
 SELECT family, rule_id, CAST(line AS INTEGER) AS line, TRY_CAST(cells[1] AS BIGINT) AS seq,
        cells[2] AS and_or, cells[3] AS parent_segment, cells[4] AS def_rel, cells[5] AS select_value,
        cells[6] AS segment_value, first_part, rule_numbers, part_numbers, number_of_appearances
 FROM x"""
 
+# Distinct CSER bodies per family, one row per line.
+SQUASH_CSER = CSER_INSTANCES + _BODIES + _CSER_LINES_SELECT
+
+# The same with an empty Values table.
+SQUASH_CSER_NO_VALUES = CSER_INSTANCES_NO_VALUES + _BODIES + _CSER_LINES_SELECT
+
 # Each AIR instance with its ordinal and body.
 RULE_INSTANCES_AIR = AIR_INSTANCES + """
 SELECT family, item_number, rule_no, logic_type, ordinal, lines, body FROM fi"""
@@ -153,6 +178,20 @@ _MEMBERSHIP = """
   FROM fi JOIN b ON fi.family = b.family AND fi.body = b.body
 )"""
 
+_MEMBERSHIP_CSER = """
+, b AS (
+  SELECT family, body, min(ordinal) AS rule_id, count(*) AS number_of_appearances,
+         any_value(lines) AS lines, arg_min(item_number, ordinal) AS first_part
+  FROM fi GROUP BY family, body
+), m AS (
+  SELECT fi.family, fi.item_number, fi.rule_no, b.rule_id, b.number_of_appearances
+  FROM fi JOIN b ON fi.family = b.family AND fi.body = b.body
+)"""
+
+# Every CSER instance mapped to its body's rule_id.
+RULE_MEMBERSHIP_CSER = CSER_INSTANCES + _MEMBERSHIP_CSER + """
+SELECT * FROM m"""
+
 # Every AIR instance mapped to its body's rule_id.
 RULE_MEMBERSHIP_AIR = AIR_INSTANCES + _MEMBERSHIP + """
 SELECT * FROM m"""
@@ -164,8 +203,7 @@ SELECT family, rule_id, lines, number_of_appearances,
          AS frequency_rank
 FROM b"""
 
-# How far AIR rules collapse per family.
-FAMILY_RULE_STATS = AIR_INSTANCES + _MEMBERSHIP + """
+_STATS = """
 , f AS (
   SELECT family, CAST(sum(lines) AS BIGINT) AS lines, count(*) AS instances,
          count(DISTINCT item_number) AS items
@@ -178,6 +216,12 @@ SELECT f.family, lines, instances, items, bodies, reused_bodies,
        CAST(instances AS DOUBLE) / bodies AS reuse_ratio
 FROM f JOIN g USING (family)"""
 
+# How far AIR rules collapse per family.
+FAMILY_RULE_STATS = AIR_INSTANCES + _MEMBERSHIP + _STATS
+
+# How far CSER rules collapse per family.
+FAMILY_RULE_STATS_CSER = CSER_INSTANCES + _MEMBERSHIP_CSER + _STATS
+
 # The ten most used AIR bodies per family.
 TOP_RULES_PER_FAMILY = AIR_INSTANCES + _MEMBERSHIP + """
 , t AS (

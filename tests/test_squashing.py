@@ -18,6 +18,9 @@ CASES = [
     ("identical_rule_sets", plans.identical_rule_sets, sql.IDENTICAL_RULE_SETS),
     ("shared_rules_across_families", plans.shared_rules_across_families, sql.SHARED_RULES_ACROSS_FAMILIES),
     ("order_variant_rules", plans.order_variant_rules, sql.ORDER_VARIANT_RULES),
+    ("squash_cser_no_values", plans.squash_cser_no_values, sql.SQUASH_CSER_NO_VALUES),
+    ("rule_membership_cser", plans.rule_membership_cser, sql.RULE_MEMBERSHIP_CSER),
+    ("family_rule_stats_cser", plans.family_rule_stats_cser, sql.FAMILY_RULE_STATS_CSER),
 ]
 
 
