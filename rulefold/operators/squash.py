@@ -21,6 +21,7 @@ can never merge or split lines.
 
 from __future__ import annotations
 
+from dataclasses import replace
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -180,3 +181,21 @@ def frequency_rank(summary: DataFrame) -> DataFrame:
     return number_within(summary, ["family"],
                          [F.col("number_of_appearances").desc(), F.col("rule_id")],
                          name="frequency_rank")
+
+
+def within_families(layout: RuleLayout) -> RuleLayout:
+    """The layout for rows that already carry their ``family`` (rows read from family workbooks).
+
+    The family joins the instance and join keys, so a values row only meets
+    rule lines of its own family's sheet and instances never mix families.
+    """
+    return replace(layout, instance_key=("family", *layout.instance_key), join_key=("family", *layout.join_key))
+
+
+def squash_family_rows(rules: DataFrame, values: DataFrame | None, layout: RuleLayout) -> DataFrame:
+    """Squash rule and value rows that carry a ``family`` column; the same output as ``squash``."""
+    keyed = within_families(layout)
+    instances = rule_instances(rule_lines(rules, values, keyed), keyed)
+    numbered = number_within(instances, ["family"], list(layout.instance_key), name="ordinal")
+    out = expand_bodies(body_summary(numbered), layout)
+    return out.select("family", "rule_id", "line", *layout.body_cells, *layout.list_columns)
