@@ -38,17 +38,17 @@ def connected_components(edges: DataFrame, scope: Sequence[str], node: str, grou
         node_min = (links.join(group_min, [*scope, group])
                     .groupBy(*scope, node).agg(F.min("_gmin").alias("_nmin")))
         stepped = labels.join(node_min, [*scope, node], "left").select(
-            *scope, node, F.least("label", "_nmin").alias("label"))
+            *scope, node, F.col("label").alias("_old"), F.least("label", "_nmin").alias("label"))
         parent = stepped.select(*[F.col(c).alias("_p_" + c) for c in scope],
                                 F.col(node).alias("_parent"), F.col("label").alias("_plabel"))
         on = [stepped[c] == parent["_p_" + c] for c in scope] + [stepped["label"] == parent["_parent"]]
         jumped = (stepped.join(parent, on, "left")
-                  .select(*[stepped[c] for c in scope], stepped[node],
+                  .select(*[stepped[c] for c in scope], stepped[node], stepped["_old"],
                           F.least(stepped["label"], parent["_plabel"]).alias("label"))
                   .checkpoint())
-        settled = (jumped.alias("n").join(labels.alias("o"), [*scope, node])
-                   .where(F.col("n.label") != F.col("o.label")).isEmpty())
-        labels = jumped
+        # the previous label rides along, so the check reads the checkpoint without a join
+        settled = jumped.where(F.col("label") != F.col("_old")).isEmpty()
+        labels = jumped.drop("_old")
         if settled:
             return labels
     raise RuntimeError(f"components did not settle in {max_rounds} rounds")
