@@ -102,8 +102,10 @@ def rule_line_rejects(spark: SparkSession, folder: str, out_dir: str | None = No
     out_dir = out_dir or run_folder(spark, "rule_line_rejects")
     (rule_line_reasons(spark, folder).withColumn("accepted", F.col("reason").isNull())
      .write.mode("errorifexists").partitionBy("accepted").parquet(f"{out_dir}/lines"))
+    # read the partition value as text: its inferred type depends on session settings
     lines = spark.read.parquet(f"{out_dir}/lines")
-    return lines.where(~F.col("accepted")).select("layout", "line_no", "item_number", "reason")
+    return (lines.where(F.lower(F.col("accepted").cast("string")) == "false")
+            .select("layout", "line_no", "item_number", "reason"))
 
 
 def _join_key(layout, prefix: str) -> list:

@@ -126,7 +126,8 @@ def family_line_counts(spark: SparkSession, rules_dir: str, item_families: DataF
     pairs = sq.item_family_pairs(item_families)
     lines = read_stream(spark, rules_dir, files_per_batch).where(F.col("item_number").isNotNull())
     counts = (lines.join(pairs, "item_number")
-              .groupBy("family", "logic_type", F.date_trunc("hour", F.col("pulled_at")).alias("window_start"))
+              .groupBy("family", "logic_type",
+                       F.date_trunc("hour", F.col("pulled_at")).cast("timestamp_ntz").alias("window_start"))
               .agg(F.count(F.lit(1)).alias("lines")))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
