@@ -110,11 +110,15 @@ def compare_entries(first: Extract, second: Extract, third: Extract) -> DataFram
                       first.label, second.label, third.label)
 
 
+def with_codes(joined: DataFrame, coded: Extract, second: str, third: str) -> DataFrame:
+    """Add each field's code from the coded extract's headers (null if none) to joined entries."""
+    return joined.select("item_number", code_of(F.col("field"), field_codes(coded), None).alias("code"),
+                         "field", coded.label, second, third)
+
+
 def compare_all(coded: Extract, second: Extract, third: Extract) -> DataFrame:
     """Every (item, field) of three extracts side by side with the field's code (null if none)."""
-    joined = compare_entries(coded, second, third)
-    return joined.select("item_number", code_of(F.col("field"), field_codes(coded), None).alias("code"),
-                         "field", coded.label, second.label, third.label)
+    return with_codes(compare_entries(coded, second, third), coded, second.label, third.label)
 
 
 def extract_shape(ex: Extract) -> DataFrame:

@@ -13,6 +13,7 @@ from rulefold.functions.cells import ABSENT
 from rulefold.operators import reconcile as rc
 from rulefold.operators.squash import item_family_pairs
 from rulefold.session import run_folder
+from rulefold.sources.delimited import write_delimited
 from rulefold.sources.files import publish, safe_name
 from rulefold.sources.tables import Tables
 
@@ -29,11 +30,23 @@ def extracts(spark: SparkSession, folder: str) -> tuple[rc.Extract, rc.Extract,
     return master, macp, sar100
 
 
-def compare_all_sources(spark: SparkSession, folder: str) -> DataFrame:
-    """Every (item, field) of the three extracts side by side, unfiltered."""
+def compare_all_sources(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """Every (item, field) of the three extracts side by side, unfiltered.
+
+    Writes, below ``out_dir``: ``master_shape`` (Master's row and column
+    counts), ``joined_entries`` (the joined entries before codes are added)
+    and ``comparison`` (the final rows), both delimited with a header row. The
+    joined entries are checkpointed once and feed both outputs.
+    """
+    out_dir = out_dir or run_folder(spark, "compare_all_sources")
     master, macp, sar100 = extracts(spark, folder)
-    return rc.compare_all(master, macp, sar100).select(
+    rc.extract_shape(master).write.mode("errorifexists").parquet(f"{out_dir}/master_shape")
+    joined = rc.compare_entries(master, macp, sar100).checkpoint()
+    write_delimited(joined, f"{out_dir}/joined_entries")
+    final = rc.with_codes(joined, master, MACP, SAR100).select(
         "item_number", "code", "field", MASTER, MACP, SAR100)
+    write_delimited(final, f"{out_dir}/comparison")
+    return final
 
 
 def aligned_items(spark: SparkSession, folder: str) -> DataFrame:
@@ -42,8 +55,19 @@ def aligned_items(spark: SparkSession, folder: str) -> DataFrame:
     return rc.aligned(master, [macp, sar100], rc.field_codes(master))
 
 
-def mismatch_report(spark: SparkSession, folder: str) -> DataFrame:
-    """Fields where Master and SAR100 disagree for live Master items, MACP alongside."""
+def mismatch_report(spark: SparkSession, folder: str, skipped_dir: str | None = None) -> DataFrame:
+    """Fields where Master and SAR100 disagree for live Master items, MACP alongside.
+
+    The rows each source skips as obsolete are written to ``skipped_dir``
+    (a new run folder by default), one table partitioned by source.
+    """
+    skipped_dir = skipped_dir or run_folder(spark, "mismatch_report_skipped")
+    skipped_obsolete(spark, folder).write.mode("errorifexists").partitionBy("source").parquet(skipped_dir)
+    return report_rows(spark, folder)
+
+
+def report_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """The mismatch report rows alone, without writing the skipped list."""
     return rc.diff(aligned_items(spark, folder), MASTER, SAR100).select(
         "item_number", "field", "code", MASTER, MACP, SAR100)
 
@@ -67,7 +91,7 @@ def obsolete_items(spark: SparkSession, folder: str) -> DataFrame:
 
 def mismatch_by_field(spark: SparkSession, folder: str) -> DataFrame:
     """Master against SAR100 disagreements counted per field."""
-    rep = mismatch_report(spark, folder)
+    rep = report_rows(spark, folder)
     return rep.groupBy("field").agg(
         F.first("code").alias("code"),
         F.count(F.lit(1)).alias("mismatches"),
@@ -78,7 +102,7 @@ def mismatch_by_field(spark: SparkSession, folder: str) -> DataFrame:
 
 def mismatch_by_family(spark: SparkSession, folder: str) -> DataFrame:
     """Master against SAR100 disagreements counted per configured family (null: no family)."""
-    rep = mismatch_report(spark, folder)
+    rep = report_rows(spark, folder)
     fams = item_family_pairs(Tables(spark, folder).item_families)
     joined = rep.join(fams, "item_number", "left")
     return joined.groupBy("family").agg(
@@ -107,7 +131,7 @@ def mismatch_kind(left: F.Column, right: F.Column) -> F.Column:
 
 def mismatch_kinds(spark: SparkSession, folder: str) -> DataFrame:
     """Each Master against SAR100 disagreement classified by kind."""
-    rep = mismatch_report(spark, folder)
+    rep = report_rows(spark, folder)
     return rep.select("item_number", "field", mismatch_kind(F.col(MASTER), F.col(SAR100)).alias("kind"))
 
 
@@ -201,19 +225,27 @@ def extract_head(spark: SparkSession, folder: str, n: int = 100) -> DataFrame:
     return out
 
 
-def short_rows(ex: rc.Extract) -> DataFrame:
-    """Rows with at least one null cell (cells missing from a short row), with the count."""
-    cols = [c for c in ex.df.columns if c != ex.order_col]
-    missing = sum(F.col(c).isNull().cast("int") for c in cols)
-    return (ex.df.select(F.lit(ex.label).alias("source"), F.col(ex.order_col).alias("row_no"),
-                         F.col(ex.item_col).alias("item_number"), missing.cast("int").alias("missing"))
-            .where(F.col("missing") >= 1))
-
+def short_row_rejects(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """Extract rows missing cells, quarantined so they are seen.
 
-def short_row_rejects(spark: SparkSession, folder: str) -> DataFrame:
-    """Extract rows missing cells, quarantined so they are seen."""
-    a, b, c = (short_rows(ex) for ex in extracts(spark, folder))
-    return a.unionByName(b).unionByName(c)
+    Each extract is written below ``out_dir`` as ``<source>/clean`` (complete
+    rows) and ``<source>/rejects`` (rows missing cells, all columns kept);
+    the result lists the rejects.
+    """
+    out_dir = out_dir or run_folder(spark, "short_row_rejects")
+    listed = None
+    for ex in extracts(spark, folder):
+        cols = [c for c in ex.df.columns if c != ex.order_col]
+        missing = sum(F.col(c).isNull().cast("int") for c in cols)
+        marked = ex.df.withColumn("_missing", missing.cast("int"))
+        marked.where(F.col("_missing") == 0).drop("_missing").write.mode("errorifexists").parquet(
+            f"{out_dir}/{ex.label}/clean")
+        marked.where(F.col("_missing") >= 1).write.mode("errorifexists").parquet(f"{out_dir}/{ex.label}/rejects")
+        part = spark.read.parquet(f"{out_dir}/{ex.label}/rejects").select(
+            F.lit(ex.label).alias("source"), F.col(ex.order_col).alias("row_no"),
+            F.col(ex.item_col).alias("item_number"), F.col("_missing").alias("missing"))
+        listed = part if listed is None else listed.unionByName(part)
+    return listed
 
 
 def chunked_mismatches(spark: SparkSession, folder: str, size: int = CHUNK_SIZE) -> DataFrame:
@@ -221,7 +253,7 @@ def chunked_mismatches(spark: SparkSession, folder: str, size: int = CHUNK_SIZE)
     master, _, _ = extracts(spark, folder)
     items = rc.live_records(master).select("item_number")
     chunks = rc.chunk_items(items, size).select("item_number", "chunk")
-    return mismatch_report(spark, folder).join(chunks, "item_number")
+    return report_rows(spark, folder).join(chunks, "item_number")
 
 
 REPORT_COLUMNS = ("item_number", "field", "code", MASTER, MACP, SAR100)

@@ -51,3 +51,41 @@ def test_chunk_files_hold_every_mismatch_row_once(spark, small, scratch):
 def test_chunk_file_names_stay_valid():
     name = plans.chunk_file_name(3, "A/B 1", "Z%9")
     assert "/" not in name and name.startswith("chunk_000003_") and " " in name
+
+
+def test_compare_all_sources_writes_its_outputs(spark, small, scratch):
+    import os
+
+    from rulefold.sources.delimited import read_text
+    out = os.path.join(scratch, "cmp")
+    final = plans.compare_all_sources(spark, small, out_dir=out)
+    shape = spark.read.parquet(os.path.join(out, "master_shape")).collect()[0]
+    master = spark.read.parquet(os.path.join(small, "master_extract.parquet"))
+    assert (shape.rows, shape.columns) == (master.count(), len(master.columns))
+    joined = read_text(spark, os.path.join(out, "joined_entries"))
+    written = read_text(spark, os.path.join(out, "comparison"))
+    assert joined.columns == ["item_number", "field", "master", "macp", "sar100"]
+    assert written.columns == ["item_number", "code", "field", "master", "macp", "sar100"]
+    assert joined.count() == written.count() == final.count()
+
+
+def test_mismatch_report_writes_skipped_obsolete_rows(spark, small, scratch):
+    import os
+
+    out = os.path.join(scratch, "skipped")
+    plans.mismatch_report(spark, small, skipped_dir=out).count()
+    got = spark.read.parquet(out).select("source", "row_no", "item_number", "hidden")
+    want = plans.obsolete_items(spark, small)
+    assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+
+
+def test_short_row_rejects_are_written_beside_clean_rows(spark, odd, scratch):
+    import os
+
+    out = os.path.join(scratch, "short")
+    rejects = plans.short_row_rejects(spark, odd, out_dir=out)
+    for source, table in (("master", "master_extract"), ("macp", "macp_extract"), ("sar100", "sar100_extract")):
+        total = spark.read.parquet(os.path.join(odd, table + ".parquet")).count()
+        clean = spark.read.parquet(os.path.join(out, source, "clean")).count()
+        bad = rejects.where(f"source = '{source}'").count()
+        assert clean + bad == total
