@@ -173,6 +173,21 @@ def aligned(base: Extract, others: list[Extract], codes: dict[str, str]) -> Data
           for lb in labels])
 
 
+def aligned_union(extracts: list[Extract], codes: dict[str, str]) -> DataFrame:
+    """Like :func:`aligned`, over the live items of any extract (full outer joins of the records)."""
+    joined = None
+    for ex in extracts:
+        rec = live_records(ex)
+        joined = rec if joined is None else joined.join(rec, "item_number", "full")
+    labels = [ex.label for ex in extracts]
+    keys = F.array_distinct(F.concat(*[F.coalesce(F.map_keys(F.col(lb)), F.array().cast("array<string>"))
+                                       for lb in labels]))
+    exploded = joined.select("item_number", *labels, F.explode(keys).alias("field"))
+    return exploded.select(
+        "item_number", "field", code_of(F.col("field"), codes, NO_CODE).alias("code"),
+        *[F.coalesce(F.try_element_at(F.col(lb), F.col("field")), F.lit(ABSENT)).alias(lb) for lb in labels])
+
+
 def diff(aligned_rows: DataFrame, left: str, right: str) -> DataFrame:
     """Aligned rows where two sources differ as exact text."""
     return aligned_rows.where(F.col(left) != F.col(right))

@@ -299,22 +299,38 @@ def mismatch_chunks(spark: SparkSession, folder: str, size: int = CHUNK_SIZE,
     return write_mismatch_chunks(spark, folder, out_dir, size).select("chunk", "first_item", "last_item", "rows")
 
 
-def golden_item_record(spark: SparkSession, folder: str) -> DataFrame:
-    """One trusted value per (live Master item, field), chosen across the three extracts.
+def vote_form(c: F.Column) -> F.Column:
+    """The form values are compared in when sources vote: trimmed, lower-cased, numbers canonical.
+
+    '1' and '1.0', 'Ab ' and 'ab' vote together; the value reported is still
+    the chosen source's own text.
+    """
+    t = F.lower(F.regexp_replace(c, _WS, ""))
+    number = F.when(t.rlike(_DECIMAL), t.try_cast("double").cast("string"))
+    return F.coalesce(number, t)
 
-    The chosen value is the one most sources agree on among their last live
-    records, counting only filled cells; ties go to Master, then SAR100, then
-    MACP (Master is the system of record, SAR100 the fuller extract). A field
-    no source fills gets ''. ``agreeing`` is the number of sources holding the
-    chosen value and ``source`` the first of them in priority order.
+
+def golden_item_record(spark: SparkSession, folder: str) -> DataFrame:
+    """One trusted value per (live item of any extract, field), chosen across the three extracts.
+
+    Every source's last live record votes with its filled cells (neither
+    absent nor ''). Votes are counted on :func:`vote_form`, so spacing, case
+    and number spelling do not split them. The value with most votes wins;
+    ties go to Master, then SAR100, then MACP (Master is the system of
+    record, SAR100 the fuller extract), and the winning group reports the
+    text of its highest-priority source. A field no source fills gets ''.
+    ``agreeing`` counts the sources in the winning group, ``filled_sources``
+    the sources that hold a value at all.
     """
-    rows = aligned_items(spark, folder)
+    master, macp, sar100 = extracts(spark, folder)
+    rows = rc.aligned_union([master, macp, sar100], rc.field_codes(master))
     priority = [(MASTER, 0), (SAR100, 1), (MACP, 2)]
-    cand = F.array(*[F.struct(F.lit(p).alias("p"), F.lit(s).alias("s"), F.col(s).alias("v"))
+    cand = F.array(*[F.struct(F.lit(p).alias("p"), F.lit(s).alias("s"), F.col(s).alias("v"),
+                              vote_form(F.col(s)).alias("k"))
                      for s, p in priority])
     filled = F.filter(cand, lambda x: (x["v"] != ABSENT) & (x["v"] != ""))
     scored = F.transform(filled, lambda x: F.struct(
-        (-F.size(F.filter(filled, lambda y: y["v"] == x["v"]))).alias("neg_votes"),
+        (-F.size(F.filter(filled, lambda y: y["k"] == x["k"]))).alias("neg_votes"),
         x["p"].alias("p"), x["s"].alias("s"), x["v"].alias("v")))
     best = F.array_min(scored)
     return rows.select(

@@ -89,3 +89,32 @@ def test_short_row_rejects_are_written_beside_clean_rows(spark, odd, scratch):
         clean = spark.read.parquet(os.path.join(out, source, "clean")).count()
         bad = rejects.where(f"source = '{source}'").count()
         assert clean + bad == total
+
+
+def test_golden_record_votes_on_normalised_values(spark, monkeypatch):
+    from rulefold.operators import reconcile as rc
+    import rulefold.plans.reconciliation as rp
+
+    # made-up extracts: one item in all three, one only in SAR100, one obsolete in Master
+    master = spark.createDataFrame(
+        [(1, "A1", "S", "1", "Red "), (2, "B2", "O", "5", "x")],
+        "row_no bigint, item_number_itm string, stocking_type_code_stk string, last_cost_lcs string, "
+        "finish_code_fin string")
+    macp = spark.createDataFrame([(1, "A1", "S", "2", "red")],
+                                 "row_no bigint, item_number string, stocking_type_code string, last_cost string, "
+                                 "finish_code string")
+    sar = spark.createDataFrame([(1, "A1", "S", "2.0", ""), (2, "C3", "P", "7", "Blue")],
+                                "row_no bigint, item_number string, stocking_type_code string, last_cost string, "
+                                "finish_code string")
+    exs = [rc.coded_extract("master", master, "item_number_itm", "stocking_type_code_stk"),
+           rc.plain_extract("macp", macp), rc.plain_extract("sar100", sar)]
+    monkeypatch.setattr(rp, "extracts", lambda spark, folder: exs)
+    got = {(r.item_number, r.field): (r.value, r.source, r.agreeing)
+           for r in rp.golden_item_record(spark, "unused").collect()}
+    # '2' (MACP) and '2.0' (SAR100) agree and outvote Master's '1'; SAR100 outranks MACP
+    assert got[("A1", "last_cost")] == ("2.0", "sar100", 2)
+    # 'Red ' and 'red' agree; Master's text wins the group
+    assert got[("A1", "finish_code")] == ("Red ", "master", 2)
+    # an item only SAR100 holds live is still reported; the obsolete Master row does not vote
+    assert got[("C3", "finish_code")] == ("Blue", "sar100", 1)
+    assert ("B2", "last_cost") not in got
