@@ -19,16 +19,42 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructType
 
 COMMITS = "_commits"
+# Item buckets of accumulated rows: a batch reads back only the buckets of the items it touched.
+BUCKETS = 64
 
 
-def write_batch(df: DataFrame, root: str, name: str, batch_id: int) -> None:
-    """Write ``df`` as batch ``batch_id`` of table ``name``, replacing an earlier attempt."""
-    df.write.mode("overwrite").parquet(f"{root}/{name}/batch_id={batch_id}")
+def bucket_of(item: str | Column) -> Column:
+    """The accumulation bucket of an item number."""
+    c = F.col(item) if isinstance(item, str) else item
+    return F.pmod(F.xxhash64(c), F.lit(BUCKETS)).cast("int")
+
+
+def write_batch(df: DataFrame, root: str, name: str, batch_id: int, bucket_item: str | None = None) -> None:
+    """Write ``df`` as batch ``batch_id`` of table ``name``, replacing an earlier attempt.
+
+    With ``bucket_item`` the rows are also partitioned by the bucket of that
+    item column, so readers can prune to the buckets they need.
+    """
+    writer = df.write.mode("overwrite")
+    if bucket_item is not None:
+        writer = df.withColumn("bucket", bucket_of(bucket_item)).write.mode("overwrite").partitionBy("bucket")
+    writer.parquet(f"{root}/{name}/batch_id={batch_id}")
+
+
+def buckets_of(items: DataFrame, item: str) -> list[int]:
+    """The buckets holding ``items`` (at most BUCKETS values, so collecting them is bounded)."""
+    return sorted(r[0] for r in items.select(bucket_of(item)).distinct().collect() if r[0] is not None)
+
+
+def read_accumulated(spark: SparkSession, root: str, name: str, upto: int, buckets: list[int]) -> DataFrame:
+    """Accumulated rows of batches up to ``upto`` in the given buckets (partition pruning), bucket dropped."""
+    rows = read_batches(spark, root, name, None, committed_only=False, upto=upto)
+    return rows.where(F.col("bucket").cast("int").isin(buckets)).drop("bucket", "batch_id")
 
 
 def commit(spark: SparkSession, root: str, batch_id: int) -> None:

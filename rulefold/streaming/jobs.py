@@ -12,7 +12,9 @@ result as a DataFrame.
   log makes every row land once.
 * ``pull_progress``, ``squash_air`` and ``mismatch_report`` need order or a
   whole-key recomputation, so they run per micro-batch with ``foreachBatch``
-  and the exactly-once bookkeeping of ``rulefold.streaming.batches``.
+  and the exactly-once bookkeeping of ``rulefold.streaming.batches``. Their
+  accumulated rows are partitioned by item bucket, so a batch reads back only
+  the buckets of the items it has to recompute.
 """
 
 from __future__ import annotations
@@ -25,7 +27,8 @@ from rulefold.operators import families as fm
 from rulefold.operators import reconcile as rc
 from rulefold.operators import squash as sq
 from rulefold.session import shared_root
-from rulefold.streaming.batches import (commit, latest_per_key, read_batches, run_available, write_batch)
+from rulefold.streaming.batches import (buckets_of, commit, latest_per_key, read_accumulated, read_batches,
+                                        run_available, write_batch)
 
 LATE_AFTER = "24 hours"
 
@@ -198,15 +201,17 @@ def squash_air(spark: SparkSession, rules_dir: str, values_dir: str, item_famili
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         s = batch.sparkSession
-        write_batch(batch.where(F.col("_side") == "rules").select(*rule_cols), root, "acc_rules", batch_id)
-        write_batch(batch.where(F.col("_side") == "values").select(*value_cols), root, "acc_values", batch_id)
+        write_batch(batch.where(F.col("_side") == "rules").select(*rule_cols), root, "acc_rules", batch_id,
+                    bucket_item="item_number")
+        write_batch(batch.where(F.col("_side") == "values").select(*value_cols), root, "acc_values", batch_id,
+                    bucket_item="item_number")
         touched_items = batch.where(F.col("item_number").isNotNull()).select("item_number").distinct()
         families = pairs.join(touched_items, "item_number", "left_semi").select("family").distinct().checkpoint()
-        items = pairs.join(families, "family", "left_semi").select("item_number").distinct()
-        acc_rules = (read_batches(s, root, "acc_rules", None, committed_only=False, upto=batch_id)
-                     .drop("batch_id").join(items, "item_number", "left_semi"))
-        acc_values = (read_batches(s, root, "acc_values", None, committed_only=False, upto=batch_id)
-                      .drop("batch_id").join(items, "item_number", "left_semi"))
+        items = pairs.join(families, "family", "left_semi").select("item_number").distinct().checkpoint()
+        buckets = buckets_of(items, "item_number")
+        acc_rules = read_accumulated(s, root, "acc_rules", batch_id, buckets).join(items, "item_number", "left_semi")
+        acc_values = (read_accumulated(s, root, "acc_values", batch_id, buckets)
+                      .join(items, "item_number", "left_semi"))
         dim = item_families.join(families.select(F.col("family").alias("configured_family")),
                                  "configured_family", "left_semi")
         write_batch(sq.squash(acc_rules, acc_values, dim, AIR), root, "log", batch_id)
@@ -243,13 +248,16 @@ def mismatch_report(spark: SparkSession, master_dir: str, macp_dir: str, sar100_
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         s = batch.sparkSession
+        item_cols = {"master": MASTER_ITEM, "macp": "item_number", "sar100": "item_number"}
         for k in sources:
-            write_batch(batch.where(F.col("_source") == k).select(*columns[k]), root, f"acc_{k}", batch_id)
+            write_batch(batch.where(F.col("_source") == k).select(*columns[k]), root, f"acc_{k}", batch_id,
+                        bucket_item=item_cols[k])
         item = F.coalesce(F.col(MASTER_ITEM), F.col("item_number"))
         touched = batch.select(item.alias("_item")).distinct().checkpoint()
+        buckets = buckets_of(touched, "_item")
 
         def acc(k: str, item_col: str) -> DataFrame:
-            rows = read_batches(s, root, f"acc_{k}", None, committed_only=False, upto=batch_id).drop("batch_id")
+            rows = read_accumulated(s, root, f"acc_{k}", batch_id, buckets)
             return rows.join(touched, rows[item_col] == touched["_item"], "left_semi")
 
         master = rc.coded_extract("master", acc("master", MASTER_ITEM), MASTER_ITEM, MASTER_STOCK)
