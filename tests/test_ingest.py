@@ -82,3 +82,16 @@ def test_shards_read_by_header_name(spark, scratch):
     write_delimited(df.where("shard = 2").select(*reversed(cols)), p2)
     back = read_values_shards(spark, [p1, p2])
     assert sorted(tuple(r) for r in back.collect()) == sorted(tuple(r) for r in df.collect())
+
+
+def test_inferred_read_types_numbers_and_keeps_text(spark, scratch):
+    from rulefold.sources.delimited import read_inferred
+
+    # made-up extract: a numeric column, a text column with leading zeros
+    df = spark.createDataFrame([(1, "041", 2.5), (2, "A-7", 3.0)], "row_no bigint, item string, cost double")
+    path = os.path.join(scratch, "inferred")
+    write_delimited(df, path)
+    back = read_inferred(spark, path)
+    types = dict(back.dtypes)
+    assert types["row_no"] in ("int", "bigint") and types["cost"] == "double" and types["item"] == "string"
+    assert sorted(r.item for r in back.collect()) == ["041", "A-7"]
