@@ -1 +1,2 @@
-"""DataFrame-to-DataFrame operators: squashing, reconciliation, family split."""
+"""DataFrame-to-DataFrame operators: squashing, reconciliation, family routing, skew-safe ordinals,
+connected components, pull merging, per-family workbooks and round-trip checks."""
