@@ -21,18 +21,17 @@ from pyspark.sql import functions as F
 from rulefold.session import shared_root
 
 
-def connected_components(edges: DataFrame, scope: Sequence[str], node: str, group: str,
-                         max_rounds: int = 100) -> DataFrame:
+def connected_components(edges: DataFrame, scope: Sequence[str], node: str, group: str) -> DataFrame:
     """(scope..., node, label): label is the least node id of the node's component within its scope.
 
     ``edges`` holds one row per (scope, node, group) link; components never
-    cross scopes.
+    cross scopes. Labels only ever fall, so the rounds end by themselves.
     """
     scope = list(scope)
     shared_root(edges.sparkSession)
     links = edges.select(*scope, node, group).distinct().checkpoint()
     labels = links.select(*scope, node).distinct().withColumn("label", F.col(node)).checkpoint()
-    for _ in range(max_rounds):
+    while True:
         group_min = (links.join(labels, [*scope, node])
                      .groupBy(*scope, group).agg(F.min("label").alias("_gmin")))
         node_min = (links.join(group_min, [*scope, group])
@@ -51,4 +50,3 @@ def connected_components(edges: DataFrame, scope: Sequence[str], node: str, grou
         labels = jumped.drop("_old")
         if settled:
             return labels
-    raise RuntimeError(f"components did not settle in {max_rounds} rounds")
