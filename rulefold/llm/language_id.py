@@ -28,16 +28,25 @@ def _letters() -> np.ndarray:
     return np.fromiter((chr(c).isalpha() for c in range(0x110000)), bool, 0x110000)
 
 
-def ngrams(text: str | None) -> np.ndarray:
-    """Buckets of a text's n-grams; empty if the text has no letter."""
+def letters_and_breaks(text: str | None) -> np.ndarray:
+    """Code points of the lower-case letters, with one space before the first word and after each word."""
     chars = np.frombuffer((text or "").lower().encode("utf-32-le", "surrogatepass"), np.uint32)
     letter = _letters()[chars]
     if not letter.any():
-        return np.zeros(0, np.int64)
+        return np.zeros(0, np.uint64)
     chars = np.where(letter, chars, 32)
     keep = letter.copy()
     keep[1:] |= letter[:-1]  # one break after each word
-    chars = np.concatenate(([32], chars[keep], [32])).astype(np.uint64)
+    keep[:letter.argmax()] = False
+    end = [] if chars[keep][-1] == 32 else [32]
+    return np.concatenate(([32], chars[keep], end)).astype(np.uint64)
+
+
+def ngrams(text: str | None) -> np.ndarray:
+    """Buckets of a text's n-grams; empty if the text has no letter."""
+    chars = letters_and_breaks(text)
+    if not len(chars):
+        return np.zeros(0, np.int64)
     pairs = chars[:-1] * np.uint64(0x1F3D5B79) + chars[1:]
     triples = pairs[:-1] * np.uint64(0x2545F491) + chars[2:]
     every = np.concatenate((chars[1:-1], pairs + np.uint64(1 << 40), triples + np.uint64(1 << 41)))

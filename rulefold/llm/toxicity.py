@@ -1,15 +1,16 @@
 """Toxicity scores from two Kneser-Ney language models, one for toxic and one for ordinary text.
 
-Both models count word pairs of the training texts of their class. A pair's probability
-backs off to how many different words the second word follows in that class, and that
-backs off to the same count over both classes, so a rare expression is judged alike by
-both models and says nothing. A text's score compares the two log-likelihoods per word,
-over the whole text and over its most suspicious passages: a few insults in a long text
-would vanish in its mean. A logistic curve, fitted on texts that the models did not
-count, turns both into a probability.
+The models predict each letter of a word from the letters before it, so they know the
+inflected and compounded forms of an insult too. Long letter sequences are counted for each
+class. The shortest ones are counted over both classes together, and both models back off to
+them: a rare expression is judged alike by both and says nothing.
+
+A text's score compares the two log-likelihoods per letter over the whole text, and per word
+over its most suspicious words: a few insults in a long text would vanish in its mean. A
+logistic curve, fitted on texts that the models did not count, turns both into a probability.
 
 All counting is done by Spark over all training texts. What is sent to the executors are
-tables of fixed size, indexed by hashes of words and pairs.
+tables of fixed size, indexed by letter sequences modulo a prime.
 """
 
 from __future__ import annotations
@@ -22,38 +23,39 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType
 
-from rulefold.llm.hashing import encoded, mix, sequence_hashes
+from rulefold.llm.language_id import letters_and_breaks
 from rulefold.llm.sampling import join_narrow, labelled_sample
 from rulefold.session import shared_root
 
-WORD_BITS = 18
-PAIR_SLOTS = 1_048_573  # a prime, so that remainders spread the pairs
+# letters per sequence: class models use LONGEST down to SHORTEST, then the shared counts of pairs follow
+LONGEST, SHORTEST = 5, 3
+BITS = 9  # of a letter's number within a sequence
+SEQUENCES, CONTEXTS = 524_287, 131_071  # table sizes, primes
 DISCOUNT = 0.75
-# lengths in words of the passages that are compared besides the whole text
-PASSAGES = (1, 3, 12)
+# the mean evidence of so many most suspicious words counts besides the whole text
+WORDS = (1, 2, 4, 8)
 # the logistic curve is fitted on at most this many labelled texts
 CURVE_DOCS = 10_000
-_WORD = np.array([c >= 128 or chr(c).isalnum() for c in range(256)])
-_CODES = mix(np.arange(1, 257, dtype=np.uint64))
+CLASSES = ("toxic", "plain")
 
 
-def words(text: str | None) -> np.ndarray:
-    """Word numbers of a text after a leading 0: letters and digits in lower case."""
-    data = np.frombuffer(encoded((text or "").lower()), np.uint8)
-    inside = np.zeros(len(data) + 2, dtype=np.int8)
-    inside[1:-1] = _WORD[data]
-    edges = np.flatnonzero(np.diff(inside))
-    hashes = sequence_hashes(_CODES[data], edges[0::2], edges[1::2]) >> np.uint64(64 - WORD_BITS)
-    return np.concatenate(([0], hashes.astype(np.int64)))
+def sequences(text: str | None) -> np.ndarray:
+    """For each letter or break after a word, the number of the LONGEST letters that end with it."""
+    letters = letters_and_breaks(text)
+    if not len(letters):
+        return np.zeros(0, np.int64)
+    numbers = np.concatenate((np.full(LONGEST - 1, 32), letters[1:])).astype(np.int64) % ((1 << BITS) - 3)
+    out = np.zeros(len(letters) - 1, np.int64)
+    for k in range(LONGEST):
+        out = (out << BITS) | numbers[k:k + len(out)]
+    return out
 
 
-def _pairs(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def _count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
         for toxic, texts in batch.groupby("toxic")["text"]:
-            found = [words(t) for t in texts]
-            keys = np.concatenate([(w[:-1] << WORD_BITS) | w[1:] for w in found])
-            keys, uses = np.unique(keys, return_counts=True)
-            yield pd.DataFrame({"pair": keys, "toxic": uses * int(toxic), "plain": uses * (1 - int(toxic))})
+            found, uses = np.unique(np.concatenate([sequences(t) for t in texts]), return_counts=True)
+            yield pd.DataFrame({"seq": found, "toxic": uses * int(toxic), "plain": uses * (1 - int(toxic))})
 
 
 def _table(counts: DataFrame, size: int) -> np.ndarray:
@@ -67,41 +69,40 @@ def _table(counts: DataFrame, size: int) -> np.ndarray:
 class ToxicityModel:
     """Tables of both language models; row 0 is the toxic class, row 1 the ordinary one."""
 
-    def __init__(self, pairs: DataFrame):
-        first = F.shiftright("pair", WORD_BITS)
-        second = F.col("pair").bitwiseAND((1 << WORD_BITS) - 1)
-        slot = F.col("pair") % PAIR_SLOTS
-        classes = ("toxic", "plain")
-        self.pairs = _table(pairs.groupBy(slot).agg(*[F.sum(c) for c in classes]), PAIR_SLOTS)
-        uses = _table(pairs.groupBy(first).agg(
-            *[F.sum(c) for c in classes], *[F.count_if(F.col(c) > 0) for c in classes]), 1 << WORD_BITS)
-        follows = _table(pairs.groupBy(second).agg(*[F.count_if(F.col(c) > 0) for c in classes]), 1 << WORD_BITS)
-        self.uses, kinds = np.maximum(uses[:2], 1), uses[2:]
-        self.backoff = np.where(uses[:2] > 0, DISCOUNT * kinds / self.uses, 1)
-        total = np.maximum(follows.sum(axis=1, keepdims=True), 1)
-        shared = (follows.sum(axis=0) + 1) / (follows.sum() + (1 << WORD_BITS))
-        rest = 1 - np.maximum(follows - DISCOUNT, 0).sum(axis=1, keepdims=True) / total
-        self.words = np.maximum(follows - DISCOUNT, 0) / total + rest * shared
-        self.curve = np.zeros(len(PASSAGES) + 2)
+    def __init__(self, counts: DataFrame):
+        self.orders = []
+        for length in range(LONGEST, SHORTEST - 1, -1):
+            seen = _table(counts.groupBy(F.col("seq") % SEQUENCES).agg(*[F.sum(c) for c in CLASSES]), SEQUENCES)
+            before = _table(counts.groupBy(F.shiftright("seq", BITS) % CONTEXTS).agg(
+                *[F.sum(c) for c in CLASSES], *[F.count_if(F.col(c) > 0) for c in CLASSES]), CONTEXTS)
+            uses = np.maximum(before[:2], 1)
+            self.orders.append((length, np.maximum(seen - DISCOUNT, 0), 1 / uses,
+                                np.where(before[:2] > 0, DISCOUNT * before[2:] / uses, 1).astype(np.float32)))
+            # a shorter sequence counts once for each letter that stands before it
+            shorter = F.col("seq").bitwiseAND((1 << BITS * (length - 1)) - 1)
+            counts = counts.groupBy(shorter.alias("seq")).agg(
+                *[F.count_if(F.col(c) > 0).alias(c) for c in CLASSES]).checkpoint()
+        pairs = _table(counts.select("seq", F.col("toxic") + F.col("plain")), 1 << 2 * BITS)
+        pairs = pairs.reshape(1 << BITS, 1 << BITS) + 0.1
+        self.pairs = (pairs / pairs.sum(axis=1, keepdims=True)).ravel()
+        self.curve = np.zeros(len(WORDS) + 2)
         self.curve[-1] = -1.0
 
     def features(self, text: str | None) -> np.ndarray:
-        """Log-likelihood of toxic less ordinary per word: over the text, and the highest of any passage."""
-        found = words(text)
-        out = np.zeros(len(PASSAGES) + 1)
-        if len(found) == 1:
+        """Log-likelihood of toxic less ordinary: per letter of the text, and of its most suspicious words."""
+        found = sequences(text)
+        out = np.zeros(len(WORDS) + 1)
+        if not len(found):
             return out
-        first, second = found[:-1], found[1:]
-        seen = self.pairs[:, ((first << WORD_BITS) | second) % PAIR_SLOTS]
-        chance = (np.maximum(seen - DISCOUNT, 0) / self.uses[:, first]
-                  + self.backoff[:, first] * self.words[:, second])
+        chance = self.pairs[found & ((1 << 2 * BITS) - 1)]
+        for length, seen, share, backoff in reversed(self.orders):
+            part = found & ((1 << BITS * length) - 1)
+            at, before = part % SEQUENCES, (part >> BITS) % CONTEXTS
+            chance = seen[:, at] * share[:, before] + backoff[:, before] * chance
         ratio = np.log(chance[0]) - np.log(chance[1])
-        sums = np.concatenate(([0.0], np.cumsum(ratio)))
-        out[0] = sums[-1] / len(ratio)
-        for k, length in enumerate(PASSAGES):
-            n = min(length, len(ratio))
-            out[k + 1] = (sums[n:] - sums[:-n]).max() / length
-        return out
+        ends = np.flatnonzero((found & ((1 << BITS) - 1)) == 32)
+        words = np.sort(np.add.reduceat(ratio, np.concatenate(([0], ends[:-1] + 1))))[::-1]
+        return np.array([ratio.mean(), *[words[:n].sum() / n for n in WORDS]])
 
     def score(self, text: str | None) -> float:
         """Probability that a text is toxic."""
@@ -130,10 +131,10 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
         "doc_id", F.col("toxic").cast("int").alias("toxic"))
     texts = docs.select("doc_id", "text")
     for_curve = F.xxhash64("doc_id") % 4 == 0
-    pairs = (join_narrow(texts, marks.where(~for_curve), "doc_id").select("toxic", "text")
-             .mapInPandas(_pairs, "pair long, toxic long, plain long")
-             .groupBy("pair").agg(F.sum("toxic").alias("toxic"), F.sum("plain").alias("plain")).checkpoint())
-    model = ToxicityModel(pairs)
+    counts = (join_narrow(texts, marks.where(~for_curve), "doc_id").select("toxic", "text")
+              .mapInPandas(_count, "seq long, toxic long, plain long")
+              .groupBy("seq").agg(*[F.sum(c).alias(c) for c in CLASSES]).checkpoint())
+    model = ToxicityModel(counts)
     sent = docs.sparkSession.sparkContext.broadcast(model)
 
     def features(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
