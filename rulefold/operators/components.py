@@ -20,6 +20,9 @@ from pyspark.sql import functions as F
 
 from rulefold.session import shared_root
 
+# graphs of up to this many links stay in one partition, where joining them takes no shuffle
+SMALL = 100_000
+
 
 def connected_components(edges: DataFrame, scope: Sequence[str], node: str, group: str) -> DataFrame:
     """(scope..., node, label): label is the least node id of the node's component within its scope.
@@ -30,6 +33,8 @@ def connected_components(edges: DataFrame, scope: Sequence[str], node: str, grou
     scope = list(scope)
     shared_root(edges.sparkSession)
     links = edges.select(*scope, node, group).distinct().checkpoint()
+    if links.count() <= SMALL:
+        links = links.coalesce(1).checkpoint()
     labels = links.select(*scope, node).distinct().withColumn("label", F.col(node)).checkpoint()
     while True:
         group_min = (links.join(labels, [*scope, node])
