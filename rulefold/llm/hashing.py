@@ -8,6 +8,8 @@ operations, whatever the window's length.
 
 from __future__ import annotations
 
+from collections.abc import Iterator, Sequence
+
 import numpy as np
 
 _SPACE = np.zeros(256, dtype=bool)
@@ -59,6 +61,28 @@ def word_hashes(data: bytes) -> np.ndarray:
     return sequence_hashes(_BYTE_CODES[np.frombuffer(data, np.uint8)], starts, ends)
 
 
+def chunks(texts: Sequence[str | None], size: int = 1 << 19) -> Iterator[tuple[int, list[bytes]]]:
+    """UTF-8 texts in lists of about ``size`` bytes, each with its first text's position."""
+    first, held, total = 0, [], 0
+    for i, text in enumerate(texts):
+        held.append(encoded(text))
+        total += len(held[-1])
+        if total >= size:
+            yield first, held
+            first, held, total = i + 1, [], 0
+    if held:
+        yield first, held
+
+
+def words_of(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of all words of several texts, and where each text's words start in them (and the last ones end)."""
+    data = b"\n".join(texts)
+    starts, ends = word_spans(data)
+    bounds = np.cumsum([0] + [len(t) + 1 for t in texts])
+    return (sequence_hashes(_BYTE_CODES[np.frombuffer(data, np.uint8)], starts, ends),
+            np.searchsorted(starts, bounds))
+
+
 def window_hashes(words: np.ndarray, length: int) -> np.ndarray:
     """A hash for each run of ``length`` consecutive words."""
     starts = np.arange(max(len(words) - length + 1, 0))

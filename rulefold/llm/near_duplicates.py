@@ -11,12 +11,11 @@
 3. Documents that agree in all bins of a band are candidates. Two documents at the
    least similarity share no band with probability below 1e-4; it falls quickly
    above that.
-4. Within a band, members are ranked by how many candidates they have. Those at the
-   front (the text that the others were copied from) are compared with all others
-   first. Whatever is connected by then needs no further comparison, so a large
-   group of copies takes a number of comparisons near its size. The loop goes on
-   until every band is one component or all its pairs were compared: nothing is
-   capped. Comparisons use the full shingle sets.
+4. In each band one member, the hub, is compared with all others: the one with the most
+   candidates, as the text that the others were copied from has. Then bands within one
+   component are settled, and the others choose their next hub. So a large group of
+   copies takes a number of comparisons near its size. Once few pairs are left they are
+   all compared at once. Nothing is capped, and comparisons use the full shingle sets.
 """
 
 from __future__ import annotations
@@ -29,67 +28,77 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType
 
-from rulefold.llm.hashing import encoded, mix, sequence_hashes, window_hashes, word_hashes
+from rulefold.llm.hashing import chunks, encoded, mix, window_hashes, words_of
 from rulefold.operators.components import connected_components
-from rulefold.operators.ordinal import number_within
 from rulefold.session import shared_root
 
-BANDS, ROWS = 50, 6
+BANDS, ROWS = 38, 5
 WORDS, PERCENT = 5, 75
-# each pass compares this many times more leading members of a band than the pass before
-WIDENING = 16
-
-
-def shingles(text: str | None, words: int = WORDS) -> np.ndarray:
-    """Sorted hashes of the distinct shingles; A-Z count as a-z, shorter texts are one shingle."""
-    hashes = word_hashes(encoded(text).lower())
-    if not len(hashes):
-        return hashes
-    return np.unique(window_hashes(hashes, min(words, len(hashes))))
-
-
-def sketch(items: np.ndarray, bins: int) -> np.ndarray:
-    """One value per bin for a non-empty set of hashes."""
-    values = np.zeros(bins, np.uint64)
-    empty = np.ones(bins, dtype=bool)
-    step = min(max(2 * bins // len(items), 1), bins)  # small sets take many rounds at once
-    for first in range(0, bins, step):
-        rounds = np.arange(first, min(first + step, bins), dtype=np.uint64)
-        drawn = mix(items[None, :] + (rounds[:, None] + np.uint64(1)) * np.uint64(0xD1B54A32D192ED03))
-        bin_of = (drawn >> np.uint64(32)) * np.uint64(bins) >> np.uint64(32)
-        # the earliest round wins a bin, then the least value
-        order = (bin_of << np.uint64(48)) | (rounds[:, None] << np.uint64(32)) | (drawn & np.uint64(0xFFFFFFFF))
-        order = np.sort(order, axis=None)
-        reached = (order >> np.uint64(48)).astype(np.int64)
-        leads = np.flatnonzero(np.diff(reached, prepend=-1))
-        leads = leads[empty[reached[leads]]]
-        values[reached[leads]] = order[leads]
-        empty[reached[leads]] = False
-        if not empty.any():
-            return values
-    for left in np.flatnonzero(empty):
-        last = np.full(1, bins + left + 1, np.uint64) * np.uint64(0xD1B54A32D192ED03)
-        values[left] = mix(items + last).min()
-    return values
+_TURN = np.uint64(0xD1B54A32D192ED03)
+# all pairs that are left are compared at once when they are no more than this many for each text
+PAIRS_PER_TEXT = 4
+
+
+def shingle_sets(texts: list[bytes], words: int = WORDS) -> list[np.ndarray]:
+    """For each text the sorted hashes of its distinct shingles; A-Z count as a-z, shorter texts are one shingle."""
+    hashes, bounds = words_of([t.lower() for t in texts])
+    windows = window_hashes(hashes, words)
+    out = []
+    for first, last in zip(bounds[:-1], bounds[1:]):
+        if last - first < words:
+            found = window_hashes(hashes[first:last], last - first)[:last - first]
+        else:
+            found = np.sort(windows[first:last - words + 1])
+            found = found[np.concatenate(([True], found[1:] != found[:-1]))]
+        out.append(found)
+    return out
+
+
+def sketches(sets: list[np.ndarray], bins: int) -> np.ndarray:
+    """One row of ``bins`` values for each non-empty set of hashes."""
+    items, owners = np.concatenate(sets), np.repeat(np.arange(len(sets)), [len(s) for s in sets])
+    values, empty = np.zeros(len(sets) * bins, np.uint64), np.ones(len(sets) * bins, dtype=bool)
+    low = np.uint64((1 << 36) - 1)
+    for turn in range(2 * bins):
+        drawn = mix(items + np.array([turn + 1], np.uint64) * _TURN)
+        if turn < bins:
+            bin_of = ((drawn >> np.uint64(32)) * np.uint64(bins) >> np.uint64(32)).astype(np.int64)
+        else:
+            bin_of = turn - bins  # this bin gets all hashes of the sets that still lack it
+        place = owners * bins + bin_of
+        drawn, place = drawn[empty[place]], place[empty[place]]
+        # the earliest turn wins a bin, then the least value
+        order = np.sort((place.astype(np.uint64) << np.uint64(36)) | (mix(drawn) & low))
+        place = (order >> np.uint64(36)).astype(np.int64)
+        leads = np.concatenate(([True], place[1:] != place[:-1]))[:len(place)]
+        values[place[leads]] = (order[leads] & low) | np.uint64(turn << 40)
+        empty[place[leads]] = False
+        going = empty.reshape(-1, bins).any(axis=1)[owners]
+        if not going.any():
+            break
+        items, owners = items[going], owners[going]
+    return values.reshape(-1, bins)
 
 
 def _describe(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    band_starts = np.arange(BANDS) * ROWS
+    factors = mix(np.arange(1, BANDS * ROWS + 1, dtype=np.uint64)).reshape(BANDS, ROWS) | np.uint64(1)
     for batch in batches:
-        rows = []
-        for text in batch["text"]:
-            items = shingles(text)
-            if not len(items):
-                rows.append((0, 0, 0, None))
-                continue
-            whole = sequence_hashes(items, np.array([0]), np.array([len(items)]))[0]
-            bands = sequence_hashes(sketch(items, BANDS * ROWS), band_starts, band_starts + ROWS)
-            bands = mix(bands + band_starts.astype(np.uint64))
-            rows.append((len(items), whole.astype(np.int64), mix(items).sum().astype(np.int64),
-                         bands.astype(np.int64)))
-        out = pd.DataFrame(rows, columns=["n_shingles", "print_a", "print_b", "bands"])
-        out.insert(0, "node", batch["node"].array)
-        yield out
+        for first, texts in chunks(batch["text"]):
+            sets = shingle_sets(texts)
+            sizes = np.array([len(s) for s in sets])
+            out = pd.DataFrame({"node": batch["node"].array[first:first + len(texts)], "n_shingles": sizes})
+            full = np.flatnonzero(sizes)
+            prints, bands = np.zeros((2, len(sets)), np.int64), np.full(len(sets), None)
+            if len(full):
+                found = [sets[i] for i in full]
+                starts = np.cumsum([0] + [len(s) for s in found[:-1]])
+                items = np.concatenate(found)
+                for k in range(2):
+                    items = mix(items + _TURN)
+                    prints[k, full] = np.add.reduceat(items, starts).view(np.int64)
+                keys = mix((sketches(found, BANDS * ROWS).reshape(-1, BANDS, ROWS) * factors).sum(axis=2))
+                bands[full] = list(keys.view(np.int64))
+            yield out.assign(print_a=prints[0], print_b=prints[1], bands=bands)
 
 
 @F.pandas_udf(BooleanType())
@@ -98,21 +107,31 @@ def _similar(left: pd.Series, right: pd.Series) -> pd.Series:
     out = []
     for a, b in zip(left, right):
         if a != last_text:
-            last_text, last_set = a, shingles(a)
-        other = shingles(b)
-        both = len(np.intersect1d(last_set, other, assume_unique=True))
+            last_text, last_set = a, shingle_sets([encoded(a)])[0]
+        other = shingle_sets([encoded(b)])[0]
+        both = int(np.isin(other, last_set, assume_unique=True).sum())
         out.append(100 * both >= PERCENT * (len(last_set) + len(other) - both))
     return pd.Series(out, dtype=bool)
 
 
-def _join_components(labels: DataFrame, links: DataFrame) -> DataFrame:
-    """Labels after the components that ``links`` (hub_label, label) connect became one."""
-    ends = links.select(F.col("hub_label").alias("group"), F.explode(F.array("hub_label", "label")).alias("node"))
+def _merge(labels: DataFrame, links: DataFrame) -> DataFrame:
+    """Labels (node, label) after the components that ``links`` (label, other_label) connect became one."""
+    ends = links.select(F.col("label").alias("group"), F.explode(F.array("label", "other_label")).alias("node"))
     merged = connected_components(ends, [], "node", "group").select(
         F.col("node").alias("label"), F.col("label").alias("merged"))
     return labels.join(merged, "label", "left").select("node", F.coalesce("merged", "label").alias("label"))
 
 
+def _verified(pairs: DataFrame, texts: DataFrame) -> DataFrame:
+    """Linked components (label, other_label) among pairs of candidates, by their full shingle sets."""
+    sizes = F.array("n_shingles", "other_n_shingles")
+    others = texts.select(F.col("node").alias("other_node"), F.col("text").alias("other_text"))
+    return (pairs.where(100 * F.array_min(sizes) >= PERCENT * F.array_max(sizes))
+            .select("node", "label", "other_node", "other_label").distinct()
+            .join(texts, "node").join(others, "other_node").where(_similar("other_text", "text"))
+            .select("label", "other_label").distinct().checkpoint())
+
+
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """(id, n_shingles, component_id, kept): the group of near copies that each row belongs to.
 
@@ -124,52 +143,47 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     one document with several texts. A row without id is returned with a null
     component and kept. An empty table gives an empty result.
     """
-    spark = docs.sparkSession
-    shared_root(spark)
+    shared_root(docs.sparkSession)
     texts = docs.select(F.col(id_col).alias("node"), F.col(text_col).alias("text"))
     kind = texts.schema["node"].dataType.simpleString()
     described = texts.mapInPandas(
         _describe, f"node {kind}, n_shingles long, print_a long, print_b long, bands array<bigint>").checkpoint()
-    with_words = described.where("n_shingles > 0 and node is not null")
-    classes = with_words.groupBy("print_a", "print_b").agg(F.min("node").alias("first"))
-    firsts = classes.select(F.col("first").alias("node")).distinct()
-    members = (with_words.join(firsts, "node", "left_semi")
-               .select("node", "n_shingles", F.explode("bands").alias("band")))
-    shared = members.join(members.groupBy("band").agg(F.count(F.lit(1)).alias("size")).where("size > 1"), "band")
-    shared = shared.checkpoint()
-    partners = shared.groupBy("node").agg(F.sum("size").alias("partners"))
-    ranked = number_within(shared.drop("size").join(partners, "node"), ["band"],
-                           [F.desc("partners"), F.col("node")], "rank").drop("partners").checkpoint()
-    candidates = texts.join(ranked.select("node").distinct(), "node", "left_semi").checkpoint()
-    labels = firsts.withColumn("label", F.col("node")).checkpoint()
-
-    done, upto = 0, 1
-    while True:
-        placed = ranked.join(labels, "node")
-        unsettled = placed.groupBy("band").agg(
-            F.max("rank").alias("last"), (F.min("label") != F.max("label")).alias("apart"))
-        unsettled = unsettled.where(F.col("apart") & (F.col("last") > done)).select("band")
-        placed = placed.join(unsettled, "band", "left_semi").checkpoint()
-        if placed.isEmpty():
-            break
-        hubs = placed.where((F.col("rank") >= done) & (F.col("rank") < upto)).select(
-            "band", *[F.col(c).alias("hub_" + c) for c in ("node", "rank", "label", "n_shingles")])
-        sizes = F.array(F.col("n_shingles"), F.col("hub_n_shingles"))
-        pairs = (placed.join(hubs, "band")
-                 .where((F.col("rank") > F.col("hub_rank")) & (F.col("label") != F.col("hub_label")))
-                 .where(100 * F.array_min(sizes) >= PERCENT * F.array_max(sizes))
-                 .select("hub_node", "hub_label", "node", "label").distinct())
-        links = (pairs.join(candidates, "node")
-                 .join(candidates.select(F.col("node").alias("hub_node"), F.col("text").alias("hub_text")), "hub_node")
-                 .where(_similar("hub_text", "text"))
-                 .select("hub_label", "label").distinct().checkpoint())
+    classes = (described.where("n_shingles > 0 and node is not null").groupBy("print_a", "print_b")
+               .agg(F.min(F.struct("node", "n_shingles", "bands")).alias("first"))
+               .select("print_a", "print_b", "first.*").checkpoint())
+    members = classes.select("node", "n_shingles", F.explode("bands").alias("band"))
+    sizes = members.groupBy("band").agg(F.count(F.lit(1)).alias("size")).where("size > 1")
+    members = members.join(sizes, "band").checkpoint()
+    labels = classes.select("node", F.col("node").alias("label")).distinct()
+    few = PAIRS_PER_TEXT * classes.count()
+
+    placed = members.withColumn("label", F.col("node"))
+    while not placed.isEmpty():
+        pairs_left = placed.groupBy("band").agg(F.count(F.lit(1)).cast("double").alias("n")).agg(
+            F.sum(F.col("n") * F.col("n"))).first()[0]
+        other = placed.select("band", *[F.col(c).alias("other_" + c) for c in ("node", "n_shingles", "label")])
+        if pairs_left <= few:
+            pairs = placed.join(other, "band").where("node > other_node and label != other_label")
+        else:
+            rank = placed.groupBy("node").agg(F.sum("size").alias("partners"))
+            hubs = (placed.join(rank, "node").groupBy("band")
+                    .agg(F.max_by(F.struct("node", "n_shingles", "label"), F.struct("partners", "node")).alias("hub"))
+                    .select("band", *[F.col(f"hub.{c}").alias("other_" + c) for c in ("node", "n_shingles", "label")])
+                    .checkpoint())
+            pairs = placed.join(hubs, "band").where("node != other_node and label != other_label")
+        links = _verified(pairs, texts)
         if not links.isEmpty():
-            labels = _join_components(labels, links).checkpoint()
-        done, upto = upto, upto * WIDENING
-
-    found = classes.join(labels, F.col("first") == F.col("node")).select("print_a", "print_b", "label")
-    component = F.coalesce("label", "node")
-    out = (described.drop("bands").join(found, ["print_a", "print_b"], "left")
-           .select("node", "n_shingles", F.when(F.col("node").isNotNull(), component).alias("component_id")))
+            labels = _merge(labels, links).checkpoint()
+        if pairs_left <= few:
+            break
+        # a band's hub was compared with all others in it; bands within one component are settled
+        rest = (placed.join(hubs.select("band", "other_node"), "band").where("node != other_node")
+                .drop("label", "other_node").join(labels, "node"))
+        apart = rest.groupBy("band").agg(F.min("label").alias("least"), F.max("label").alias("most"))
+        placed = rest.join(apart.where("least != most").select("band"), "band", "left_semi").checkpoint()
+
+    found = classes.select("node", "print_a", "print_b").join(labels, "node").drop("node")
+    out = described.drop("bands").join(found, ["print_a", "print_b"], "left").withColumn(
+        "component_id", F.when(F.col("node").isNotNull(), F.coalesce("label", "node")))
     return out.select(F.col("node").alias(id_col), "n_shingles", "component_id",
                       F.coalesce(F.col("node") == F.col("component_id"), F.lit(True)).alias("kept"))

@@ -11,8 +11,11 @@ task's end goes into sequences whose lengths are powers of two, which need no pa
 from __future__ import annotations
 
 import os
+import sys
 import zlib
+from array import array
 from collections.abc import Iterator
+from functools import cache
 
 import numpy as np
 import pandas as pd
@@ -25,11 +28,18 @@ from rulefold.llm.hashing import encoded
 LENGTH, SEGMENTS = 4096, 256
 END = 2  # id that ends an example
 # pieces that a task holds while it packs, and words whose ids it remembers
-OPEN_PIECES, KNOWN_WORDS = 2048, 300_000
+OPEN_PIECES, KNOWN_WORDS = 2048, 800_000
 LAYOUT = ("start long, length long, ids_crc32 long, doc_tokens long, "
           "sequence_id long, offset long")
 
 
+def _little_endian(ids: list[int]) -> bytes:
+    numbers = array("I", ids)
+    if sys.byteorder == "big":
+        numbers.byteswap()
+    return numbers.tobytes()
+
+
 class WordTokenizer:
     """Ids of a tokenizer that drops white space, so that each word's ids depend on the word alone."""
 
@@ -47,10 +57,16 @@ class WordTokenizer:
             self.known = {}
             new = list(set(words))
         found = self.tokenizer.encode_batch_fast([w.decode("utf-8", "replace") for w in new], add_special_tokens=False)
-        self.known.update((w, np.array(e.ids, "<u4").tobytes()) for w, e in zip(new, found))
+        self.known.update((w, _little_endian(e.ids)) for w, e in zip(new, found))
         return b"".join([self.known[w] for w in words])
 
 
+@cache
+def _tokenizer(path: str) -> WordTokenizer:
+    """One tokenizer for all tasks of a worker process, as they meet the same words."""
+    return WordTokenizer(path)
+
+
 class Packer:
     """Places pieces in sequences; ``rows`` collects (example, start, length, crc, tokens, sequence, offset)."""
 
@@ -118,7 +134,7 @@ def pack(examples: DataFrame, tokenizer_path: str, id_col: str = "doc_id", text_
     prompt = F.lit(None).cast("string") if prompt_col is None else F.col(prompt_col)
 
     def place(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        tokenizer = WordTokenizer(tokenizer_path)
+        tokenizer = _tokenizer(tokenizer_path)
         packer = Packer(length, segments, loss_tokens, TaskContext.get().partitionId() << 40)
 
         def packed(last: bool) -> pd.DataFrame:
@@ -127,7 +143,7 @@ def pack(examples: DataFrame, tokenizer_path: str, id_col: str = "doc_id", text_
             return pd.DataFrame(rows, columns=[
                 "node", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset"])
 
-        end = np.array([END], "<u4").tobytes()
+        end = _little_endian([END])
         for batch in batches:
             for node, text, before in zip(batch["node"], batch["text"], batch["prompt"]):
                 ids, loss = tokenizer.ids(text) + end, None

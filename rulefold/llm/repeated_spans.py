@@ -29,7 +29,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rulefold.llm.hashing import encoded, sequence_hashes, window_hashes, word_hashes, word_spans
+from rulefold.llm.hashing import chunks, encoded, sequence_hashes, window_hashes, word_spans, words_of
 from rulefold.session import shared_root
 
 WINDOW, ANCHOR = 20, 6
@@ -37,55 +37,58 @@ WINDOW, ANCHOR = 20, 6
 PLACE = 32
 
 
-def _paths(words: np.ndarray) -> tuple[np.ndarray, ...]:
-    """(first window, number of windows, anchor hash) of each compacted path of a text."""
+def _minimisers(words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of all anchors, and for each window where its minimiser starts (the first of equal ones)."""
     anchors = window_hashes(words, ANCHOR)
-    near = np.lib.stride_tricks.sliding_window_view(anchors, WINDOW - ANCHOR + 1)
-    chosen = near.argmin(axis=1) + np.arange(len(near))
-    firsts = np.flatnonzero(np.diff(chosen, prepend=-1))
-    return firsts, np.diff(firsts, append=len(near)), anchors[chosen[firsts]]
-
-
-def _rows(batch: pd.DataFrame, nodes: list[np.ndarray], columns: list[tuple[np.ndarray, ...]]) -> pd.DataFrame:
-    place, anchor, path = (np.concatenate(c) for c in zip(*columns))
-    return pd.DataFrame({"node": batch["node"].array.take(np.concatenate(nodes)), "place": place,
-                         "anchor": anchor, "path": path})
+    best, span = np.arange(len(anchors)), 1
+    while span < WINDOW - ANCHOR + 1:
+        step = min(span, WINDOW - ANCHOR + 1 - span)
+        left, right = best[:-step], best[step:]
+        best, span = np.where(anchors[left] <= anchors[right], left, right), span + step
+    return anchors, best
 
 
 def _emit_paths(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
-        nodes, columns = [], []
-        for node, text in enumerate(batch["text"]):
-            words = word_hashes(encoded(text))
+        for first, texts in chunks(batch["text"]):
+            words, bounds = words_of(texts)
             if len(words) < WINDOW:
                 continue
-            firsts, counts, anchors = _paths(words)
-            paths = sequence_hashes(words, firsts, firsts + counts + WINDOW - 1)
-            nodes.append(np.full(len(firsts), node))
-            columns.append((firsts * PLACE + counts, anchors.view(np.int64), paths.view(np.int64)))
-        if nodes:
-            yield _rows(batch, nodes, columns)
+            anchors, chosen = _minimisers(words)
+            owner = np.repeat(np.arange(len(texts)), np.diff(bounds))
+            starts = np.flatnonzero(owner[:len(chosen)] == owner[WINDOW - 1:])  # windows within one text
+            if not len(starts):
+                continue
+            turns = np.flatnonzero(np.diff(chosen[starts], prepend=-1))
+            heads, counts = starts[turns], np.diff(turns, append=len(starts))
+            yield pd.DataFrame({
+                "node": batch["node"].array.take(first + owner[heads]),
+                "place": (heads - bounds[owner[heads]]) * PLACE + counts,
+                "anchor": anchors[chosen[heads]].view(np.int64),
+                "path": sequence_hashes(words, heads, heads + counts + WINDOW - 1).view(np.int64)})
 
 
 def _emit_windows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """Single windows of the paths listed in ``places``, with the anchor they were found by."""
     for batch in batches:
-        nodes, columns = [], []
-        for node, (text, places) in enumerate(zip(batch["text"], batch["places"])):
-            words = word_hashes(encoded(text))
-            places = np.unique(np.asarray(places, dtype=np.int64))
-            firsts, counts = places // PLACE, places % PLACE
-            starts = np.repeat(firsts, counts) + np.concatenate([np.arange(c) for c in counts])
-            starts = starts[starts + WINDOW <= len(words)]  # a repeated id may bring a shorter text
-            if not len(starts):
+        for first, texts in chunks(batch["text"]):
+            words, bounds = words_of(texts)
+            lists = batch["places"].iloc[first:first + len(texts)]
+            owner = np.repeat(np.arange(len(texts)), lists.map(len))
+            places = np.concatenate(lists.to_list()).astype(np.int64)
+            counts = places % PLACE
+            owner, starts = np.repeat(owner, counts), np.repeat(places // PLACE, counts)
+            starts = starts + np.arange(len(starts)) - np.repeat(np.cumsum(counts) - counts, counts)
+            at = bounds[owner] + starts
+            inside = at + WINDOW <= bounds[owner + 1]  # a repeated id may bring a shorter text
+            owner, starts, at = owner[inside], starts[inside], at[inside]
+            if not len(at):
                 continue
-            anchors = window_hashes(words, ANCHOR)
-            near = np.lib.stride_tricks.sliding_window_view(anchors, WINDOW - ANCHOR + 1)[starts]
-            nodes.append(np.full(len(starts), node))
-            columns.append((starts * PLACE + 1, near.min(axis=1).view(np.int64),
-                            sequence_hashes(words, starts, starts + WINDOW).view(np.int64)))
-        if nodes:
-            yield _rows(batch, nodes, columns)
+            anchors, chosen = _minimisers(words)
+            yield pd.DataFrame({
+                "node": batch["node"].array.take(first + owner), "place": starts * PLACE + 1,
+                "anchor": anchors[chosen[at]].view(np.int64),
+                "path": sequence_hashes(words, at, at + WINDOW).view(np.int64)})
 
 
 def _cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:

@@ -22,6 +22,8 @@ TEMPER = 0.9
 TOLERANCE = 1e-4
 # rounds between two looks at how well the shares fit
 ROUNDS = 4
+# up to this many cells stay in one partition
+SMALL = 100_000
 
 # what a text shows first decides its topic
 TOPICS = (("licensing", r"(?i)licen[sc]e|copyright"), ("tabular", r" \| [^|\n]{1,80} \| "), ("contact", r"@[\w-]+\."))
@@ -54,6 +56,9 @@ def rake(cells: DataFrame, targets: dict[str, DataFrame]) -> DataFrame:
     fitted = cells.withColumn("weight", F.col("tokens").cast("double"))
     for name in DIMENSIONS:
         fitted = fitted.join(targets[name].withColumnRenamed("target", f"{name}_target"), name)
+    if cells.count() <= SMALL:
+        fitted = fitted.coalesce(1)  # few cells are fitted fastest in one place, without any shuffle
+    fitted = fitted.checkpoint()
     closest = float("inf")
     while True:
         for _ in range(ROUNDS):
