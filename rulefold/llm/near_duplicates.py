@@ -154,6 +154,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     members = classes.select("node", "n_shingles", F.explode("bands").alias("band"))
     sizes = members.groupBy("band").agg(F.count(F.lit(1)).alias("size")).where("size > 1")
     members = members.join(sizes, "band").checkpoint()
+    texts = texts.join(members.select("node").distinct(), "node", "left_semi").checkpoint()
     labels = classes.select("node", F.col("node").alias("label")).distinct()
     few = PAIRS_PER_TEXT * classes.count()
 
