@@ -36,7 +36,7 @@ BANDS, ROWS = 38, 5
 WORDS, PERCENT = 5, 75
 _TURN = np.uint64(0xD1B54A32D192ED03)
 # all pairs that are left are compared at once when they are no more than this many for each text
-PAIRS_PER_TEXT = 4
+PAIRS_PER_TEXT = 16
 
 
 def shingle_sets(texts: list[bytes], words: int = WORDS) -> list[np.ndarray]:
@@ -158,10 +158,8 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     labels = classes.select("node", F.col("node").alias("label")).distinct()
     few = PAIRS_PER_TEXT * classes.count()
 
-    placed = members.withColumn("label", F.col("node"))
-    while not placed.isEmpty():
-        pairs_left = placed.groupBy("band").agg(F.count(F.lit(1)).cast("double").alias("n")).agg(
-            F.sum(F.col("n") * F.col("n"))).first()[0]
+    placed, pairs_left = members.withColumn("label", F.col("node")), float("inf")
+    while pairs_left:
         other = placed.select("band", *[F.col(c).alias("other_" + c) for c in ("node", "n_shingles", "label")])
         if pairs_left <= few:
             pairs = placed.join(other, "band").where("node > other_node and label != other_label")
@@ -182,6 +180,8 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
                 .drop("label", "other_node").join(labels, "node"))
         apart = rest.groupBy("band").agg(F.min("label").alias("least"), F.max("label").alias("most"))
         placed = rest.join(apart.where("least != most").select("band"), "band", "left_semi").checkpoint()
+        left = placed.groupBy("band").agg(F.count(F.lit(1)).cast("double").alias("n"))
+        pairs_left = left.agg(F.sum(F.col("n") * F.col("n"))).first()[0]
 
     found = classes.select("node", "print_a", "print_b").join(labels, "node").drop("node")
     out = described.drop("bands").join(found, ["print_a", "print_b"], "left").withColumn(
