@@ -122,9 +122,9 @@ def compare_all(coded: Extract, second: Extract, third: Extract) -> DataFrame:
 
 
 def extract_shape(ex: Extract) -> DataFrame:
-    """Row and column count of an extract (columns as stored, the order column included)."""
+    """Row and column count of an extract; the order column is no column of the extract."""
     return ex.df.agg(F.count(F.lit(1)).alias("rows")).select(
-        F.lit(ex.label).alias("source"), "rows", F.lit(len(ex.df.columns)).alias("columns"))
+        F.lit(ex.label).alias("source"), "rows", F.lit(len(ex.fields)).alias("columns"))
 
 
 # ---------------------------------------------------------------------------

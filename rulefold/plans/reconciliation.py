@@ -115,17 +115,22 @@ _WS = r"^\s+|\s+$"
 _DECIMAL = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
 
 
+def number_form(text: F.Column) -> F.Column:
+    """The digits of a decimal number without plus sign and padding, so that equal values have equal texts."""
+    digits = F.regexp_replace(text, r"^[+-]?0*", "")
+    digits = F.regexp_replace(F.regexp_replace(digits, r"(\.[0-9]*?)0*$", "$1"), r"\.$", "")
+    return F.when(text.startswith("-") & (digits != ""), F.concat(F.lit("-"), digits)).otherwise(digits)
+
+
 def mismatch_kind(left: F.Column, right: F.Column) -> F.Column:
     """Why two texts differ: absent, empty, space, case, number or value."""
     lt, rt = F.regexp_replace(left, _WS, ""), F.regexp_replace(right, _WS, "")
     both_numbers = lt.rlike(_DECIMAL) & rt.rlike(_DECIMAL)
-    same_number = F.coalesce(lt.try_cast("decimal(38,12)") == rt.try_cast("decimal(38,12)"),
-                             lt.try_cast("double") == rt.try_cast("double"))
     return (F.when((left == ABSENT) | (right == ABSENT), "absent")
             .when((left == "") | (right == ""), "empty")
             .when(lt == rt, "space")
             .when(F.lower(lt) == F.lower(rt), "case")
-            .when(both_numbers & same_number, "number")
+            .when(both_numbers & (number_form(lt) == number_form(rt)), "number")
             .otherwise("value"))
 
 
@@ -300,42 +305,53 @@ def mismatch_chunks(spark: SparkSession, folder: str, size: int = CHUNK_SIZE,
 
 
 def vote_form(c: F.Column) -> F.Column:
-    """The form values are compared in when sources vote: trimmed, lower-cased, numbers canonical.
-
-    '1' and '1.0', 'Ab ' and 'ab' vote together; the value reported is still
-    the chosen source's own text.
-    """
+    """The form values are compared in when rows vote: trimmed, lower-cased, numbers without padding."""
     t = F.lower(F.regexp_replace(c, _WS, ""))
-    number = F.when(t.rlike(_DECIMAL), t.try_cast("double").cast("string"))
-    return F.coalesce(number, t)
+    return F.when(t.rlike(_DECIMAL), F.concat(F.lit("number "), number_form(t))).otherwise(t)
+
+
+def _values(ex: rc.Extract, priority: int, newest_first: bool) -> DataFrame:
+    """(item_number, live, field, value, source, priority, age) of an extract's filled cells, trimmed."""
+    columns = {f: c for f, c in ex.last_column_per_field().items() if c != ex.item_col and f}
+    cells = F.array(*[F.struct(F.lit(f).alias("field"), F.regexp_replace(c, _WS, "").alias("value"))
+                      for f, c in columns.items()])
+    age = F.col(ex.order_col) * (-1 if newest_first else 1)
+    return ex.df.select(F.col(ex.item_col).alias("item_number"), (~rc.is_obsolete(F.col(ex.stock_col))).alias("live"),
+                        F.lit(ex.label).alias("source"), F.lit(priority).alias("priority"), age.alias("age"),
+                        F.inline(cells))
 
 
 def golden_item_record(spark: SparkSession, folder: str) -> DataFrame:
-    """One trusted value per (live item of any extract, field), chosen across the three extracts.
-
-    Every source's last live record votes with its filled cells (neither
-    absent nor ''). Votes are counted on :func:`vote_form`, so spacing, case
-    and number spelling do not split them. The value with most votes wins;
-    ties go to Master, then SAR100, then MACP (Master is the system of
-    record, SAR100 the fuller extract), and the winning group reports the
-    text of its highest-priority source. A field no source fills gets ''.
-    ``agreeing`` counts the sources in the winning group, ``filled_sources``
-    the sources that hold a value at all.
+    """One trusted record per item: for each field its value and the source it comes from.
+
+    All rows of an item vote, repeats too, with their trimmed texts. The order of preference is:
+    values that more extracts confirm, values that are no cut-off beginning of another one, values
+    of live rows, then Master before SAR100 before MACP. Among rows of one extract the current one
+    counts first: Master repeats items with a stale row later in the file, the others with a stale row
+    earlier. Texts confirm each other if they differ in case or number format alone. A field that is
+    empty everywhere is null. ``obsolete`` marks items without a live row in any extract.
     """
     master, macp, sar100 = extracts(spark, folder)
-    rows = rc.aligned_union([master, macp, sar100], rc.field_codes(master))
-    priority = [(MASTER, 0), (SAR100, 1), (MACP, 2)]
-    cand = F.array(*[F.struct(F.lit(p).alias("p"), F.lit(s).alias("s"), F.col(s).alias("v"),
-                              vote_form(F.col(s)).alias("k"))
-                     for s, p in priority])
-    filled = F.filter(cand, lambda x: (x["v"] != ABSENT) & (x["v"] != ""))
-    scored = F.transform(filled, lambda x: F.struct(
-        (-F.size(F.filter(filled, lambda y: y["k"] == x["k"]))).alias("neg_votes"),
-        x["p"].alias("p"), x["s"].alias("s"), x["v"].alias("v")))
-    best = F.array_min(scored)
-    return rows.select(
-        "item_number", "field", "code",
-        F.coalesce(best["v"], F.lit("")).alias("value"),
-        best["s"].alias("source"),
-        F.coalesce(-best["neg_votes"], F.lit(0)).cast("int").alias("agreeing"),
-        F.size(filled).alias("filled_sources"))
+    cells = (_values(master, 0, newest_first=False).unionByName(_values(sar100, 1, newest_first=True))
+             .unionByName(_values(macp, 2, newest_first=True)))
+    fields = sorted({f for ex in (master, macp, sar100) for f, c in ex.last_column_per_field().items()
+                     if c != ex.item_col and f})
+    # an item has a few rows in each extract, so these lists stay short
+    votes = cells.groupBy("item_number", "field").agg(
+        F.max("live").alias("live"),
+        F.collect_list(F.when(F.col("value") != "", F.struct(
+            "source", "priority", "age", "live", "value", vote_form(F.col("value")).alias("form")))).alias("votes"))
+    v = F.col("votes")
+
+    def rank(x):
+        sources = F.size(F.array_distinct(F.transform(F.filter(v, lambda y: y["form"] == x["form"]), lambda y: y["source"])))
+        cut = F.exists(v, lambda y: (y["form"] != x["form"]) & y["form"].startswith(x["form"]))
+        return F.struct((-sources).alias("sources"), cut.alias("cut"), (~x["live"]).alias("old"), x["priority"].alias("priority"),
+                        x["age"].alias("age"), x["value"].alias("value"), x["source"].alias("source"))
+
+    best = votes.select("item_number", "field", "live", F.array_min(F.transform(v, rank)).alias("best"))
+    record = best.groupBy("item_number").agg(
+        (~F.max("live")).alias("obsolete"),
+        *[F.max(F.when(F.col("field") == f, F.col("best")[part])).alias(name)
+          for f in fields for part, name in (("value", f), ("source", f"{f}_source"))])
+    return record

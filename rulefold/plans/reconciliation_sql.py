@@ -134,6 +134,10 @@ MISMATCH_KINDS = ALIGNED + r"""
 , r AS (SELECT *, regexp_replace(master, '^\s+|\s+$', '', 'g') AS lt,
                regexp_replace(sar100, '^\s+|\s+$', '', 'g') AS rt
         FROM a WHERE master <> sar100)
+-- digits without sign, leading zeros and zeros at the end of the fraction
+, d AS (SELECT *, regexp_replace(regexp_replace(regexp_replace(lt, '^[+-]?0*', ''), '(\.[0-9]*?)0*$', '\1'), '\.$', '') AS ld,
+               regexp_replace(regexp_replace(regexp_replace(rt, '^[+-]?0*', ''), '(\.[0-9]*?)0*$', '\1'), '\.$', '') AS rd
+        FROM r)
 SELECT item_number, field,
        CASE WHEN master = '<<DNE>>' OR sar100 = '<<DNE>>' THEN 'absent'
             WHEN master = '' OR sar100 = '' THEN 'empty'
@@ -141,9 +145,9 @@ SELECT item_number, field,
             WHEN lower(lt) = lower(rt) THEN 'case'
             WHEN regexp_full_match(lt, '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)')
              AND regexp_full_match(rt, '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)')
-             AND TRY_CAST(lt AS DECIMAL(38, 12)) = TRY_CAST(rt AS DECIMAL(38, 12)) THEN 'number'
+             AND ld = rd AND (ld = '' OR (lt LIKE '-%') = (rt LIKE '-%')) THEN 'number'
             ELSE 'value' END AS kind
-FROM r"""
+FROM d"""
 
 # Which extracts hold each item, live or only obsolete.
 SOURCE_COVERAGE = """

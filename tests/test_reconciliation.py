@@ -61,7 +61,7 @@ def test_compare_all_sources_writes_its_outputs(spark, small, scratch):
     final = plans.compare_all_sources(spark, small, out_dir=out)
     shape = spark.read.parquet(os.path.join(out, "master_shape")).collect()[0]
     master = spark.read.parquet(os.path.join(small, "master_extract.parquet"))
-    assert (shape.rows, shape.columns) == (master.count(), len(master.columns))
+    assert (shape.rows, shape.columns) == (master.count(), 16)
     joined = read_text(spark, os.path.join(out, "joined_entries"))
     written = read_text(spark, os.path.join(out, "comparison"))
     assert joined.columns == ["item_number", "field", "master", "macp", "sar100"]
@@ -91,30 +91,42 @@ def test_short_row_rejects_are_written_beside_clean_rows(spark, odd, scratch):
         assert clean + bad == total
 
 
-def test_golden_record_votes_on_normalised_values(spark, monkeypatch):
-    from rulefold.operators import reconcile as rc
+def test_golden_record_prefers_confirmed_text(spark, monkeypatch):
+    """Made-up extracts: a stale later Master row, a cut description, spaces, long codes, obsolete items."""
     import rulefold.plans.reconciliation as rp
+    from rulefold.operators import reconcile as rc
 
-    # made-up extracts: one item in all three, one only in SAR100, one obsolete in Master
     master = spark.createDataFrame(
-        [(1, "A1", "S", "1", "Red "), (2, "B2", "O", "5", "x")],
+        [(1, "A1", "S", "36.55", "Brass lev", "12345678901234567890123456789"),
+         (2, "A1", "S", "36.55X", "Brass lever ", "12345678901234567890123456780"), (3, "B2", "O", "5", "", None)],
         "row_no bigint, item_number_itm string, stocking_type_code_stk string, last_cost_lcs string, "
-        "finish_code_fin string")
-    macp = spark.createDataFrame([(1, "A1", "S", "2", "red")],
+        "description_dsc string, code_cod string")
+    macp = spark.createDataFrame([(1, "A1", "S", "36.550", "brass lever")],
                                  "row_no bigint, item_number string, stocking_type_code string, last_cost string, "
-                                 "finish_code string")
-    sar = spark.createDataFrame([(1, "A1", "S", "2.0", ""), (2, "C3", "P", "7", "Blue")],
+                                 "description string")
+    sar = spark.createDataFrame([(1, "A1", "S", "", "Brass lever"), (2, "C3", "P", "7", "Blue")],
                                 "row_no bigint, item_number string, stocking_type_code string, last_cost string, "
-                                "finish_code string")
+                                "description string")
     exs = [rc.coded_extract("master", master, "item_number_itm", "stocking_type_code_stk"),
            rc.plain_extract("macp", macp), rc.plain_extract("sar100", sar)]
     monkeypatch.setattr(rp, "extracts", lambda spark, folder: exs)
-    got = {(r.item_number, r.field): (r.value, r.source, r.agreeing)
-           for r in rp.golden_item_record(spark, "unused").collect()}
-    # '2' (MACP) and '2.0' (SAR100) agree and outvote Master's '1'; SAR100 outranks MACP
-    assert got[("A1", "last_cost")] == ("2.0", "sar100", 2)
-    # 'Red ' and 'red' agree; Master's text wins the group
-    assert got[("A1", "finish_code")] == ("Red ", "master", 2)
-    # an item only SAR100 holds live is still reported; the obsolete Master row does not vote
-    assert got[("C3", "finish_code")] == ("Blue", "sar100", 1)
-    assert ("B2", "last_cost") not in got
+    got = {r.item_number: r for r in rp.golden_item_record(spark, "unused").collect()}
+    assert len(got) == 3
+    a = got["A1"]
+    assert (a.last_cost, a.last_cost_source) == ("36.55", "master")  # MACP confirms the value of the older row
+    assert a.description == "Brass lever" and not a.obsolete
+    assert a.code == "12345678901234567890123456789"  # codes that differ in late digits don't vote together
+    assert got["B2"].obsolete and (got["B2"].description, got["B2"].description_source) == (None, None)
+    assert (got["C3"].description, got["C3"].description_source) == ("Blue", "sar100")
+
+
+def test_numbers_of_any_length_compare_exactly(spark):
+    from rulefold.plans.reconciliation import mismatch_kind
+
+    pairs = [("1", "1.0", "number"), ("-0", "0.00", "number"), ("007.50", "+7.5", "number"), ("100", "1", "value"),
+             ("0.0000000000001", "0.0000000000002", "value"), ("-1", "1.0", "value"), (".5", "0.50", "number"),
+             ("123456789012345678901234567890", "123456789012345678901234567891", "value"),
+             ("123456789012345678901234567890", "123456789012345678901234567890.0", "number")]
+    rows = spark.createDataFrame(pairs, "a string, b string, want string")
+    got = rows.select(mismatch_kind(rows.a, rows.b).alias("kind"), "want").collect()
+    assert [r.kind for r in got] == [r.want for r in got]
