@@ -31,6 +31,8 @@ from rulefold.streaming.batches import (buckets_of, commit, latest_per_key, read
                                         run_available, write_batch)
 
 LATE_AFTER = "24 hours"
+# the start of a pull's hour, without a detour through the session's time zone
+HOUR = "pulled_at - make_dt_interval(0, 0, extract(MINUTE FROM pulled_at), extract(SECOND FROM pulled_at))"
 
 
 def read_stream(spark: SparkSession, source_dir: str, files_per_batch: int = 1) -> DataFrame:
@@ -130,7 +132,7 @@ def family_line_counts(spark: SparkSession, rules_dir: str, item_families: DataF
     lines = read_stream(spark, rules_dir, files_per_batch).where(F.col("item_number").isNotNull())
     counts = (lines.join(pairs, "item_number")
               .groupBy("family", "logic_type",
-                       F.date_trunc("hour", F.col("pulled_at")).cast("timestamp_ntz").alias("window_start"))
+                       F.expr(HOUR).alias("window_start"))
               .agg(F.count(F.lit(1)).alias("lines")))
 
     def handle(batch: DataFrame, batch_id: int) -> None:

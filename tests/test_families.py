@@ -108,3 +108,13 @@ def test_lines_quantiles_within_rank_error(spark, request, which):
             target = math.ceil(q * n)
             ranks = [i + 1 for i, v in enumerate(values) if v == p]
             assert ranks and min(abs(k - target) for k in ranks) <= 0.01 * n + 1e-9
+
+
+def test_split_without_any_row_still_has_every_family(spark, scratch):
+    from rulefold.operators import families as fm
+
+    rows = spark.createDataFrame([], "line_no bigint, item_number string")
+    pairs = spark.createDataFrame([("A1", "FAM-X")], "item_number string, family string")
+    listed = spark.createDataFrame([("FAM-X",), ("FAM-Y ",)], "family string")
+    fm.write_split(rows, rows, pairs, scratch + "/split", listed=listed)
+    assert fm.read_split(spark, scratch + "/split", fm.RULES).count() == 0

@@ -95,3 +95,17 @@ def test_inferred_read_types_numbers_and_keeps_text(spark, scratch):
     types = dict(back.dtypes)
     assert types["row_no"] in ("int", "bigint") and types["cost"] == "double" and types["item"] == "string"
     assert sorted(r.item for r in back.collect()) == ["041", "A-7"]
+
+
+def test_cells_keep_line_breaks(spark, scratch):
+    from rulefold.sources.delimited import read_text, write_delimited
+
+    rows = [("1", "made-up text\nwith a \"break\""), ("2", "plain"), ("3", "")]
+    write_delimited(spark.createDataFrame(rows, "a string, b string"), scratch + "/cells")
+    assert sorted(map(tuple, read_text(spark, scratch + "/cells").collect())) == rows
+
+
+def test_folder_schemes():
+    from rulefold.sources.files import filesystem
+
+    assert filesystem("file:/data/x")[1] == filesystem("file:///data/x")[1] == filesystem("/data/x")[1] == "/data/x"
