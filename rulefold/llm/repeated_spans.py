@@ -30,6 +30,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rulefold.llm.hashing import chunks, encoded, sequence_hashes, window_hashes, word_spans, words_of
+from rulefold.llm.sampling import BROADCAST_ROWS
 from rulefold.session import shared_root
 
 WINDOW, ANCHOR = 20, 6
@@ -146,12 +147,17 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
         F.count(F.lit(1)).alias("uses"), F.min("path").alias("least"), F.max("path").alias("most"),
         F.min(F.struct("node", "place")).alias("first"))
     again = anchors.where("uses > 1").select("anchor", "first", (F.col("least") != F.col("most")).alias("branches"))
-    repeated = paths.join(again, "anchor").checkpoint()
-
-    whole = repeated.where(~F.col("branches") & (F.struct("node", "place") != F.col("first"))).select("node", "place")
-    branching = repeated.where("branches").select("node", "place", "anchor", "path")
-    fronts = (branching.groupBy("anchor", "path").agg(F.min(F.struct("node", "place")).alias("first"))
-              .groupBy(F.col("first.node").alias("node")).agg(F.collect_list("first.place").alias("places")))
+    branches = F.col("branches")
+    repeated = (paths.join(again, "anchor").where(branches | (F.struct("node", "place") != F.col("first")))
+                .select("node", "place", F.when(branches, F.col("anchor")).alias("anchor"), "path").checkpoint())
+
+    whole = repeated.where("anchor is null").select("node", "place")
+    branching = repeated.where("anchor is not null")
+    firsts = branching.groupBy("anchor", "path").agg(F.min(F.struct("node", "place")).alias("first")).select("first.*")
+    firsts = firsts.checkpoint()
+    fronts = firsts.groupBy("node").agg(F.collect_list("place").alias("places"))
+    if firsts.limit(BROADCAST_ROWS + 1).count() <= BROADCAST_ROWS:
+        fronts = F.broadcast(fronts)  # else the texts are shuffled once more
     windows = texts.join(fronts, "node").mapInPandas(_emit_windows, layout).checkpoint()
     cuts = whole.unionByName(_repeats(branching)).unionByName(_repeats(windows))
     per_text = cuts.groupBy("node").agg(F.collect_list("place").alias("places"))
