@@ -11,6 +11,7 @@ task's end goes into sequences whose lengths are powers of two, which need no pa
 from __future__ import annotations
 
 import os
+import re
 import sys
 import zlib
 from array import array
@@ -29,6 +30,8 @@ LENGTH, SEGMENTS = 4096, 256
 END = 2  # id that ends an example
 # pieces that a task holds while it packs, and words whose ids it remembers
 OPEN_PIECES, KNOWN_WORDS = 2048, 800_000
+# the tokenizer lowers case and parts letters from punctuation; done first, fewer different words are left
+_AFTER_LETTER = re.compile(rb"(?<=[a-z])([!-&(-/:-@\[-`{-~])")
 LAYOUT = ("start long, length long, ids_crc32 long, doc_tokens long, "
           "sequence_id long, offset long")
 
@@ -51,7 +54,10 @@ class WordTokenizer:
 
     def ids(self, text: str | None) -> bytes:
         """The text's ids as little-endian 32-bit numbers."""
-        words = encoded(text).split()
+        data = encoded(text)
+        if b"<|" not in data:  # a special token's text is one unit
+            data = _AFTER_LETTER.sub(rb" \1", data.lower())
+        words = data.split()
         new = [w for w in set(words) if w not in self.known]
         if len(self.known) + len(new) > KNOWN_WORDS:
             self.known = {}
