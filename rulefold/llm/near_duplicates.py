@@ -11,11 +11,15 @@
 3. Documents that agree in all bins of a band are candidates. Two documents at the
    least similarity share no band with probability below 1e-4; it falls quickly
    above that.
-4. In each band one member, the hub, is compared with all others: the one with the most
-   candidates, as the text that the others were copied from has. Then bands within one
-   component are settled, and the others choose their next hub. So a large group of
-   copies takes a number of comparisons near its size. Once few pairs are left they are
-   all compared at once. Nothing is capped, and comparisons use the full shingle sets.
+4. In each group of candidates one member, the hub, is compared with all others: the one
+   with the most candidates, as the text that the others were copied from has. Two
+   others can still be linked to each other in two ways only. Either they share a shingle
+   that the hub lacks: members that do form the next groups. Or all that they share is in
+   the hub, and then each one's overlap with the hub bounds their similarity: only
+   members that can reach the limit form a next group. So a large group of copies takes
+   a number of comparisons near its size, and no link is lost. Groups within one
+   component are settled. Once few pairs are left they are all compared at once. Nothing
+   is capped, and comparisons use the full shingle sets.
 """
 
 from __future__ import annotations
@@ -24,9 +28,9 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType
+from pyspark.sql.types import ArrayType, LongType, StructField, StructType
 
 from rulefold.llm.hashing import chunks, encoded, mix, window_hashes, words_of
 from rulefold.operators.components import connected_components
@@ -101,17 +105,19 @@ def _describe(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             yield out.assign(print_a=prints[0], print_b=prints[1], bands=bands)
 
 
-@F.pandas_udf(BooleanType())
-def _similar(left: pd.Series, right: pd.Series) -> pd.Series:
+@F.pandas_udf(StructType([StructField(c, LongType()) for c in ("n", "other_n", "both")]
+                         + [StructField("beyond", ArrayType(LongType()))]))
+def _overlap(text: pd.Series, other_text: pd.Series) -> pd.DataFrame:
+    """Sizes of two shingle sets and of their intersection, and the first one's shingles that the other lacks."""
     last_text, last_set = None, None
     out = []
-    for a, b in zip(left, right):
-        if a != last_text:
-            last_text, last_set = a, shingle_sets([encoded(a)])[0]
-        other = shingle_sets([encoded(b)])[0]
-        both = int(np.isin(other, last_set, assume_unique=True).sum())
-        out.append(100 * both >= PERCENT * (len(last_set) + len(other) - both))
-    return pd.Series(out, dtype=bool)
+    for a, b in zip(text, other_text):
+        if b != last_text:
+            last_text, last_set = b, shingle_sets([encoded(b)])[0]
+        found = shingle_sets([encoded(a)])[0]
+        shared = np.isin(found, last_set, assume_unique=True)
+        out.append((len(found), len(last_set), int(shared.sum()), found[~shared].view(np.int64)))
+    return pd.DataFrame(out, columns=["n", "other_n", "both", "beyond"])
 
 
 def _merge(labels: DataFrame, links: DataFrame) -> DataFrame:
@@ -122,14 +128,68 @@ def _merge(labels: DataFrame, links: DataFrame) -> DataFrame:
     return labels.join(merged, "label", "left").select("node", F.coalesce("merged", "label").alias("label"))
 
 
-def _verified(pairs: DataFrame, texts: DataFrame) -> DataFrame:
-    """Linked components (label, other_label) among pairs of candidates, by their full shingle sets."""
-    sizes = F.array("n_shingles", "other_n_shingles")
+def _unsettled(groups: DataFrame) -> DataFrame:
+    """Groups (key, node, n, rank, label) that span several components, one for each set of members."""
+    members = F.sum(F.xxhash64("node").cast("decimal(20,0)")).alias("members")
+    spans = groups.groupBy("key").agg(F.min("label").alias("least"), F.max("label").alias("most"), members)
+    keys = spans.where("least != most").groupBy("members").agg(F.min("key").alias("key"))
+    return groups.join(keys.select("key"), "key", "left_semi")
+
+
+def _hub_pairs(groups: DataFrame) -> DataFrame:
+    """Every member of a group with the group's hub, the member of the highest rank."""
+    hubs = (groups.groupBy("key").agg(F.max_by(F.struct("node", "label"), F.struct("rank", "node")).alias("hub"))
+            .select("key", F.col("hub.node").alias("other_node"), F.col("hub.label").alias("other_label")))
+    return groups.join(hubs, "key").where("node != other_node")
+
+
+def _all_pairs(groups: DataFrame, spans: DataFrame) -> DataFrame:
+    """Pairs of members in different components whose sizes allow a link."""
+    other = groups.select("key", *[F.col(c).alias("other_" + c) for c in ("node", "n", "label")])
+    # members of a group's main component needn't meet each other
+    apart = groups.join(spans.select("key", "main"), "key").where("label != main")
+    return apart.join(other, "key").where("label != other_label and (other_label = main or node > other_node)").where(
+        100 * F.least("n", "other_n") >= PERCENT * F.greatest("n", "other_n"))
+
+
+def _compared(pairs: DataFrame, texts: DataFrame) -> DataFrame:
+    """Pairs with the overlap of their full shingle sets and whether that links them."""
     others = texts.select(F.col("node").alias("other_node"), F.col("text").alias("other_text"))
-    return (pairs.where(100 * F.array_min(sizes) >= PERCENT * F.array_max(sizes))
-            .select("node", "label", "other_node", "other_label").distinct()
-            .join(texts, "node").join(others, "other_node").where(_similar("other_text", "text"))
-            .select("label", "other_label").distinct().checkpoint())
+    return (pairs.select("node", "label", "other_node", "other_label").distinct()
+            .join(texts, "node").join(others, "other_node")
+            .select("node", "label", "other_node", "other_label", _overlap("text", "other_text").alias("overlap"))
+            .select("node", "label", "other_node", "other_label", "overlap.*")
+            .withColumn("linked", F.expr(f"100 * both >= {PERCENT} * (n + other_n - both)")))
+
+
+def _next_groups(compared: DataFrame, labels: DataFrame, ranks: DataFrame) -> DataFrame:
+    """Groups (key, node, n, rank, label) of members that may be linked although their hub did not link them."""
+    members = compared.drop("label").join(labels, "node").join(ranks, "node")
+    # two members whose overlap lies within the hub can share no more than each shares with it, so a
+    # member's partner has at most ``reach`` shingles
+    members = members.withColumn("reach", F.expr(f"(100 + {PERCENT}) * both / {PERCENT} - n"))
+    hubs = members.groupBy("other_node").agg(
+        F.min("label").alias("least"), F.max("label").alias("most"), F.min("n").alias("smallest"),
+        F.min(F.expr("if(linked, null, n)")).alias("smallest_apart"),
+        F.max(F.expr("if(linked, null, both)")).alias("both_apart"),
+        F.max(F.expr("if(linked, null, reach)")).alias("reach_apart")).where("least != most")
+    members = members.join(hubs.drop("least", "most"), "other_node")
+    within = members.where("if(linked, n <= reach_apart and reach >= smallest_apart, reach >= smallest)")
+
+    # others must share at least ``needed`` shingles beyond the hub, so one of them is among the rarest of each
+    members = members.withColumn("needed", F.expr(
+        f"ceil({PERCENT} * (n + greatest(if(linked, smallest_apart, smallest), {PERCENT} * n / 100)) / (100 + {PERCENT})"
+        " - if(linked, least(both, both_apart), both) - 1e-6)"))
+    beyond = members.where("needed <= size(beyond)").select(
+        "other_node", "node", "n", "rank", "label", F.xxhash64("beyond").alias("text"),
+        F.expr("size(beyond) - greatest(needed, 1) + 1").alias("rarest"), F.explode("beyond").alias("shingle")
+    ).withColumn("key", F.xxhash64("other_node", "shingle"))
+    uses = beyond.groupBy("key").agg(F.count(F.lit(1)).alias("uses"))
+    by_use = Window.partitionBy("other_node", "node", "text").orderBy("uses", "key")
+    beyond = (beyond.join(uses, "key").withColumn("place", F.dense_rank().over(by_use))
+              .where("place <= rarest and uses > 1"))
+    return within.select(F.xxhash64("other_node").alias("key"), "node", "n", "rank", "label").unionByName(
+        beyond.select("key", "node", "n", "rank", "label"))
 
 
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -151,37 +211,31 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     classes = (described.where("n_shingles > 0 and node is not null").groupBy("print_a", "print_b")
                .agg(F.min(F.struct("node", "n_shingles", "bands")).alias("first"))
                .select("print_a", "print_b", "first.*").checkpoint())
-    members = classes.select("node", "n_shingles", F.explode("bands").alias("band"))
-    sizes = members.groupBy("band").agg(F.count(F.lit(1)).alias("size")).where("size > 1")
-    members = members.join(sizes, "band").checkpoint()
-    texts = texts.join(members.select("node").distinct(), "node", "left_semi").checkpoint()
     labels = classes.select("node", F.col("node").alias("label")).distinct()
     few = PAIRS_PER_TEXT * classes.count()
-
-    placed, pairs_left = members.withColumn("label", F.col("node")), float("inf")
-    while pairs_left:
-        other = placed.select("band", *[F.col(c).alias("other_" + c) for c in ("node", "n_shingles", "label")])
-        if pairs_left <= few:
-            pairs = placed.join(other, "band").where("node > other_node and label != other_label")
-        else:
-            rank = placed.groupBy("node").agg(F.sum("size").alias("partners"))
-            hubs = (placed.join(rank, "node").groupBy("band")
-                    .agg(F.max_by(F.struct("node", "n_shingles", "label"), F.struct("partners", "node")).alias("hub"))
-                    .select("band", *[F.col(f"hub.{c}").alias("other_" + c) for c in ("node", "n_shingles", "label")])
-                    .checkpoint())
-            pairs = placed.join(hubs, "band").where("node != other_node and label != other_label")
-        links = _verified(pairs, texts)
+    groups = _unsettled(classes.select(F.explode("bands").alias("key"), "node", F.col("n_shingles").alias("n"),
+                                       F.col("node").alias("label"))).checkpoint()
+    texts = texts.join(groups.select("node").distinct(), "node", "left_semi").checkpoint()
+    # ranks stay as they are, so a hub's next groups hold lower ranks only and the rounds end
+    sizes = groups.groupBy("key").agg(F.count(F.lit(1)).alias("size"))
+    ranks = groups.join(sizes, "key").groupBy("node").agg(F.sum("size").alias("rank")).checkpoint()
+    groups = groups.join(ranks, "node")
+    while True:
+        spans = (groups.groupBy("key", "label").agg(F.count(F.lit(1)).cast("double").alias("size")).groupBy("key")
+                 .agg(F.max_by("label", "size").alias("main"), F.sum("size").alias("size"),
+                      F.sum(F.col("size") * F.col("size")).alias("settled")).checkpoint())
+        pairs_left = spans.agg(F.sum(F.expr("size * size - settled")) / 2).first()[0]
+        if not pairs_left:
+            break
+        last = pairs_left <= few
+        compared = _compared(_all_pairs(groups, spans) if last else _hub_pairs(groups), texts)
+        compared = (compared.where("linked").drop("beyond") if last else compared).checkpoint()
+        links = compared.where("linked and label != other_label").select("label", "other_label").distinct()
         if not links.isEmpty():
             labels = _merge(labels, links).checkpoint()
-        if pairs_left <= few:
+        if last:
             break
-        # a band's hub was compared with all others in it; bands within one component are settled
-        rest = (placed.join(hubs.select("band", "other_node"), "band").where("node != other_node")
-                .drop("label", "other_node").join(labels, "node"))
-        apart = rest.groupBy("band").agg(F.min("label").alias("least"), F.max("label").alias("most"))
-        placed = rest.join(apart.where("least != most").select("band"), "band", "left_semi").checkpoint()
-        left = placed.groupBy("band").agg(F.count(F.lit(1)).cast("double").alias("n"))
-        pairs_left = left.agg(F.sum(F.col("n") * F.col("n"))).first()[0]
+        groups = _unsettled(_next_groups(compared, labels, ranks)).checkpoint()
 
     found = classes.select("node", "print_a", "print_b").join(labels, "node").drop("node")
     out = described.drop("bands").join(found, ["print_a", "print_b"], "left").withColumn(

@@ -47,7 +47,8 @@ def docs(spark, texts):
     return spark.createDataFrame(rows, LAYOUT).repartition(3)
 
 
-def test_near_duplicates(docs, texts):
+def shingle_components(texts):
+    """Each text's shingle set and its component, from a comparison of all pairs."""
     sets = []
     for t in texts:
         w = (t or "").encode().lower().split()
@@ -58,6 +59,11 @@ def test_near_duplicates(docs, texts):
             for j, b in enumerate(sets):
                 if a and b and 100 * len(a & b) >= 75 * len(a | b):
                     component[i] = component[j] = min(component[i], component[j])
+    return sets, component
+
+
+def test_near_duplicates(docs, texts):
+    sets, component = shingle_components(texts)
     got = {r.doc_id: r for r in near_duplicates.near_duplicates(docs).collect()}
     assert [got[i].component_id for i in range(len(texts))] == component
     assert [got[i].n_shingles for i in range(len(texts))] == [len(s) for s in sets]
@@ -70,6 +76,26 @@ def test_near_duplicates_by_hubs_alone(docs, monkeypatch):
     assert sorted(near_duplicates.near_duplicates(docs).collect()) == want
 
 
+def test_near_duplicates_in_a_large_group_of_edited_copies(spark, monkeypatch):
+    """Many copies are too far from the text they stem from, but some of those are close to each other."""
+    rng = random.Random(8)
+    base = words(rng, 120)
+    texts = []
+    for i in range(90):
+        copy = list(base)
+        if i % 3 == 0:  # a branch with an insert of its own
+            copy[40:40] = [f"branch{i % 4}w{k}" for k in range(30)]
+        for _ in range(rng.randrange(9)):
+            copy[rng.randrange(len(copy))] = f"edit{rng.random()}"
+        texts.append(" ".join(copy[:len(copy) - rng.randrange(25)]))
+    monkeypatch.setattr(near_duplicates, "PAIRS_PER_TEXT", 0)
+    df = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {r.doc_id: r.component_id for r in near_duplicates.near_duplicates(df).collect()}
+    component = shingle_components(texts)[1]
+    assert len(set(component)) > 5
+    assert [got[i] for i in range(len(texts))] == component
+
+
 def test_remove_repeats(docs, texts):
     seen = {}
     got = {r.doc_id: r for r in repeated_spans.remove_repeats(docs).collect()}
