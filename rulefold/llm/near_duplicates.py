@@ -181,13 +181,13 @@ def _next_groups(compared: DataFrame, labels: DataFrame, ranks: DataFrame) -> Da
         f"ceil({PERCENT} * (n + greatest(if(linked, smallest_apart, smallest), {PERCENT} * n / 100)) / (100 + {PERCENT})"
         " - if(linked, least(both, both_apart), both) - 1e-6)"))
     beyond = members.where("needed <= size(beyond)").select(
-        "other_node", "node", "n", "rank", "label", F.xxhash64("beyond").alias("text"),
-        F.expr("size(beyond) - greatest(needed, 1) + 1").alias("rarest"), F.explode("beyond").alias("shingle")
+        "other_node", "node", "n", "rank", "label", F.greatest("needed", F.lit(1)).alias("needed"),
+        F.xxhash64("beyond").alias("text"), F.explode("beyond").alias("shingle")
     ).withColumn("key", F.xxhash64("other_node", "shingle"))
-    uses = beyond.groupBy("key").agg(F.count(F.lit(1)).alias("uses"))
-    by_use = Window.partitionBy("other_node", "node", "text").orderBy("uses", "key")
-    beyond = (beyond.join(uses, "key").withColumn("place", F.dense_rank().over(by_use))
-              .where("place <= rarest and uses > 1"))
+    uses = beyond.groupBy("key").agg(F.count(F.lit(1)).alias("uses")).where("uses > 1")
+    member = Window.partitionBy("other_node", "node", "text")
+    beyond = (beyond.join(uses, "key").withColumn("place", F.dense_rank().over(member.orderBy("uses", "key")))
+              .withColumn("shared", F.count(F.lit(1)).over(member)).where("place <= shared - needed + 1"))
     return within.select(F.xxhash64("other_node").alias("key"), "node", "n", "rank", "label").unionByName(
         beyond.select("key", "node", "n", "rank", "label"))
 
