@@ -3,8 +3,10 @@
 Iterative proportional fitting ("raking"): documents are summed up in cells, one for each
 combination of source, language and topic. In turn each dimension's token weights are
 scaled to its targets, until all three fit at once. The fitted weight of a cell over its
-tokens says how much its documents are wanted. The most wanted cell is kept whole, and the
-others are sampled in proportion. Only DataFrame operations are used.
+tokens says how much its documents are wanted. Cells are sampled in proportion to that, as
+far as a stated share of all tokens stays. Where the proportion asks for more than a cell
+has, the cell is kept whole, so a small cell that is wanted much doesn't thin out the others.
+Only DataFrame operations are used.
 """
 
 from __future__ import annotations
@@ -18,6 +20,8 @@ from rulefold.session import shared_root
 DIMENSIONS = ("source", "lang", "topic")
 # a target share follows the present share to this power: common values shrink, rare ones grow
 TEMPER = 0.9
+# at least this share of all tokens stays
+KEEP = 0.7
 # fitting ends when no share is off by more than this, or when a round no longer brings it closer
 TOLERANCE = 1e-4
 # rounds between two looks at how well the shares fit
@@ -77,12 +81,35 @@ def rake(cells: DataFrame, targets: dict[str, DataFrame]) -> DataFrame:
         closest = worst
 
 
+def keeping_factor(wanted: DataFrame, keep: float) -> float:
+    """The factor c for which sampling cells (tokens, wanted) at the rates min(1, c * wanted) keeps the share ``keep``.
+
+    It is never so small that no cell is kept whole. If the cells that are wanted at all
+    hold less than that share, it keeps all of them whole.
+    """
+    sums = wanted.agg(F.max("wanted").alias("most"), F.sum("tokens").alias("tokens")).first()
+    if not sums.most:
+        return 1.0
+    factor = 1 / sums.most
+    while True:  # each turn finds more cells to be kept whole, or ends
+        part = F.col("wanted") * F.lit(factor) < 1
+        found = wanted.agg(F.sum(F.when(part, 0).otherwise(F.col("tokens"))).alias("whole"),
+                           F.sum(F.when(part, F.col("wanted") * F.col("tokens"))).alias("rest")).first()
+        if not found.rest:
+            return factor
+        needed = (keep * sums.tokens - found.whole) / found.rest
+        if needed <= factor * (1 + 1e-9):
+            return factor
+        factor = needed
+
+
 def mix_sources(docs: DataFrame, targets: dict[str, DataFrame] | None = None, id_col: str = "doc_id",
-                text_col: str = "text", seed: int = 0) -> DataFrame:
+                text_col: str = "text", seed: int = 0, keep: float = KEEP) -> DataFrame:
     """All columns of ``docs`` and a struct ``mixing``: topic, tokens, probability and kept.
 
-    Tokens are words. Without ``targets`` the tempered shares of the corpus itself are
-    used. Null sources and languages are values like any other, written ''. Null and empty
+    Tokens are words, and at least the share ``keep`` of them is expected to stay: the more,
+    the less the sample can follow the targets. Without ``targets`` the tempered shares of
+    the corpus itself are used. Null sources and languages are values like any other, written ''. Null and empty
     texts have no tokens, no influence on shares, and the probability of their cell (1 if
     that has no tokens at all). Whether a row is kept depends on its id, or its text if it
     has none, so repeated rows share their fate. An empty table gives an empty result.
@@ -95,8 +122,8 @@ def mix_sources(docs: DataFrame, targets: dict[str, DataFrame] | None = None, id
     cells = cells.where("tokens > 0").checkpoint()
     fitted = rake(cells, targets or {n: t.checkpoint() for n, t in tempered_targets(cells).items()})
     wanted = fitted.withColumn("wanted", F.col("weight") / F.col("tokens"))
-    most = wanted.agg(F.max("wanted")).first()[0] or 1.0
-    rates = wanted.select(F.struct(*DIMENSIONS).alias("cell"), (F.col("wanted") / F.lit(most)).alias("rate")).checkpoint()
+    rate = F.least(F.lit(1.0), F.col("wanted") * F.lit(keeping_factor(wanted, keep)))
+    rates = wanted.select(F.struct(*DIMENSIONS).alias("cell"), rate.alias("rate")).checkpoint()
     if rates.count() <= BROADCAST_ROWS:
         rates = F.broadcast(rates)
 

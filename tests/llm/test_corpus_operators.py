@@ -275,6 +275,16 @@ def test_mixing_keeps_rows_by_probability(docs, texts):
     assert all(r.mixing.tokens == len((texts[r.doc_id] or "").encode().split()) for r in rows)
 
 
+def test_mixing_keeps_its_share_beside_a_tiny_cell(spark):
+    rows = [(i, "la " * 50, "en" if i % 4 else "de", f"s{i % 3}") for i in range(400)] + [(400, "mi nu", "xx", "s0")]
+    df = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")
+    for keep in (0.8, 0.95):
+        got = [(r.lang, r.mixing.tokens, r.mixing.probability) for r in source_mixing.mix_sources(df, keep=keep).collect()]
+        share = sum(n * p for _, n, p in got) / sum(n for _, n, _ in got)
+        assert share >= keep - 1e-6
+        assert all(p == 1 for lang, _, p in got if lang == "xx")
+
+
 @pytest.mark.parametrize("name", ["near", "spans", "pack", "shards", "licenses", "mixing", "languages"])
 def test_empty_table(docs, name):
     none = docs.where("doc_id < 0")
