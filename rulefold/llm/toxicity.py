@@ -9,8 +9,8 @@ A text's score compares the two log-likelihoods per letter over the whole text,
 over its most suspicious words: a few insults in a long text would vanish in its mean. A
 logistic curve, fitted on texts that the models did not count, turns both into a probability.
 
-All counting is done by Spark over all training texts. What is sent to the executors are
-tables of fixed size, indexed by letter sequences modulo a prime.
+All counting is done by Spark over all training texts. The counts of every distinct letter
+sequence are sent to the executors, so these tables grow with the variety of the texts.
 """
 
 from __future__ import annotations
@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType
 
+from rulefold.llm.hashing import mix
 from rulefold.llm.language_id import letters_and_breaks
 from rulefold.llm.sampling import join_narrow, labelled_sample
 from rulefold.session import shared_root
@@ -30,7 +31,6 @@ from rulefold.session import shared_root
 # letters per sequence: class models use LONGEST down to SHORTEST, then the shared counts of pairs follow
 LONGEST, SHORTEST = 5, 3
 BITS = 9  # of a letter's number within a sequence
-SEQUENCES, CONTEXTS = 524_287, 131_071  # table sizes, primes
 DISCOUNT = 0.75
 # the mean evidence of so many most suspicious words counts besides the whole text
 WORDS = (1, 2, 4, 8)
@@ -58,12 +58,52 @@ def _count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             yield pd.DataFrame({"seq": found, "toxic": uses * int(toxic), "plain": uses * (1 - int(toxic))})
 
 
-def _table(counts: DataFrame, size: int) -> np.ndarray:
-    """(columns after the first, size) array of a table whose first column is an index below ``size``."""
-    rows = counts.toArrow().to_pandas().to_numpy()
-    table = np.zeros((rows.shape[1] - 1, size), np.float32)
-    table[:, rows[:, 0].astype(np.int64)] = rows[:, 1:].T
-    return table
+class Places:
+    """Finds the place of a number in an array of distinct ones.
+
+    Each number asks for one slot of a table. Those that lose theirs to another one ask
+    again in a smaller table, until all have a slot.
+    """
+
+    def __init__(self, numbers: np.ndarray):
+        self.numbers = np.append(numbers, -1)
+        self.tables = []
+        left = np.arange(len(numbers), dtype=np.int32)
+        while len(left) or not self.tables:
+            factor = mix(np.array([len(self.tables) + 1], np.uint64)) | np.uint64(1)
+            shift = np.uint64(64 - (2 * len(left) + 1).bit_length())
+            slots = np.full(1 << 64 - int(shift), -1, np.int32)
+            self.tables.append((factor, shift, slots))
+            at = self._slots(numbers[left], factor, shift)
+            slots[at] = left
+            left = left[slots[at] != left]
+
+    @staticmethod
+    def _slots(numbers: np.ndarray, factor: np.ndarray, shift: np.uint64) -> np.ndarray:
+        return (numbers.view(np.uint64) * factor >> shift).view(np.int64)
+
+    def find(self, asked: np.ndarray) -> np.ndarray:
+        """The place of each number, or -1."""
+        factor, shift, slots = self.tables[0]
+        out = slots[self._slots(asked, factor, shift)]
+        other = np.flatnonzero(self.numbers[out] != asked)
+        for factor, shift, slots in self.tables[1:]:
+            other = other[out[other] >= 0]  # an empty slot says that the number is missing
+            if not len(other):
+                break
+            out[other] = slots[self._slots(asked[other], factor, shift)]
+            other = other[self.numbers[out[other]] != asked[other]]
+        out[other] = -1
+        return out
+
+
+def _table(counts: DataFrame) -> tuple[Places, np.ndarray]:
+    """Places of the sequences in the first column, and the other columns as rows with a 0 for missing sequences."""
+    rows = counts.toArrow()
+    values = np.zeros((rows.num_columns - 1, rows.num_rows + 1), np.float32)
+    for k in range(len(values)):
+        values[k, :-1] = rows.column(k + 1).to_numpy()
+    return Places(rows.column(0).to_numpy().astype(np.int64)), values
 
 
 class ToxicityModel:
@@ -72,18 +112,20 @@ class ToxicityModel:
     def __init__(self, counts: DataFrame):
         self.orders = []
         for length in range(LONGEST, SHORTEST - 1, -1):
-            seen = _table(counts.groupBy(F.col("seq") % SEQUENCES).agg(*[F.sum(c) for c in CLASSES]), SEQUENCES)
-            before = _table(counts.groupBy(F.shiftright("seq", BITS) % CONTEXTS).agg(
-                *[F.sum(c) for c in CLASSES], *[F.count_if(F.col(c) > 0) for c in CLASSES]), CONTEXTS)
+            known, seen = _table(counts.select("seq", *CLASSES))
+            contexts, before = _table(counts.groupBy(F.shiftright("seq", BITS)).agg(
+                *[F.sum(c) for c in CLASSES], *[F.count_if(F.col(c) > 0) for c in CLASSES]))
             uses = np.maximum(before[:2], 1)
-            self.orders.append((length, np.maximum(seen - DISCOUNT, 0), 1 / uses,
+            self.orders.append((length, known, np.maximum(seen - DISCOUNT, 0), contexts, 1 / uses,
                                 np.where(before[:2] > 0, DISCOUNT * before[2:] / uses, 1).astype(np.float32)))
             # a shorter sequence counts once for each letter that stands before it
             shorter = F.col("seq").bitwiseAND((1 << BITS * (length - 1)) - 1)
             counts = counts.groupBy(shorter.alias("seq")).agg(
                 *[F.count_if(F.col(c) > 0).alias(c) for c in CLASSES]).checkpoint()
-        pairs = _table(counts.select("seq", F.col("toxic") + F.col("plain")), 1 << 2 * BITS)
-        pairs = pairs.reshape(1 << BITS, 1 << BITS) + 0.1
+        rows = counts.select("seq", F.col("toxic") + F.col("plain")).toArrow()
+        pairs = np.full(1 << 2 * BITS, 0.1, np.float32)
+        pairs[rows.column(0).to_numpy()] += rows.column(1).to_numpy()
+        pairs = pairs.reshape(1 << BITS, 1 << BITS)
         self.pairs = (pairs / pairs.sum(axis=1, keepdims=True)).ravel()
         self.curve = np.zeros(len(WORDS) + 2)
         self.curve[-1] = -1.0
@@ -95,9 +137,9 @@ class ToxicityModel:
         if not len(found):
             return out
         chance = self.pairs[found & ((1 << 2 * BITS) - 1)]
-        for length, seen, share, backoff in reversed(self.orders):
+        for length, known, seen, contexts, share, backoff in reversed(self.orders):
             part = found & ((1 << BITS * length) - 1)
-            at, before = part % SEQUENCES, (part >> BITS) % CONTEXTS
+            at, before = known.find(part), contexts.find(part >> BITS)
             chance = seen[:, at] * share[:, before] + backoff[:, before] * chance
         ratio = np.log(chance[0]) - np.log(chance[1])
         ends = np.flatnonzero((found & ((1 << BITS) - 1)) == 32)

@@ -257,6 +257,16 @@ def test_toxicity(spark):
     assert 0 <= model.score(None) < 0.5 and model.score("") == model.score(None)
 
 
+def test_toxicity_counts_every_letter_sequence_by_itself(spark):
+    """Sequences whose numbers are a fixed step apart, with a count of their own each."""
+    for step in (1, 131_071, 524_287, 1 << 19):
+        rows = spark.range(1, 3001).select((F.col("id") * step).alias("seq"), F.col("id").alias("toxic"), F.lit(0).alias("plain"))
+        _, known, seen, *_ = toxicity.ToxicityModel(rows).orders[0]
+        asked = np.arange(6001) * step
+        want = np.where((asked > 0) & (asked <= 3000 * step), np.arange(6001) - toxicity.DISCOUNT, 0)
+        assert seen[0, known.find(asked)].tolist() == want.tolist()
+
+
 def test_mixing_reaches_targets(spark):
     cells = spark.createDataFrame([(f"s{i % 3}", f"l{i % 2}", f"t{i % 5}", 10 + 7 * i) for i in range(30)],
                                   "source string, lang string, topic string, tokens long")
