@@ -25,7 +25,7 @@ from pyspark.sql.types import DoubleType
 
 from rulefold.llm.hashing import mix
 from rulefold.llm.language_id import letters_and_breaks
-from rulefold.llm.sampling import join_narrow, labelled_sample
+from rulefold.llm.sampling import join_narrow
 from rulefold.session import shared_root
 
 # letters per sequence: class models use LONGEST down to SHORTEST, then the shared counts of pairs follow
@@ -166,14 +166,17 @@ def _fit_curve(features: np.ndarray, toxic: np.ndarray, pull: float = 1e-2, roun
 def fit_toxicity(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
     """Learn from all documents whose ``toxic`` label is 0 or 1.
 
-    One fold of four fits the logistic curve, the others the language models.
+    Up to CURVE_DOCS documents, and no more than about a quarter, fit the logistic curve; all
+    others are counted in the language models.
     """
     shared_root(docs.sparkSession)
     marks = labels.where("toxic is not null and doc_id is not null").select(
         "doc_id", F.col("toxic").cast("int").alias("toxic"))
     texts = docs.select("doc_id", "text")
-    for_curve = F.xxhash64("doc_id") % 4 == 0
-    counts = (join_narrow(texts, marks.where(~for_curve), "doc_id").select("toxic", "text")
+    order = F.xxhash64("doc_id")
+    for_curve = marks.where(order % 4 == 0).orderBy(order, "doc_id").limit(CURVE_DOCS).checkpoint()
+    counted = marks.join(F.broadcast(for_curve), "doc_id", "left_anti")
+    counts = (join_narrow(texts, counted, "doc_id").select("toxic", "text")
               .mapInPandas(_count, "seq long, toxic long, plain long")
               .groupBy("seq").agg(*[F.sum(c).alias(c) for c in CLASSES]).checkpoint())
     model = ToxicityModel(counts)
@@ -183,7 +186,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
         for batch in batches:
             yield pd.DataFrame({"toxic": batch["toxic"], "x": [sent.value.features(t) for t in batch["text"]]})
 
-    rows = (labelled_sample(texts, marks.where(for_curve), CURVE_DOCS)
+    rows = (texts.join(F.broadcast(for_curve), "doc_id")
             .mapInPandas(features, "toxic int, x array<double>").toArrow().to_pydict())
     if rows["toxic"]:
         model.curve = _fit_curve(np.array(rows["x"]), np.array(rows["toxic"]))

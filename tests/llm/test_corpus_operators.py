@@ -267,6 +267,14 @@ def test_toxicity_counts_every_letter_sequence_by_itself(spark):
         assert seen[0, known.find(asked)].tolist() == want.tolist()
 
 
+def test_toxicity_counts_all_texts_but_those_of_the_curve(spark, monkeypatch):
+    monkeypatch.setattr(toxicity, "CURVE_DOCS", 10)
+    own = ["".join(chr(97 + i // 26 ** k % 26) for k in range(5)) for i in range(200)]  # one word for each text
+    df = spark.createDataFrame([(i, w, i % 2) for i, w in enumerate(own)], "doc_id long, text string, toxic int")
+    _, known, *_ = toxicity.fit_toxicity(df.select("doc_id", "text"), df.select("doc_id", "toxic")).orders[0]
+    assert sum(known.find(toxicity.sequences(w))[4] >= 0 for w in own) == 190
+
+
 def test_mixing_reaches_targets(spark):
     cells = spark.createDataFrame([(f"s{i % 3}", f"l{i % 2}", f"t{i % 5}", 10 + 7 * i) for i in range(30)],
                                   "source string, lang string, topic string, tokens long")
