@@ -13,7 +13,7 @@ from string import ascii_lowercase, ascii_uppercase
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rulefold.llm.license_rules import PHRASES, rules
+from rulefold.llm.license_rules import PHRASES, gate_words, rules
 
 BREAK = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]"
 WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
@@ -59,7 +59,7 @@ def scan_licenses(docs: DataFrame, text_col: str = "text") -> DataFrame:
     text = F.coalesce(F.col(text_col), F.lit(""))
     lower = F.translate(text, ascii_uppercase, ascii_lowercase)
     words = F.concat(F.lit(" "), F.btrim(F.regexp_replace(lower, BREAK + "+", " ")), F.lit(" "))
-    gate = _gate([k for _, k, _ in found] + list(PHRASES))
+    gate = _gate(gate_words())
     rows = docs.withColumn("_words", F.when(text.rlike(gate), words))
     w = F.col("_words")
 

@@ -205,6 +205,22 @@ def test_license_scan(spark):
     assert len(license_scan.rules()) > 200 and all(0 <= g.score < 1 for g in got)
 
 
+def test_license_short_forms_and_identifiers(spark):
+    want = {"This program is distributed under GPLv2.": "gpl-2", "GPLv3 or later": "gpl-3-or-later", "LGPLv2.1": "lgpl-2.1",
+            "// SPDX-License-Identifier: GPL-2.0-only": "gpl-2", "SPDX-License-Identifier: GPL-3.0-or-later": "gpl-3-or-later",
+            "Apache-2.0": "apache-2.0", "MPL-2.0": "mpl-2.0", "BSD-3-Clause": "bsd-3-clause", "AGPL-3.0": "agpl-3",
+            "# SPDX-License-Identifier: MIT": "mit", "SPDX-License-Identifier: Apache-2.0 OR MIT": "apache-2.0,mit",
+            'license = "ISC"': "isc", "Licensed under the EPL-2.0": "epl-2.0", "SPDX-License-Identifier: BSL-1.0": "boost-1.0",
+            "This Source Code Form is subject to the terms of the Mozilla Public\n * License, v. 2.0.": "mpl-2.0",
+            "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License.": "cc-by-sa-4.0",
+            "Licensed under the Apache License, Version 2.0 (the \"License\");": "apache-2.0",
+            "a license, and MIT": "", "EPL: 2-0 at home": "", "a simple example, version 2": ""}
+    rows = spark.createDataFrame(list(enumerate(want)), "doc_id int, text string")
+    got = [r.licenses for r in license_scan.scan_licenses(rows).orderBy("doc_id").collect()]
+    found = {t: ",".join(sorted({d.label for d in g.detections} - {"notice"})) for t, g in zip(want, got)}
+    assert found == want
+
+
 def test_quality_rules(docs, texts, spark):
     rng = random.Random(1)
     good = ["\n".join(" ".join(words(rng, 30)) + "." for _ in range(4)) for _ in range(40)]
