@@ -66,6 +66,20 @@ def shared_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
+_run_folders: set[str] = set()
+
+
 def run_folder(spark: SparkSession, job: str) -> str:
     """A new, unused folder below the shared root for one run of ``job``."""
-    return f"{shared_root(spark)}/rulefold/{job}/{uuid.uuid4().hex}"
+    path = f"{shared_root(spark)}/rulefold/{job}/{uuid.uuid4().hex}"
+    _run_folders.add(path)
+    return path
+
+
+def drop_run_folder(spark: SparkSession, path: str) -> None:
+    """Delete a folder that ``run_folder`` named in this process, once nothing reads it any more."""
+    if path not in _run_folders:
+        raise ValueError(f"{path} is no run folder of this process")
+    _run_folders.remove(path)
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
