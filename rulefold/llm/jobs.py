@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rulefold.llm import (language_id, license_scan, near_duplicates, nearest_neighbours, packing, quality_rules,
-                          repeated_spans, sharding, source_mixing, toxicity)
+from rulefold.llm import (benchmark_passages, language_id, license_scan, near_duplicates, nearest_neighbours, packing,
+                          quality_rules, repeated_spans, sharding, source_mixing, toxicity, vector_codes, whitening)
 from rulefold.llm.sampling import fold
 from rulefold.sources.tables import read_table
 
@@ -89,3 +90,35 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     docs = read_table(spark, folder, "documents").select("doc_id", "text")
     model = quality_rules.fit_line_model(docs, read_table(spark, folder, "labels"))
     return quality_rules.quality_rules(docs, model).select("doc_id", "quality.*")
+
+
+def compressed_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Every embedding as four bytes, with the error that this costs it and all rows of its label."""
+    coded, books = vector_codes.compress(read_table(spark, folder, "embeddings"))
+    by_label = coded.groupBy(F.col("label").alias("of_label")).agg(F.sum("error").alias("label_error"))
+    digits = F.transform("codes", lambda c: F.lower(F.lpad(F.hex(c), 2, "0")))
+    digest = hashlib.sha256(",".join(map(str, books.ravel().tolist())).encode()).hexdigest()
+    return coded.join(by_label, F.col("label").eqNullSafe(F.col("of_label"))).select(
+        "vec_id", F.array_join(digits, "").alias("code"), "error", "label_error", F.lit(digest).alias("codebooks_sha256"))
+
+
+def contaminated_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """How many words of every document stand in benchmark passages, and a check sum of the items they are from."""
+    found = benchmark_passages.find_passages(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
+    hits = F.aggregate(F.arrays_zip("starts", "ends"), F.lit(0).cast("bigint"), lambda n, r: n + r["ends"] - r["starts"])
+    return found.select(
+        "doc_id", "n_words", hits.alias("n_hit"), F.size("items").cast("bigint").alias("n_items"),
+        F.sha2(F.array_join("items", ","), 256).alias("items_sha256"), (F.col("longest") > 0).alias("contaminated"),
+        F.col("longest").alias("longest_match"))
+
+
+def whitened_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Up to 32 uncorrelated coordinates of every embedding, one row for each, with the share of variance explained."""
+    rows = read_table(spark, folder, "embeddings")
+    model = whitening.fit_whitening(rows)
+    white = whitening.whiten(rows, model)
+    explained = F.array(*map(F.lit, model.explained)).cast("array<double>")
+    return white.select("vec_id", "deviation", F.posexplode("whitened").alias("at", "whitened")).select(
+        "vec_id", (F.col("at") + 1).alias("component"), F.lit(model.rows).cast("bigint").alias("n"), "deviation",
+        "whitened", F.get(explained, F.col("at")).alias("explained"),
+        F.lit(whitening.identity_error(white)).alias("identity_error"))
