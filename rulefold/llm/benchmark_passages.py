@@ -58,7 +58,7 @@ def read_passages(items: pd.DataFrame) -> Passages:
 
 
 def suffix_array(words: np.ndarray, known: int, depth: int) -> np.ndarray:
-    """Places of all words but 0, ordered by the ``depth`` words from there on.
+    """Places of all words but 0, ordered by up to ``depth`` words from there to the next 0.
 
     ``words`` holds numbers up to ``known`` and ends with at least 2 * ``depth`` + 62 zeros.
     """

@@ -83,5 +83,6 @@ def test_suffixes_are_sorted_by_as_many_words_as_asked_for():
     rng = np.random.default_rng(1)
     words = np.concatenate([rng.integers(0, 3, 300), np.tile([1, 2], 40), np.zeros(2 * 90 + 62, np.int64)])
     order = bp.suffix_array(words, known=1 << 20, depth=90)
-    found = [tuple(words[i:i + 90]) for i in order]
+    found = [words[i:i + 90].tolist() for i in order]
+    found = [f[:f.index(0)] if 0 in f else f for f in found]  # nothing matches beyond an unknown word
     assert found == sorted(found) and sorted(order) == np.flatnonzero(words).tolist()
