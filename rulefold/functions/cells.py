@@ -56,11 +56,11 @@ def fold_name(c: str | Column) -> Column:
     return F.lower(F.regexp_replace(col_of(c), r"^\s+|\s+$", ""))
 
 
-def master_field(header: str) -> str:
-    """Field name of a Master column: the header without its last '_' token."""
-    return header.rsplit("_", 1)[0] if "_" in header else ""
+def master_field(header: str, separator: str = "_") -> str:
+    """Field name of a Master column: the header without its last token."""
+    return header.rsplit(separator, 1)[0] if separator in header else ""
 
 
-def master_code(header: str) -> str:
-    """Field code of a Master column: the last '_' token of the header."""
-    return header.rsplit("_", 1)[-1]
+def master_code(header: str, separator: str = "_") -> str:
+    """Field code of a Master column: the last token of the header."""
+    return header.rsplit(separator, 1)[-1]

@@ -39,6 +39,8 @@ class Extract:
     # column name -> field name; columns not listed (row_no) are not fields
     fields: dict = field(default_factory=dict)
     order_col: str = "row_no"
+    # column name -> code of its field, for headers that name one
+    codes: dict = field(default_factory=dict)
 
     @property
     def field_columns(self) -> list[tuple[str, str]]:
@@ -53,10 +55,11 @@ class Extract:
 
 
 def coded_extract(label: str, df: DataFrame, item_col: str, stock_col: str,
-                  order_col: str = "row_no") -> Extract:
+                  order_col: str = "row_no", separator: str = "_") -> Extract:
     """An extract whose headers are ``<field>_<code>`` (the Master layout)."""
-    fields = {c: master_field(c) for c in df.columns if c != order_col}
-    return Extract(label, df, item_col, stock_col, fields, order_col)
+    columns = [c for c in df.columns if c != order_col]
+    return Extract(label, df, item_col, stock_col, {c: master_field(c, separator) for c in columns}, order_col,
+                   {c: master_code(c, separator) for c in columns})
 
 
 def plain_extract(label: str, df: DataFrame, item_col: str = "item_number",
@@ -68,10 +71,7 @@ def plain_extract(label: str, df: DataFrame, item_col: str = "item_number",
 
 def field_codes(coded: Extract) -> dict[str, str]:
     """field -> code from a coded extract's headers; the later column wins a repeat."""
-    out: dict[str, str] = {}
-    for column in coded.fields:
-        out[master_field(column)] = master_code(column)
-    return out
+    return {coded.fields[column]: code for column, code in coded.codes.items()}
 
 
 def code_of(field_col: Column, codes: dict[str, str], default: str | None) -> Column:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import csv
 import io
+from functools import reduce
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -13,7 +14,7 @@ from rulefold.functions.cells import ABSENT
 from rulefold.operators import reconcile as rc
 from rulefold.operators.squash import item_family_pairs
 from rulefold.session import run_folder
-from rulefold.sources.delimited import write_delimited
+from rulefold.sources.delimited import read_text, write_delimited
 from rulefold.sources.files import publish, safe_name
 from rulefold.sources.tables import Tables
 
@@ -30,6 +31,18 @@ def extracts(spark: SparkSession, folder: str) -> tuple[rc.Extract, rc.Extract,
     return master, macp, sar100
 
 
+def delivered_extracts(spark: SparkSession, master: str, macp: str, sar100: str) -> tuple[rc.Extract, ...]:
+    """The three extracts from delimited files, whose row order takes the place of row numbers.
+
+    A Master header is the field, a space and its code. Every row of a file has
+    all its cells, so a cell without text is an empty one.
+    """
+    files = [read_text(spark, path, position="position").na.fill("") for path in (master, macp, sar100)]
+    return (rc.coded_extract(MASTER, files[0], "item_number itm", "stocking_type_code stk", "position", " "),
+            rc.plain_extract(MACP, files[1], order_col="position"),
+            rc.plain_extract(SAR100, files[2], order_col="position"))
+
+
 def compare_all_sources(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
     """Every (item, field) of the three extracts side by side, unfiltered.
 
@@ -55,21 +68,36 @@ def aligned_items(spark: SparkSession, folder: str) -> DataFrame:
     return rc.aligned(master, [macp, sar100], rc.field_codes(master))
 
 
+def _report(spark: SparkSession, sources: tuple[rc.Extract, ...], skipped_dir: str | None) -> DataFrame:
+    """Write the rows that each source skips as obsolete and return where Master and SAR100 disagree."""
+    skipped_dir = skipped_dir or run_folder(spark, "mismatch_report_skipped")
+    _skipped(sources).write.mode("errorifexists").partitionBy("source").parquet(skipped_dir)
+    master, *others = sources
+    return _disagreements(rc.aligned(master, others, rc.field_codes(master)))
+
+
+def _disagreements(aligned: DataFrame) -> DataFrame:
+    return rc.diff(aligned, MASTER, SAR100).select("item_number", "field", "code", MASTER, MACP, SAR100)
+
+
 def mismatch_report(spark: SparkSession, folder: str, skipped_dir: str | None = None) -> DataFrame:
     """Fields where Master and SAR100 disagree for live Master items, MACP alongside.
 
     The rows each source skips as obsolete are written to ``skipped_dir``
     (a new run folder by default), one table partitioned by source.
     """
-    skipped_dir = skipped_dir or run_folder(spark, "mismatch_report_skipped")
-    skipped_obsolete(spark, folder).write.mode("errorifexists").partitionBy("source").parquet(skipped_dir)
-    return report_rows(spark, folder)
+    return _report(spark, extracts(spark, folder), skipped_dir)
+
+
+def mismatch_report_from_files(spark: SparkSession, master: str, macp: str, sar100: str,
+                               skipped_dir: str | None = None) -> DataFrame:
+    """``mismatch_report`` straight from the delivered files (see ``delivered_extracts``)."""
+    return _report(spark, delivered_extracts(spark, master, macp, sar100), skipped_dir)
 
 
 def report_rows(spark: SparkSession, folder: str) -> DataFrame:
     """The mismatch report rows alone, without writing the skipped list."""
-    return rc.diff(aligned_items(spark, folder), MASTER, SAR100).select(
-        "item_number", "field", "code", MASTER, MACP, SAR100)
+    return _disagreements(aligned_items(spark, folder))
 
 
 def mismatch_report_macp(spark: SparkSession, folder: str) -> DataFrame:
@@ -78,10 +106,13 @@ def mismatch_report_macp(spark: SparkSession, folder: str) -> DataFrame:
         "item_number", "field", "code", MASTER, MACP, SAR100)
 
 
+def _skipped(sources: tuple[rc.Extract, ...]) -> DataFrame:
+    return reduce(DataFrame.unionByName, map(rc.obsolete_rows, sources))
+
+
 def skipped_obsolete(spark: SparkSession, folder: str) -> DataFrame:
     """Rows each extract skips as obsolete (the report's obsolete list)."""
-    master, macp, sar100 = extracts(spark, folder)
-    return rc.obsolete_rows(master).unionByName(rc.obsolete_rows(macp)).unionByName(rc.obsolete_rows(sar100))
+    return _skipped(extracts(spark, folder))
 
 
 def obsolete_items(spark: SparkSession, folder: str) -> DataFrame:

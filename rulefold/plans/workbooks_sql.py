@@ -33,3 +33,22 @@ FROM pending p
 
 SQUASH_AIR_INCREMENTAL = _incremental(SQUASH_AIR, "AIR")
 SQUASH_CSER_INCREMENTAL = _incremental(SQUASH_CSER, "CSER")
+
+
+def _master(table: str, content: str) -> str:
+    return f"SELECT min(line_no) AS line_no, count(*) AS copies, item_number FROM {table} GROUP BY {content}"
+
+
+# Lines of the listed families after all pulls are merged, one row per line and family.
+MASTER_FAMILY_WORKBOOKS = f"""
+WITH rules AS ({_master("air_rules", """branch_plant, item_number, rule_no, logic_type, seq, and_or, def_rel,
+  parent_segment, select_value, second_item_number, table_name, derived_calculation, ext_program_id, description""")}),
+vals AS ({_master("air_values", "item_number, rule_no, logic_type, seq, parent_segment, segment_value")}),
+pairs AS (
+  SELECT DISTINCT item_number, configured_family AS family FROM item_families
+  WHERE configured_family IN (SELECT configured_family FROM family_batches)
+)
+SELECT family, 'Rules' AS sheet, line_no, copies FROM rules JOIN pairs USING (item_number)
+UNION ALL
+SELECT family, 'Values', line_no, copies FROM vals JOIN pairs USING (item_number)
+"""

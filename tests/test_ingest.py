@@ -30,8 +30,8 @@ def test_master_rules_merge(spark, request, which, scratch):
 def test_rerun_with_same_pull_changes_only_copies(spark, small, scratch):
     out = os.path.join(scratch, "m")
     rules = read_table(spark, small, "air_rules")
-    first = ingest.build_master_rules(rules, out)
-    second = ingest.build_master_rules(rules, out, master_path=first)
+    first = ingest.build_master(rules, out)
+    second = ingest.build_master(rules, out, master_path=first)
     a = spark.read.parquet(first)
     b = spark.read.parquet(second)
     cols = [c for c in a.columns if c != "copies"]
@@ -109,3 +109,67 @@ def test_folder_schemes():
     from rulefold.sources.files import filesystem
 
     assert filesystem("file:/data/x")[1] == filesystem("file:///data/x")[1] == filesystem("/data/x")[1] == "/data/x"
+
+
+def _file(folder: str, name: str, text: str) -> str:
+    os.makedirs(folder, exist_ok=True)
+    with open(os.path.join(folder, name), "w", newline="") as out:
+        out.write(text)
+    return folder
+
+
+@pytest.mark.parametrize("broken", [False, True])
+def test_rows_keep_their_place_in_the_file(spark, scratch, broken):
+    # a made-up file, large enough for many tasks; a line break in one cell has it read by one
+    cell = '"two\nlines"' if broken else "one line"
+    path = _file(scratch + "/p", "x.csv", "n,text\n" + "".join(f"{i * 7919 % 5000},{cell}\n" for i in range(5000)))
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "8192")
+    try:
+        rows = read_text(spark, path, position="place")
+        assert (rows.rdd.getNumPartitions() == 1) == broken
+        got = [r.n for r in rows.repartition(7).orderBy("place").collect()]
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    assert got == [str(i * 7919 % 5000) for i in range(5000)]
+
+
+def test_only_files_with_line_breaks_are_read_whole(spark, scratch):
+    from rulefold.sources.delimited import files_with_line_breaks
+
+    # made-up files, one with a line break and one with quotes only
+    _file(scratch + "/b", "one file.csv", 'a,b\n1,"x\ny"\n')
+    path = _file(scratch + "/b", "two.csv", 'a,b\n2,"say ""hi"""\n3,\n')
+    assert [f.rsplit("/", 1)[1] for f in files_with_line_breaks(spark, path)] == ["one%20file.csv"]
+    rows = read_text(spark, path, position="place").orderBy("place").collect()
+    assert [(r.a, r.b) for r in rows] == [("1", "x\ny"), ("2", 'say "hi"'), ("3", None)]
+
+
+def test_types_keep_codes_as_text(spark):
+    from rulefold.sources.delimited import column_types
+
+    columns = {"whole": ["0", "-12", "", None], "mixed": ["1", "2.50", "-0.1", ""], "zeros": ["041", "41", "", ""],
+               "long": ["9223372036854775807", "1", "", ""], "longer": ["9223372036854775808", "1", "", ""],
+               "long decimal": ["92233720368547758080.5", "1", "", ""], "empty": ["", None, "", ""],
+               "odd": ["+7", "1e5", "NaN", "12\n"], "pinned": ["1", "2", "3", "4"], "a.b": [" 7", "12D", "1.", ".5"]}
+    rows = spark.createDataFrame(list(zip(*columns.values())), ", ".join(f"`{c}` string" for c in columns))
+    got = {r["column"]: (r["type"], r["filled"], r["text_cells"]) for r in column_types(rows, ["pinned"]).collect()}
+    assert got == {"whole": ("bigint", 2, 0), "mixed": ("double", 3, 0), "zeros": ("string", 2, 1), "long": ("bigint", 2, 0),
+                   "longer": ("string", 2, 1), "long decimal": ("double", 2, 0), "empty": ("string", 0, 0),
+                   "odd": ("string", 4, 4), "pinned": ("string", 4, 0), "a.b": ("string", 4, 4)}
+
+
+def test_report_from_files_takes_the_last_live_row(spark, scratch):
+    from rulefold.plans.reconciliation import mismatch_report_from_files
+
+    # made-up extracts: item 1 is repeated, item 2 is obsolete in its last row only
+    master = _file(scratch + "/master", "m.csv", "item_number itm,stocking_type_code stk,hand hnd,glclass\n"
+                   "1,S,L,g\n2,S, R,\n1,S,R,g\n2,O,L,g\n3,O,L,\n")
+    macp = _file(scratch + "/macp", "c.csv", "item_number,stocking_type_code,hand\n1,S,L\n")
+    sar = _file(scratch + "/sar", "s.csv", "item_number,stocking_type_code,hand\n1,S,R\n1,S,\n2,S,R\n")
+    got = mismatch_report_from_files(spark, master, macp, sar, scratch + "/skipped").collect()
+    assert sorted(map(tuple, got)) == [
+        ("1", "", "glclass", "g", "<<DNE>>", "<<DNE>>"), ("1", "hand", "hnd", "R", "L", ""),
+        ("2", "", "glclass", "", "<<DNE>>", "<<DNE>>"), ("2", "hand", "hnd", " R", "<<DNE>>", "R")]
+    skipped = spark.read.parquet(scratch + "/skipped").select("source", "item_number", "hidden").collect()
+    assert sorted(map(tuple, skipped)) == [("master", "2", True), ("master", "3", False)]
