@@ -12,11 +12,13 @@ Plan shape (one job for all families):
       -> groupBy(instance key)                  exchange on the instance key
       -> join item families                     exchange on item (AQE splits a hot item)
       -> instance ordinal per family            range slices, no single-task window
-      -> groupBy(family, body)                  partial aggregation before the exchange
-      -> posexplode(body)                       one output row per body line
+      -> groupBy(family, body id)               partial aggregation before the exchange
+      -> join bodies, posexplode(body)          one output row per body line
 
-Bodies are grouped as ``array<array<string>>``, so a ';' or '|' inside a cell
-can never merge or split lines.
+Only keys go through the family join, the numbering and the grouping: a body is
+known by a 128-bit digest of its cells, and its text joins once the distinct
+bodies are found. Lines are arrays of cells, so a ';' or '|' inside a cell can
+never merge or split lines.
 """
 
 from __future__ import annotations
@@ -30,6 +32,7 @@ from pyspark.sql import functions as F
 from rulefold.functions.cells import seq_number, text_or_empty
 from rulefold.layouts import RuleLayout
 from rulefold.operators.ordinal import number_within
+from rulefold.session import shared_root
 
 
 def rule_lines(rules: DataFrame, values: DataFrame | None, layout: RuleLayout) -> DataFrame:
@@ -92,6 +95,17 @@ def rule_instances(lines: DataFrame, layout: RuleLayout) -> DataFrame:
                     F.transform("_ordered", lambda x: x["cells"]).alias("body")))
 
 
+def with_body_id(instances: DataFrame) -> DataFrame:
+    """Add ``body_id``, two hashes of the body's cells; all lines have the same number of cells."""
+    return instances.withColumn("body_id", F.struct(
+        F.xxhash64("body").alias("a"), F.xxhash64(F.lit("body"), "body").alias("b")))
+
+
+def with_bodies(rows: DataFrame, instances: DataFrame) -> DataFrame:
+    """Join the ``body`` of each ``body_id`` from ``instances`` that hold both."""
+    return rows.join(instances.groupBy("body_id").agg(F.first("body").alias("body")), "body_id")
+
+
 def item_family_pairs(item_families: DataFrame) -> DataFrame:
     """Distinct (item_number, family) pairs, exact text; repeated rows add nothing."""
     return (item_families
@@ -110,15 +124,21 @@ def family_instances(instances: DataFrame, item_families: DataFrame, layout: Rul
     return number_within(with_family, ["family"], list(layout.instance_key), name="ordinal")
 
 
-def squash_instances(rules: DataFrame, values: DataFrame | None, item_families: DataFrame,
-                     layout: RuleLayout) -> DataFrame:
-    """Family instances with their bodies and ordinals, the input of every body summary."""
-    lines = rule_lines(rules, values, layout)
-    return family_instances(rule_instances(lines, layout), item_families, layout)
+def squash_instances(rules: DataFrame, values: DataFrame | None, item_families: DataFrame, layout: RuleLayout,
+                     bodies: bool = False) -> tuple[DataFrame, DataFrame]:
+    """Numbered family instances without their bodies, and the instances before they met their families.
+
+    The latter hold the bodies too if ``bodies`` is set, as ``with_bodies`` needs them.
+    """
+    found = with_body_id(rule_instances(rule_lines(rules, values, layout), layout))
+    if bodies:
+        shared_root(found.sparkSession)
+        found = found.checkpoint()  # read once for its keys and once for its bodies
+    return family_instances(found.drop("body"), item_families, layout), found
 
 
 def body_summary(instances: DataFrame, with_lists: bool = True) -> DataFrame:
-    """One row per distinct (family, body).
+    """One row per distinct (family, body_id).
 
     rule_id is the least ordinal of the body's instances and first_part that
     instance's item; number_of_appearances counts instances. With
@@ -135,7 +155,7 @@ def body_summary(instances: DataFrame, with_lists: bool = True) -> DataFrame:
             F.array_sort(F.collect_list(F.struct("ordinal", "rule_no"))).alias("_numbers"),
             F.array_sort(F.collect_set("item_number")).alias("_parts"),
         ]
-    summary = instances.groupBy("family", "body").agg(*aggs)
+    summary = instances.groupBy("family", "body_id").agg(*aggs)
     if with_lists:
         summary = (summary
                    .withColumn("rule_numbers", F.array_join(
@@ -154,14 +174,14 @@ def expand_bodies(summary: DataFrame, layout: RuleLayout) -> DataFrame:
         cells.append((cell.try_cast("bigint") if c == "seq" else cell).alias(c))
     return exploded.select("family", "rule_id", (F.col("_pos") + 1).cast("int").alias("line"),
                            *cells, *[c for c in exploded.columns
-                                     if c not in ("family", "rule_id", "body", "_pos", "_cells")])
+                                     if c not in ("family", "rule_id", "body", "body_id", "_pos", "_cells")])
 
 
 def squash(rules: DataFrame, values: DataFrame | None, item_families: DataFrame,
            layout: RuleLayout) -> DataFrame:
     """Distinct rule bodies per family, one row per body line, with who uses each."""
-    summary = body_summary(squash_instances(rules, values, item_families, layout))
-    out = expand_bodies(summary, layout)
+    instances, found = squash_instances(rules, values, item_families, layout, bodies=True)
+    out = expand_bodies(with_bodies(body_summary(instances), found), layout)
     return out.select("family", "rule_id", "line", *layout.body_cells, *layout.list_columns)
 
 
@@ -172,8 +192,8 @@ def membership(instances: DataFrame) -> DataFrame:
     this is the form of the item lists that scales.
     """
     summary = body_summary(instances, with_lists=False).select(
-        "family", "body", "rule_id", "number_of_appearances")
-    return instances.join(summary, ["family", "body"], "inner")
+        "family", "body_id", "rule_id", "number_of_appearances")
+    return instances.join(summary, ["family", "body_id"], "inner")
 
 
 def frequency_rank(summary: DataFrame) -> DataFrame:
@@ -195,7 +215,8 @@ def within_families(layout: RuleLayout) -> RuleLayout:
 def squash_family_rows(rules: DataFrame, values: DataFrame | None, layout: RuleLayout) -> DataFrame:
     """Squash rule and value rows that carry a ``family`` column; the same output as ``squash``."""
     keyed = within_families(layout)
-    instances = rule_instances(rule_lines(rules, values, keyed), keyed)
-    numbered = number_within(instances, ["family"], list(layout.instance_key), name="ordinal")
-    out = expand_bodies(body_summary(numbered), layout)
+    shared_root(rules.sparkSession)
+    found = with_body_id(rule_instances(rule_lines(rules, values, keyed), keyed)).checkpoint()
+    numbered = number_within(found.drop("body"), ["family"], list(layout.instance_key), name="ordinal")
+    out = expand_bodies(with_bodies(body_summary(numbered), found), layout)
     return out.select("family", "rule_id", "line", *layout.body_cells, *layout.list_columns)

@@ -53,9 +53,9 @@ def family_merge_candidates(spark: SparkSession, folder: str, min_jaccard: float
     size is bounded by the number of families, and only the non-zero counts
     leave the partition.
     """
-    bodies = air_body_summary(spark, folder).select("family", "body")
+    bodies = air_body_summary(spark, folder, bodies=False).select("family", "body_id")
     sizes = bodies.groupBy("family").agg(F.count(F.lit(1)).alias("bodies"))
-    per_body = (bodies.groupBy("body").agg(F.array_sort(F.collect_set("family")).alias("families"))
+    per_body = (bodies.groupBy("body_id").agg(F.array_sort(F.collect_set("family")).alias("families"))
                 .where(F.size("families") >= 2).select("families"))
     shared = (per_body.mapInPandas(_pair_counts, "family_a string, family_b string, shared bigint")
               .groupBy("family_a", "family_b").agg(F.sum("shared").cast("bigint").alias("shared")))

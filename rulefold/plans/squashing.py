@@ -16,18 +16,25 @@ from rulefold.operators import squash as sq
 from rulefold.sources.tables import Tables
 
 
-def _instances(spark: SparkSession, folder: str, layout: RuleLayout = AIR,
-               with_values: bool = True) -> DataFrame:
+def _tables(spark: SparkSession, folder: str, layout: RuleLayout) -> tuple[DataFrame, DataFrame, DataFrame]:
     t = Tables(spark, folder)
-    rules = t.air_rules if layout is AIR else t.cser_rules
-    values = (t.air_values if layout is AIR else t.cser_values) if with_values else None
-    return sq.squash_instances(rules, values, t.item_families, layout)
+    return (*((t.air_rules, t.air_values) if layout is AIR else (t.cser_rules, t.cser_values)), t.item_families)
+
+
+def _instances(spark: SparkSession, folder: str, layout: RuleLayout = AIR) -> DataFrame:
+    return sq.squash_instances(*_tables(spark, folder, layout), layout)[0]
+
+
+def _family_instances(spark: SparkSession, folder: str) -> DataFrame:
+    """AIR instances of each family without numbers, for questions that need no rule ids."""
+    rules, values, families = _tables(spark, folder, AIR)
+    found = sq.with_body_id(sq.rule_instances(sq.rule_lines(rules, values, AIR), AIR)).drop("body")
+    return found.join(sq.item_family_pairs(families), "item_number")
 
 
 def _squash(spark: SparkSession, folder: str, layout: RuleLayout, with_values: bool = True) -> DataFrame:
-    summary = sq.body_summary(_instances(spark, folder, layout, with_values))
-    out = sq.expand_bodies(summary, layout)
-    return out.select("family", "rule_id", "line", *layout.body_cells, *layout.list_columns)
+    rules, values, families = _tables(spark, folder, layout)
+    return sq.squash(rules, values if with_values else None, families, layout)
 
 
 def squash_air(spark: SparkSession, folder: str) -> DataFrame:
@@ -60,7 +67,8 @@ def squash_cser_no_values(spark: SparkSession, folder: str) -> DataFrame:
 
 def rule_instances_air(spark: SparkSession, folder: str) -> DataFrame:
     """Each AIR rule instance with its ordinal, line count and ordered body."""
-    return _instances(spark, folder).select(
+    instances, found = sq.squash_instances(*_tables(spark, folder, AIR), AIR, bodies=True)
+    return sq.with_bodies(instances, found).select(
         "family", "item_number", "rule_no", "logic_type", "ordinal", "lines", "body")
 
 
@@ -81,14 +89,16 @@ def rule_membership_cser(spark: SparkSession, folder: str) -> DataFrame:
         "family", "item_number", "rule_no", "rule_id", "number_of_appearances")
 
 
-def air_body_summary(spark: SparkSession, folder: str) -> DataFrame:
-    """One row per (family, body) without the item lists."""
-    return sq.body_summary(_instances(spark, folder), with_lists=False)
+def air_body_summary(spark: SparkSession, folder: str, bodies: bool = True) -> DataFrame:
+    """One row per (family, body) without the item lists; the ``body`` itself only if asked for."""
+    instances, found = sq.squash_instances(*_tables(spark, folder, AIR), AIR, bodies)
+    summary = sq.body_summary(instances, with_lists=False)
+    return sq.with_bodies(summary, found) if bodies else summary
 
 
 def rule_frequency_rank_air(spark: SparkSession, folder: str) -> DataFrame:
     """Each family's distinct AIR rules ranked by how many instances use them."""
-    ranked = sq.frequency_rank(air_body_summary(spark, folder))
+    ranked = sq.frequency_rank(air_body_summary(spark, folder, bodies=False))
     return ranked.select("family", "rule_id", "lines", "number_of_appearances", "frequency_rank")
 
 
@@ -118,7 +128,7 @@ def top_rules_per_family(spark: SparkSession, folder: str, k: int = 10) -> DataF
     ``row_number() <= k`` lets Spark insert a partial per-partition group limit
     before the shuffle, so a large family sends at most k rows per map task.
     """
-    summary = air_body_summary(spark, folder)
+    summary = air_body_summary(spark, folder, bodies=False)
     w = Window.partitionBy("family").orderBy(F.col("number_of_appearances").desc(), F.col("rule_id"))
     return (summary.withColumn("rank", F.row_number().over(w))
             .where(F.col("rank") <= k)
@@ -131,7 +141,7 @@ def unrouted_rules(spark: SparkSession, folder: str, routed: tuple[str, ...] = (
     inst = _instances(spark, folder).withColumn(
         "unrouted", ~F.coalesce(F.col("logic_type").isin(*routed), F.lit(False)))
     # the logic type is a cell of every body line, so a body has exactly one
-    summary = inst.groupBy("family", "body").agg(
+    summary = inst.groupBy("family", "body_id").agg(
         F.count(F.lit(1)).alias("number_of_appearances"), F.first("unrouted").alias("unrouted"))
     bodies = summary.groupBy("family").agg(
         F.count(F.lit(1)).alias("bodies"),
@@ -157,25 +167,29 @@ def item_rule_profile(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def identical_rule_sets(spark: SparkSession, folder: str) -> DataFrame:
-    """Items of a family carrying exactly the same set of AIR rule bodies."""
-    m = air_membership(spark, folder)
-    sets = m.groupBy("family", "item_number").agg(
-        F.array_sort(F.collect_set("rule_id")).alias("rule_set"))
-    groups = sets.groupBy("family", "rule_set").agg(
+    """Items of a family carrying exactly the same set of AIR rule bodies.
+
+    A set is known by its size and the sums of its bodies' two hashes, which add up
+    wherever the rules of an item lie, so no task gathers the rules of a large item.
+    """
+    bodies = (_family_instances(spark, folder).select("family", "item_number", "body_id").distinct())
+    part = lambda name: F.sum(F.col("body_id")[name].cast("decimal(38,0)")).alias(name)
+    sets = bodies.groupBy("family", "item_number").agg(F.count(F.lit(1)).alias("size"), part("a"), part("b"))
+    groups = sets.groupBy("family", "size", "a", "b").agg(
         F.min("item_number").alias("group_item"), F.count(F.lit(1)).alias("group_size")
     ).where(F.col("group_size") >= 2)
-    return sets.join(groups, ["family", "rule_set"]).select(
+    return sets.join(groups, ["family", "size", "a", "b"]).select(
         "family", "item_number", "group_item", "group_size")
 
 
 def shared_rules_across_families(spark: SparkSession, folder: str) -> DataFrame:
     """AIR bodies that occur in two or more families, with their total use."""
-    summary = air_body_summary(spark, folder).select("family", "body", "rule_id", "number_of_appearances")
-    spread = summary.groupBy("body").agg(
+    summary = air_body_summary(spark, folder, bodies=False)
+    spread = summary.groupBy("body_id").agg(
         F.count(F.lit(1)).alias("families"),
         F.sum("number_of_appearances").cast("bigint").alias("total_appearances")
     ).where(F.col("families") >= 2)
-    return summary.join(spread, "body").select("family", "rule_id", "families", "total_appearances")
+    return summary.join(spread, "body_id").select("family", "rule_id", "families", "total_appearances")
 
 
 def order_variant_rules(spark: SparkSession, folder: str) -> DataFrame:
@@ -194,15 +208,15 @@ def approx_distinct_bodies(spark: SparkSession, folder: str, rsd: float = 0.01)
 
     One aggregation with map-side sketches; no body is shuffled.
     """
-    inst = _instances(spark, folder)
+    inst = _family_instances(spark, folder)
     return inst.groupBy("family").agg(
         F.count(F.lit(1)).alias("instances"),
-        F.approx_count_distinct(F.xxhash64("body"), rsd).alias("bodies_estimate"))
+        F.approx_count_distinct("body_id.a", rsd).alias("bodies_estimate"))
 
 
 def lines_per_instance_quantiles(spark: SparkSession, folder: str, accuracy: int = 10000) -> DataFrame:
     """Per family: instance count and approximate p50, p90, p99 of lines per instance."""
-    inst = _instances(spark, folder)
+    inst = _family_instances(spark, folder)
     q = F.percentile_approx("lines", [0.5, 0.9, 0.99], accuracy)
     return inst.groupBy("family").agg(F.count(F.lit(1)).alias("instances"), q.alias("_q")).select(
         "family", "instances",
