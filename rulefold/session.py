@@ -6,7 +6,7 @@ import re
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job relies on: exact text keys, UTC time and adaptive planning.
 DEFAULT_CONF = {
@@ -76,6 +76,14 @@ def run_folder(spark: SparkSession, job: str) -> str:
     return path
 
 
+def stored(df: DataFrame, job: str) -> tuple[DataFrame, str]:
+    """``df`` written to a run folder and read back, and that folder: cuts the lineage like a checkpoint, but
+    takes less room and can be dropped early."""
+    path = run_folder(df.sparkSession, job)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path), path
+
+
 def drop_run_folder(spark: SparkSession, path: str) -> None:
     """Delete a folder that ``run_folder`` named in this process, once nothing reads it any more."""
     if path not in _run_folders:
