@@ -14,6 +14,11 @@ a path with the same anchor:
   passage). Only the first occurrence of each different path is cut back into single
   windows, which are then compared one by one.
 
+Most anchors occur once. So anchors alone are counted first, and a table of bits, one for
+each value of an anchor's last digits, tells which paths may repeat. Only those are written
+down and shuffled. The table has a largest size; where a corpus outgrows it, more paths
+that occur once get through and are sorted out by the comparison.
+
 Anchor and path (or window) hashes together identify a window with 128 bits. The
 source coordinates (document, word position) say which occurrence is the first.
 All grouping is by partial aggregation and joins, so a passage found in a third of
@@ -31,9 +36,11 @@ from pyspark.sql import functions as F
 
 from rulefold.llm.hashing import chunks, encoded, sequence_hashes, window_hashes, word_spans, words_of
 from rulefold.llm.sampling import BROADCAST_ROWS
-from rulefold.session import shared_root
+from rulefold.session import drop_run_folder, shared_root, stored
 
 WINDOW, ANCHOR = 20, 6
+# bits of the table of repeated anchors: this many for each, in all at most 2^TABLE of them
+PER_ANCHOR, TABLE = 16, 27
 # a place is start word * PLACE + number of windows of the path
 PLACE = 32
 
@@ -49,24 +56,46 @@ def _minimisers(words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return anchors, best
 
 
-def _emit_paths(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    for batch in batches:
-        for first, texts in chunks(batch["text"]):
-            words, bounds = words_of(texts)
-            if len(words) < WINDOW:
-                continue
-            anchors, chosen = _minimisers(words)
-            owner = np.repeat(np.arange(len(texts)), np.diff(bounds))
-            starts = np.flatnonzero(owner[:len(chosen)] == owner[WINDOW - 1:])  # windows within one text
-            if not len(starts):
-                continue
-            turns = np.flatnonzero(np.diff(chosen[starts], prepend=-1))
-            heads, counts = starts[turns], np.diff(turns, append=len(starts))
-            yield pd.DataFrame({
-                "node": batch["node"].array.take(first + owner[heads]),
-                "place": (heads - bounds[owner[heads]]) * PLACE + counts,
-                "anchor": anchors[chosen[heads]].view(np.int64),
-                "path": sequence_hashes(words, heads, heads + counts + WINDOW - 1).view(np.int64)})
+def _anchor_bits(anchors: DataFrame) -> np.ndarray:
+    """The table of bits for some anchors, as 64-bit words; its size is a power of two."""
+    size = min(max((PER_ANCHOR * anchors.count()).bit_length(), 6), TABLE)
+    words = anchors.select(
+        F.shiftright(F.col("anchor").bitwiseAND((1 << size) - 1), 6).alias("word"),
+        F.expr("shiftleft(1L, cast(anchor & 63 as int))").alias("bit")).groupBy("word").agg(F.bit_or("bit").alias("bits"))
+    found, table = words.toArrow(), np.zeros(1 << (size - 6), np.int64)
+    table[found["word"].to_numpy()] = found["bits"].to_numpy()
+    return table.view(np.uint64)
+
+
+def _emit_paths(columns: list[str], sent=None):
+    """Task that gives ``columns`` of all paths, or of those whose anchor is in the broadcast table of bits."""
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for first, texts in chunks(batch["text"]):
+                words, bounds = words_of(texts)
+                if len(words) < WINDOW:
+                    continue
+                anchors, chosen = _minimisers(words)
+                owner = np.repeat(np.arange(len(texts)), np.diff(bounds))
+                starts = np.flatnonzero(owner[:len(chosen)] == owner[WINDOW - 1:])  # windows within one text
+                turns = np.flatnonzero(np.diff(chosen[starts], prepend=-1))
+                heads, counts = starts[turns], np.diff(turns, append=len(starts))
+                found = anchors[chosen[heads]]
+                if sent:
+                    bits = sent.value
+                    at = found & np.uint64(64 * len(bits) - 1)
+                    again = bits[at >> np.uint64(6)] >> (at & np.uint64(63)) & np.uint64(1) > 0
+                    heads, counts, found = heads[again], counts[again], found[again]
+                if not len(heads):
+                    continue
+                out = {"anchor": found.view(np.int64)}
+                if len(columns) > 1:
+                    out |= {"node": batch["node"].array.take(first + owner[heads]),
+                            "place": (heads - bounds[owner[heads]]) * PLACE + counts,
+                            "path": sequence_hashes(words, heads, heads + counts + WINDOW - 1).view(np.int64)}
+                yield pd.DataFrame(out)[columns]
+    return run
 
 
 def _emit_windows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -138,29 +167,37 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     must repeat its text, and then all of them are cut alike. An empty table gives
     an empty result.
     """
-    shared_root(docs.sparkSession)
+    spark = docs.sparkSession
+    shared_root(spark)
     texts = docs.select(F.col(id_col).alias("node"), F.col(text_col).alias("text"))
     kind = texts.schema["node"].dataType.simpleString()
-    layout = f"node {kind}, place long, anchor long, path long"
-    paths = texts.where("node is not null").mapInPandas(_emit_paths, layout)
+    layout, columns = f"node {kind}, place long, anchor long, path long", ["node", "place", "anchor", "path"]
+    sources = texts.where("node is not null")
+    again = (sources.mapInPandas(_emit_paths(["anchor"]), "anchor long").groupBy("anchor").agg(F.count(F.lit(1)).alias("uses"))
+             .where("uses > 1").select("anchor").checkpoint())
+    sent = spark.sparkContext.broadcast(_anchor_bits(again))
+    paths, paths_at = stored(sources.mapInPandas(_emit_paths(columns, sent), layout), "repeated-spans")
+
     anchors = paths.groupBy("anchor").agg(
         F.count(F.lit(1)).alias("uses"), F.min("path").alias("least"), F.max("path").alias("most"),
         F.min(F.struct("node", "place")).alias("first"))
-    again = anchors.where("uses > 1").select("anchor", "first", (F.col("least") != F.col("most")).alias("branches"))
+    several = anchors.where("uses > 1").select("anchor", "first", (F.col("least") != F.col("most")).alias("branches"))
     branches = F.col("branches")
-    repeated = (paths.join(again, "anchor").where(branches | (F.struct("node", "place") != F.col("first")))
-                .select("node", "place", F.when(branches, F.col("anchor")).alias("anchor"), "path").checkpoint())
+    repeated, repeated_at = stored(
+        paths.join(several, "anchor").where(branches | (F.struct("node", "place") != F.col("first")))
+        .select("node", "place", F.when(branches, F.col("anchor")).alias("anchor"), "path"), "repeated-spans")
+    drop_run_folder(spark, paths_at)
 
     whole = repeated.where("anchor is null").select("node", "place")
     branching = repeated.where("anchor is not null")
     firsts = branching.groupBy("anchor", "path").agg(F.min(F.struct("node", "place")).alias("first")).select("first.*")
-    firsts = firsts.checkpoint()
-    fronts = firsts.groupBy("node").agg(F.collect_list("place").alias("places"))
-    if firsts.limit(BROADCAST_ROWS + 1).count() <= BROADCAST_ROWS:
-        fronts = F.broadcast(fronts)  # else the texts are shuffled once more
-    windows = texts.join(fronts, "node").mapInPandas(_emit_windows, layout).checkpoint()
+    fronts, fronts_at = stored(firsts.groupBy("node").agg(F.collect_list("place").alias("places")), "repeated-spans")
+    near = F.broadcast(fronts) if fronts.limit(BROADCAST_ROWS + 1).count() <= BROADCAST_ROWS else fronts
+    windows, windows_at = stored(texts.join(near, "node").mapInPandas(_emit_windows, layout), "repeated-spans")
     cuts = whole.unionByName(_repeats(branching)).unionByName(_repeats(windows))
-    per_text = cuts.groupBy("node").agg(F.collect_list("place").alias("places"))
+    per_text, _ = stored(cuts.groupBy("node").agg(F.collect_list("place").alias("places")), "repeated-spans")
+    for path in (repeated_at, fronts_at, windows_at):
+        drop_run_folder(spark, path)
     out = texts.join(per_text, "node", "left").mapInPandas(
         _cut, f"node {kind}, text string, n_words long, n_removed long")
     return out.withColumnRenamed("node", id_col).withColumnRenamed("text", text_col)
