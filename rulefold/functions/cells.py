@@ -19,18 +19,18 @@ def col_of(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+_NUMBER = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
+
+
 def seq_number(c: str | Column) -> Column:
-    """A sequence text as its number truncated to an integer; null if unparsable.
+    """A sequence text as its number truncated to an integer; null if it is no number.
 
     ``'10'``, ``'10.0'`` and ``' 10 '`` all give 10. The cast goes through
-    double because an ANSI cast of ``'10.0'`` straight to bigint fails.
+    double because an ANSI cast of ``'10.0'`` straight to bigint fails. Forms that
+    only a programming language reads as numbers, such as ``'12D'``, are none.
     """
-    return F.trim(col_of(c)).try_cast("double").try_cast("bigint")
-
-
-def is_number_text(c: str | Column) -> Column:
-    """True when the text, trimmed of spaces, reads as a number."""
-    return F.trim(col_of(c)).try_cast("double").isNotNull()
+    text = F.trim(col_of(c))
+    return F.when(text.rlike(_NUMBER), text.try_cast("double").try_cast("bigint"))
 
 
 def text_or_empty(c: str | Column) -> Column:

@@ -14,6 +14,7 @@ from rulefold.functions.cells import fold_name
 from rulefold.operators import families as fm
 from rulefold.operators.squash import item_family_pairs
 from rulefold.session import run_folder
+from rulefold.operators.reconcile import chunk_items
 from rulefold.sources.tables import Tables
 
 LAYOUT_TABLES = {"AIR": ("air_rules", "air_values"), "CSER": ("cser_rules", "cser_values")}
@@ -142,3 +143,15 @@ def family_name_conflicts(spark: SparkSession, folder: str) -> DataFrame:
         "name", "normalized", "variants",
         F.coalesce("items", F.lit(0)).cast("bigint").alias("items"),
         F.coalesce("listed", F.lit(False)).alias("listed"))
+
+
+def pull_batches(spark: SparkSession, folder: str, size: int = 250) -> DataFrame:
+    """The next items to pull from the source, in lists of ``size``: items of listed families without rule lines."""
+    t = Tables(spark, folder)
+    pulled = t.air_rules.select("item_number").union(t.cser_rules.select("item_number"))
+    items = (fm.listed_pairs(t.item_families, t.family_batches).select("item_number").distinct()
+             .join(pulled, "item_number", "left_anti"))
+    numbered = chunk_items(items, size)
+    # a list has at most ``size`` items
+    return numbered.groupBy((F.col("chunk") + 1).alias("pull_no")).agg(
+        F.count(F.lit(1)).alias("items"), F.array_join(F.array_sort(F.collect_list("item_number")), ";").alias("item_list"))

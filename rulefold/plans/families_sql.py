@@ -114,3 +114,14 @@ SELECT n.name, n.normalized, s.variants,
        EXISTS (SELECT 1 FROM family_batches b WHERE b.configured_family = n.name) AS listed
 FROM norm n JOIN shared s ON s.normalized = n.normalized
 """
+
+# Items of listed families without rule lines, in lists of 250.
+PULL_BATCHES = """
+WITH items AS (
+  SELECT DISTINCT item_number FROM item_families
+  WHERE configured_family IN (SELECT configured_family FROM family_batches)
+    AND item_number NOT IN (SELECT item_number FROM air_rules WHERE item_number IS NOT NULL)
+    AND item_number NOT IN (SELECT item_number FROM cser_rules WHERE item_number IS NOT NULL)
+), n AS (SELECT item_number, (row_number() OVER (ORDER BY item_number) - 1) // 250 + 1 AS pull_no FROM items)
+SELECT pull_no, count(*) AS items, string_agg(item_number, ';' ORDER BY item_number) AS item_list FROM n GROUP BY pull_no
+"""

@@ -13,13 +13,15 @@ from pyspark.sql import functions as F
 from rulefold.functions.cells import ABSENT
 from rulefold.operators import reconcile as rc
 from rulefold.operators.squash import item_family_pairs
-from rulefold.session import run_folder
+from rulefold.session import run_folder, stored
 from rulefold.sources.delimited import read_text, write_delimited
 from rulefold.sources.files import publish, safe_name
 from rulefold.sources.tables import Tables
 
 MASTER, MACP, SAR100 = "master", "macp", "sar100"
 CHUNK_SIZE = 5000
+# how many times as common another text's ending must be for a related text to count as spoiled
+USUAL = 10
 
 
 def extracts(spark: SparkSession, folder: str) -> tuple[rc.Extract, rc.Extract, rc.Extract]:
@@ -100,6 +102,41 @@ def report_rows(spark: SparkSession, folder: str) -> DataFrame:
     return _disagreements(aligned_items(spark, folder))
 
 
+def _repaired(ex: rc.Extract, repairs: DataFrame) -> DataFrame:
+    """All rows of an extract; in the row that counts for an item its repaired cells are replaced."""
+    mine = (repairs.where(F.col("source") == ex.label).groupBy("item_number")
+            .agg(F.map_from_entries(F.collect_list(F.struct("field", "new"))).alias("_new")))  # at most one per field
+    used = (ex.df.where(~rc.is_obsolete(F.col(ex.stock_col))).groupBy(F.col(ex.item_col).alias("item_number"))
+            .agg(F.max(ex.order_col).alias("_row"))).join(mine, "item_number")
+    rows = ex.df.join(used.drop("item_number"), F.col(ex.order_col) == F.col("_row"), "left")
+    counting = ex.last_column_per_field()
+    return rows.select(*[F.coalesce(F.try_element_at("_new", F.lit(ex.fields[c])), F.col(c)).alias(c)
+                         if c in ex.fields and counting[ex.fields[c]] == c else F.col(c) for c in ex.df.columns])
+
+
+def mismatch_repairs(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """Cells of Master and SAR100 that MACP, agreeing with the other of the two, shows to be wrong.
+
+    An empty cell never replaces a filled one. Below ``out_dir``: the repaired extracts
+    (``master`` and ``sar100``, all rows and columns) and the mismatches left for review
+    (``undecided``).
+    """
+    out_dir = out_dir or run_folder(spark, "mismatch_repairs")
+    sources = extracts(spark, folder)
+    rows = _disagreements(rc.aligned(sources[0], list(sources[1:]), rc.field_codes(sources[0])))
+    complete = (F.col(MASTER) != ABSENT) & (F.col(SAR100) != ABSENT)
+    wrong = (F.when(complete & (F.col(MACP) == F.col(MASTER)) & (F.col(MACP) != ""), SAR100)
+             .when(complete & (F.col(MACP) == F.col(SAR100)) & (F.col(MACP) != ""), MASTER))
+    judged, _ = stored(rows.withColumn("source", wrong), "mismatch_repairs")
+    judged.where("source is null").drop("source").write.mode("errorifexists").parquet(f"{out_dir}/undecided")
+    repairs = judged.where("source is not null").select(
+        "item_number", "field", "source", F.when(F.col("source") == MASTER, F.col(MASTER)).otherwise(F.col(SAR100)).alias("old"),
+        F.col(MACP).alias("new"))
+    for ex in (sources[0], sources[2]):
+        _repaired(ex, repairs).write.mode("errorifexists").parquet(f"{out_dir}/{ex.label}")
+    return repairs
+
+
 def mismatch_report_macp(spark: SparkSession, folder: str) -> DataFrame:
     """Fields where Master and MACP disagree for live Master items, SAR100 alongside."""
     return rc.diff(aligned_items(spark, folder), MASTER, MACP).select(
@@ -356,9 +393,13 @@ def golden_item_record(spark: SparkSession, folder: str) -> DataFrame:
     """One trusted record per item: for each field its value and the source it comes from.
 
     All rows of an item vote, repeats too, with their trimmed texts. The order of preference is:
-    values that more extracts confirm, values that are no cut-off beginning of another one, values
-    of live rows, then Master before SAR100 before MACP. Among rows of one extract the current one
-    counts first: Master repeats items with a stale row later in the file, the others with a stale row
+    texts that aren't spoiled, values that more extracts confirm, values that are no cut-off beginning
+    of another one, values of live rows, then Master before SAR100 before MACP. A text is spoiled if
+    it continues another candidate, or is cut from it, and ends as few values of the field do: its last
+    word is ``USUAL`` times rarer there, digits counting alike. This tells 'KTX' from 'KT', 'lev' from
+    'lever' and '36.5' from '36.55', even if two extracts copied the error from each other. Among rows
+    of one extract the current one counts first: Master repeats items with a stale row later in the
+    file, the others with a stale row
     earlier. Texts confirm each other if they differ in case or number format alone. A field that is
     empty everywhere is null. ``obsolete`` marks items without a live row in any extract.
     """
@@ -367,17 +408,23 @@ def golden_item_record(spark: SparkSession, folder: str) -> DataFrame:
              .unionByName(_values(macp, 2, newest_first=True)))
     fields = sorted({f for ex in (master, macp, sar100) for f, c in ex.last_column_per_field().items()
                      if c != ex.item_col and f})
+    cells = cells.withColumn("ending", F.regexp_replace(
+        F.regexp_extract(F.lower("value"), r"[^ ]*\z", 0), "[0-9]", "9"))
+    endings = cells.where("ending != ''").groupBy("field", "ending").agg(F.count(F.lit(1)).alias("common")).where("common > 1")
+    cells = cells.join(endings, ["field", "ending"], "left")
     # an item has a few rows in each extract, so these lists stay short
     votes = cells.groupBy("item_number", "field").agg(
         F.max("live").alias("live"),
         F.collect_list(F.when(F.col("value") != "", F.struct(
-            "source", "priority", "age", "live", "value", vote_form(F.col("value")).alias("form")))).alias("votes"))
+            "source", "priority", "age", "live", "value", F.coalesce("common", F.lit(1)).alias("common"), vote_form(F.col("value")).alias("form")))).alias("votes"))
     v = F.col("votes")
 
     def rank(x):
         sources = F.size(F.array_distinct(F.transform(F.filter(v, lambda y: y["form"] == x["form"]), lambda y: y["source"])))
         cut = F.exists(v, lambda y: (y["form"] != x["form"]) & y["form"].startswith(x["form"]))
-        return F.struct((-sources).alias("sources"), cut.alias("cut"), (~x["live"]).alias("old"), x["priority"].alias("priority"),
+        spoiled = F.exists(v, lambda y: (y["common"] >= USUAL * x["common"]) & (
+            y["form"].startswith(x["form"]) | x["form"].startswith(y["form"])))
+        return F.struct(spoiled.alias("spoiled"), (-sources).alias("sources"), cut.alias("cut"), (~x["live"]).alias("old"), x["priority"].alias("priority"),
                         x["age"].alias("age"), x["value"].alias("value"), x["source"].alias("source"))
 
     best = votes.select("item_number", "field", "live", F.array_min(F.transform(v, rank)).alias("best"))

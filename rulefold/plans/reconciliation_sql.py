@@ -259,3 +259,10 @@ r AS (SELECT a.item_number, items.chunk FROM a JOIN items USING (item_number) WH
 SELECT CAST(chunk AS BIGINT) AS chunk, min(item_number) AS first_item, max(item_number) AS last_item,
        count(*) AS rows
 FROM r GROUP BY chunk"""
+
+# Disagreements that MACP decides, as the cell to replace and its new text.
+MISMATCH_REPAIRS = ALIGNED + """
+, r AS (SELECT *, CASE WHEN macp = master THEN 'sar100' WHEN macp = sar100 THEN 'master' END AS source
+        FROM a WHERE master <> sar100 AND '<<DNE>>' NOT IN (master, macp, sar100) AND macp <> '')
+SELECT item_number, field, source, CASE source WHEN 'master' THEN master ELSE sar100 END AS old, macp AS new
+FROM r WHERE source IS NOT NULL"""

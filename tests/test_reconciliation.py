@@ -130,3 +130,39 @@ def test_numbers_of_any_length_compare_exactly(spark):
     rows = spark.createDataFrame(pairs, "a string, b string, want string")
     got = rows.select(mismatch_kind(rows.a, rows.b).alias("kind"), "want").collect()
     assert [r.kind for r in got] == [r.want for r in got]
+
+
+def test_golden_record_prefers_texts_that_end_as_usual(spark, monkeypatch):
+    from rulefold.operators import reconcile as rc
+    from rulefold.plans import reconciliation as rp
+
+    # made-up items: forty sound ones, then a changed unit, a cut description, a cut price and a stale Master row
+    sound = [(i, f"I{i}", "S", "KT" if i % 2 else "EA", "Brass lever", f"{i + 10}.25") for i in range(40)]
+    layout = "row_no bigint, item_number string, stocking_type_code string, uom string, description string, cost string"
+    master = sound + [(50, "A", "S", "KT", "Steel lever", "36.55"), (51, "B", "S", "EA", "Oak lever", "7.5"),
+                      (52, "C", "S", "EA", "Oak lever", "8.10"), (53, "C", "S", "KT", "Old lever", "9.10")]
+    sar = [(1, "A", "S", "KTX", "Steel lev", "36.5"), (2, "B", "S", "EAX", "Oak lever", "7.50")]
+    macp = [(1, "A", "S", "KTX", "Steel lev", "36.5")]
+    exs = [rc.plain_extract(n, spark.createDataFrame(r, layout)) for n, r in (("master", master), ("macp", macp), ("sar100", sar))]
+    monkeypatch.setattr(rp, "extracts", lambda spark, folder: exs)
+    got = {r.item_number: (r.uom, r.description, float(r.cost)) for r in rp.golden_item_record(spark, "unused").collect()}
+    assert [got[i] for i in "ABC"] == [("KT", "Steel lever", 36.55), ("EA", "Oak lever", 7.5), ("EA", "Oak lever", 8.1)]
+    assert got["I3"] == ("KT", "Brass lever", 13.25)
+
+
+@pytest.mark.parametrize("which", ["small", "odd"])
+def test_mismatch_repairs(spark, request, which, scratch):
+    from rulefold.plans import reconciliation as rp
+
+    folder = request.getfixturevalue(which)
+    repairs = rp.mismatch_repairs(spark, folder, out_dir=scratch + "/r")
+    assert_same(repairs, folder, sql.MISMATCH_REPAIRS)
+    # a report on the repaired extracts lacks the repaired mismatches and nothing else
+    before = {tuple(r) for r in rp.report_rows(spark, folder).collect()}
+    after = scratch + "/after"
+    for table, path in (("master", "r/master"), ("sar100", "r/sar100")):
+        spark.read.parquet(f"{scratch}/{path}").write.parquet(f"{after}/{table}_extract.parquet")
+    spark.read.parquet(f"{folder}/macp_extract.parquet").write.parquet(f"{after}/macp_extract.parquet")
+    done = {(r.item_number, r.field) for r in repairs.collect()}
+    assert {tuple(r) for r in rp.report_rows(spark, after).collect()} == {r for r in before if r[:2] not in done}
+    assert {tuple(r) for r in spark.read.parquet(scratch + "/r/undecided").collect()} == {r for r in before if r[:2] not in done}
