@@ -40,7 +40,7 @@ BANDS, ROWS = 38, 5
 WORDS, PERCENT = 5, 75
 _TURN = np.uint64(0xD1B54A32D192ED03)
 # all pairs that are left are compared at once when they are no more than this many for each text
-PAIRS_PER_TEXT = 16
+PAIRS_PER_TEXT = 1
 
 
 def shingle_sets(texts: list[bytes], words: int = WORDS) -> list[np.ndarray]:
