@@ -21,7 +21,7 @@ from collections.abc import Sequence
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructType
+from pyspark.sql.types import IntegerType, LongType, StructField, StructType
 
 COMMITS = "_commits"
 # Item buckets of accumulated rows: a batch reads back only the buckets of the items it touched.
@@ -51,9 +51,14 @@ def buckets_of(items: DataFrame, item: str) -> list[int]:
     return sorted(r[0] for r in items.select(bucket_of(item)).distinct().collect() if r[0] is not None)
 
 
-def read_accumulated(spark: SparkSession, root: str, name: str, upto: int, buckets: list[int]) -> DataFrame:
-    """Accumulated rows of batches up to ``upto`` in the given buckets (partition pruning), bucket dropped."""
-    rows = read_batches(spark, root, name, None, committed_only=False, upto=upto)
+def read_accumulated(spark: SparkSession, root: str, name: str, upto: int, buckets: list[int],
+                     schema: StructType) -> DataFrame:
+    """Accumulated rows of batches up to ``upto`` in the given buckets (partition pruning), bucket dropped.
+
+    A table without any row so far has no files, so its ``schema`` is given.
+    """
+    bucketed = StructType([*schema.fields, StructField("bucket", IntegerType())])
+    rows = read_batches(spark, root, name, bucketed, committed_only=False, upto=upto)
     return rows.where(F.col("bucket").cast("int").isin(buckets)).drop("bucket", "batch_id")
 
 

@@ -21,6 +21,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from rulefold.layouts import AIR
 from rulefold.operators import families as fm
@@ -35,9 +36,13 @@ LATE_AFTER = "24 hours"
 HOUR = "pulled_at - make_dt_interval(0, 0, extract(MINUTE FROM pulled_at), extract(SECOND FROM pulled_at))"
 
 
-def read_stream(spark: SparkSession, source_dir: str, files_per_batch: int = 1) -> DataFrame:
-    """A file stream over ``source_dir``, taking files oldest first, ``files_per_batch`` at a time."""
-    schema = spark.read.parquet(source_dir).schema
+def read_stream(spark: SparkSession, source_dir: str, files_per_batch: int = 1,
+                schema: StructType | None = None) -> DataFrame:
+    """A file stream over ``source_dir``, taking files oldest first, ``files_per_batch`` at a time.
+
+    Without a ``schema`` it is taken from the files, so one must have arrived.
+    """
+    schema = schema or spark.read.parquet(source_dir).schema
     return (spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
             .parquet(source_dir))
 
@@ -154,12 +159,16 @@ def current_family_line_counts(spark: SparkSession, out_dir: str) -> DataFrame:
 # family split
 
 def family_split(spark: SparkSession, rules_dir: str, values_dir: str, item_families: DataFrame,
-                 batches: DataFrame, out_dir: str, files_per_batch: int = 1) -> DataFrame:
-    """Append rule and value rows to the per-family datasets as they arrive; count rows per line."""
+                 batches: DataFrame, out_dir: str, files_per_batch: int = 1,
+                 schemas: tuple[StructType, StructType] | None = None) -> DataFrame:
+    """Append rule and value rows to the per-family datasets as they arrive; count rows per line.
+
+    With the ``schemas`` of rules and values, either folder may still be empty.
+    """
     pairs = fm.listed_pairs(item_families, batches)
     queries = []
-    for sheet, source in ((fm.RULES, rules_dir), (fm.VALUES, values_dir)):
-        routed = (read_stream(spark, source, files_per_batch).join(pairs, "item_number")
+    for sheet, source, schema in zip((fm.RULES, fm.VALUES), (rules_dir, values_dir), schemas or (None, None)):
+        routed = (read_stream(spark, source, files_per_batch, schema).join(pairs, "item_number")
                   .withColumn("family_part", F.col("family")))
         query = (routed.writeStream.format("parquet").outputMode("append")
                  .option("path", f"{out_dir}/{sheet}").partitionBy("family_part")
@@ -174,7 +183,8 @@ def family_split(spark: SparkSession, rules_dir: str, values_dir: str, item_fami
 
 
 def split_line_counts(spark: SparkSession, out_dir: str) -> DataFrame:
-    parts = [fm.read_split(spark, out_dir, sheet).groupBy("family", "line_no")
+    # the columns are named, as a sheet without rows has no file to take them from
+    parts = [spark.read.schema("family string, line_no bigint").parquet(f"{out_dir}/{sheet}").groupBy("family", "line_no")
              .agg(F.count(F.lit(1)).alias("rows"))
              .select("family", F.lit(sheet).alias("sheet"), "line_no", "rows")
              for sheet in (fm.RULES, fm.VALUES)]
@@ -185,35 +195,37 @@ def split_line_counts(spark: SparkSession, out_dir: str) -> DataFrame:
 # squash
 
 def squash_air(spark: SparkSession, rules_dir: str, values_dir: str, item_families: DataFrame,
-               out_dir: str, files_per_batch: int = 1) -> DataFrame:
+               out_dir: str, files_per_batch: int = 1,
+               schemas: tuple[StructType, StructType] | None = None) -> DataFrame:
     """Squashed AIR rules kept current: each batch re-squashes the families its items belong to.
 
     Rules and values arrive as one unioned stream. A batch appends its rows to
     the accumulated lines, then recomputes the whole squash of every family
     holding one of its items (bodies and ordinals depend on all of a family's
-    instances) from the accumulated lines of those families' items only.
+    instances) from the accumulated lines of those families' items only. With the
+    ``schemas`` of rules and values, either folder may still be empty.
     """
     root = f"{out_dir}/state"
-    rules = read_stream(spark, rules_dir, files_per_batch).withColumn("_side", F.lit("rules"))
-    values = read_stream(spark, values_dir, files_per_batch).withColumn("_side", F.lit("values"))
-    rule_cols = [c for c in rules.columns if c != "_side"]
-    value_cols = [c for c in values.columns if c != "_side"]
-    both = rules.unionByName(values, allowMissingColumns=True)
+    rules, values = (read_stream(spark, path, files_per_batch, schema)
+                     for path, schema in zip((rules_dir, values_dir), schemas or (None, None)))
+    rules_schema, values_schema = rules.schema, values.schema
+    both = rules.withColumn("_side", F.lit("rules")).unionByName(
+        values.withColumn("_side", F.lit("values")), allowMissingColumns=True)
     pairs = sq.item_family_pairs(item_families)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         s = batch.sparkSession
-        write_batch(batch.where(F.col("_side") == "rules").select(*rule_cols), root, "acc_rules", batch_id,
+        write_batch(batch.where(F.col("_side") == "rules").select(*rules_schema.names), root, "acc_rules", batch_id,
                     bucket_item="item_number")
-        write_batch(batch.where(F.col("_side") == "values").select(*value_cols), root, "acc_values", batch_id,
+        write_batch(batch.where(F.col("_side") == "values").select(*values_schema.names), root, "acc_values", batch_id,
                     bucket_item="item_number")
         touched_items = batch.where(F.col("item_number").isNotNull()).select("item_number").distinct()
         families = pairs.join(touched_items, "item_number", "left_semi").select("family").distinct().checkpoint()
         items = pairs.join(families, "family", "left_semi").select("item_number").distinct().checkpoint()
         buckets = buckets_of(items, "item_number")
-        acc_rules = read_accumulated(s, root, "acc_rules", batch_id, buckets).join(items, "item_number", "left_semi")
-        acc_values = (read_accumulated(s, root, "acc_values", batch_id, buckets)
-                      .join(items, "item_number", "left_semi"))
+        acc_rules, acc_values = (
+            read_accumulated(s, root, name, batch_id, buckets, schema).join(items, "item_number", "left_semi")
+            for name, schema in (("acc_rules", rules_schema), ("acc_values", values_schema)))
         dim = item_families.join(families.select(F.col("family").alias("configured_family")),
                                  "configured_family", "left_semi")
         write_batch(sq.squash(acc_rules, acc_values, dim, AIR), root, "log", batch_id)
@@ -231,18 +243,20 @@ MASTER_ITEM, MASTER_STOCK = "item_number_itm", "stocking_type_code_stk"
 
 
 def mismatch_report(spark: SparkSession, master_dir: str, macp_dir: str, sar100_dir: str, out_dir: str,
-                    files_per_batch: int = 1) -> DataFrame:
+                    files_per_batch: int = 1, schemas: tuple[StructType, ...] | None = None) -> DataFrame:
     """Master against SAR100 mismatch report kept current: each batch re-reports the items it touched.
 
     The three extracts arrive as one unioned stream. A batch appends its rows
     to the accumulated rows of their source, then rebuilds the report rows of
     every item it touched from all accumulated rows of those items, so a later
-    row replaces an earlier one and an obsolete row never hides a live one.
+    row replaces an earlier one and an obsolete row never hides a live one. With the
+    ``schemas`` of the three extracts, any of their folders may still be empty.
     """
     root = f"{out_dir}/state"
     sources = {"master": master_dir, "macp": macp_dir, "sar100": sar100_dir}
-    streams = {k: read_stream(spark, v, files_per_batch) for k, v in sources.items()}
-    columns = {k: df.columns for k, df in streams.items()}
+    streams = {k: read_stream(spark, path, files_per_batch, schema)
+               for (k, path), schema in zip(sources.items(), schemas or (None, None, None))}
+    layouts = {k: df.schema for k, df in streams.items()}
     both = None
     for k, df in streams.items():
         tagged = df.withColumn("_source", F.lit(k))
@@ -252,14 +266,14 @@ def mismatch_report(spark: SparkSession, master_dir: str, macp_dir: str, sar100_
         s = batch.sparkSession
         item_cols = {"master": MASTER_ITEM, "macp": "item_number", "sar100": "item_number"}
         for k in sources:
-            write_batch(batch.where(F.col("_source") == k).select(*columns[k]), root, f"acc_{k}", batch_id,
+            write_batch(batch.where(F.col("_source") == k).select(*layouts[k].names), root, f"acc_{k}", batch_id,
                         bucket_item=item_cols[k])
         item = F.coalesce(F.col(MASTER_ITEM), F.col("item_number"))
         touched = batch.select(item.alias("_item")).distinct().checkpoint()
         buckets = buckets_of(touched, "_item")
 
         def acc(k: str, item_col: str) -> DataFrame:
-            rows = read_accumulated(s, root, f"acc_{k}", batch_id, buckets)
+            rows = read_accumulated(s, root, f"acc_{k}", batch_id, buckets, layouts[k])
             return rows.join(touched, rows[item_col] == touched["_item"], "left_semi")
 
         master = rc.coded_extract("master", acc("master", MASTER_ITEM), MASTER_ITEM, MASTER_STOCK)

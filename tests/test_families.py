@@ -75,7 +75,7 @@ def test_heavy_items_against_exact_shares(spark, request, which):
 @pytest.mark.parametrize("which", ["small", "odd"])
 def test_approx_distinct_bodies_within_bounds(spark, request, which):
     folder = request.getfixturevalue(which)
-    inst = squashing._instances(spark, folder)
+    inst = squashing.rule_instances_air(spark, folder)
     exact = {r.family: (r.n, r.bodies) for r in
              inst.groupBy("family").agg(F.count(F.lit(1)).alias("n"),
                                         F.countDistinct("body").alias("bodies")).collect()}
@@ -94,7 +94,7 @@ def test_approx_distinct_bodies_within_bounds(spark, request, which):
 @pytest.mark.parametrize("which", ["small", "odd"])
 def test_lines_quantiles_within_rank_error(spark, request, which):
     folder = request.getfixturevalue(which)
-    inst = squashing._instances(spark, folder)
+    inst = squashing.rule_instances_air(spark, folder)
     counts = {}
     for r in inst.select("family", "lines").collect():
         counts.setdefault(r.family, []).append(r.lines)
