@@ -423,7 +423,7 @@ def golden_item_record(spark: SparkSession, folder: str) -> DataFrame:
         sources = F.size(F.array_distinct(F.transform(F.filter(v, lambda y: y["form"] == x["form"]), lambda y: y["source"])))
         cut = F.exists(v, lambda y: (y["form"] != x["form"]) & y["form"].startswith(x["form"]))
         spoiled = F.exists(v, lambda y: (y["common"] >= USUAL * x["common"]) & (
-            y["form"].startswith(x["form"]) | x["form"].startswith(y["form"])))
+            F.lower(y["value"]).startswith(F.lower(x["value"])) | F.lower(x["value"]).startswith(F.lower(y["value"]))))
         return F.struct(spoiled.alias("spoiled"), (-sources).alias("sources"), cut.alias("cut"), (~x["live"]).alias("old"), x["priority"].alias("priority"),
                         x["age"].alias("age"), x["value"].alias("value"), x["source"].alias("source"))
 
