@@ -10,8 +10,10 @@ vector closer than the current k-th best would have been met before with probabi
 
 The upper part of the tree is fitted on a bounded sample and splits all vectors into blocks
 that one task can hold. A query searches its own block first. The distance it finds there
-rules out most other blocks, and the remaining ones are searched next. Equal vectors are
-searched once, however many rows share them.
+rules out most other blocks, and the remaining ones are searched next. Queries travel to the
+vectors: a task reads a block's vectors once and then searches them for one batch of queries
+after the other, with one matrix product for all queries that look into the same leaf. Equal
+vectors are searched once, however many rows share them.
 """
 
 from __future__ import annotations
@@ -19,7 +21,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -27,7 +29,7 @@ from rulefold.session import shared_root
 
 PROJECTED, SURE = 8, 0.98
 # vectors per block, vectors per leaf of a block's own tree, and queries searched in one go
-BLOCK, LEAF, QUERIES = 4096, 64, 20_000
+BLOCK, LEAF, QUERIES = 4096, 256, 2000
 # the upper tree is fitted on at most this many vectors
 SAMPLE = 20_000
 
@@ -93,40 +95,64 @@ class Blocks:
         return at - len(self.axis)
 
 
-def _gap(point: np.ndarray, low: np.ndarray, high: np.ndarray) -> np.ndarray:
-    """Squared distance of a point to boxes."""
-    off = np.maximum(np.maximum(low - point, point - high), 0)
-    return (off * off).sum(axis=1)
-
-
-def search(x: np.ndarray, ids: np.ndarray, queries: np.ndarray, bounds: np.ndarray, k: int,
-           projection: Projection) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-    """(query number, ids, inner products) of each query's k best vectors that can beat its bound."""
-    points, asked, ratio = projection.points(x), projection.queries(queries), stop_ratio()
-    leaves = [np.arange(len(x))]
-    while len(leaves[0]) > LEAF:
-        leaves = [half for rows in leaves for half in _halve(points, rows)[1:3]]
-    order = np.concatenate(leaves)
-    x, ids, points = x[order], ids[order], points[order]
-    starts = np.cumsum([0] + [len(rows) for rows in leaves])
-    low = np.minimum.reduceat(points, starts[:-1])
-    high = np.maximum.reduceat(points, starts[:-1])
-    for i, (query, point, bound) in enumerate(zip(queries, asked, bounds)):
-        gaps = _gap(point, low, high)
-        far = query @ query + projection.reach ** 2
-        best, rows = np.zeros(0), np.zeros(0, np.int64)
-        for leaf in gaps.argsort():
-            if gaps[leaf] > ratio * max(far - 2 * bound, 0):
+def _gaps(points: np.ndarray, low: np.ndarray, high: np.ndarray) -> np.ndarray:
+    """Squared distance of every point (rows) to every box (columns)."""
+    out = np.zeros((len(points), len(low)))
+    for at, bottom, top in zip(points.T, low.T, high.T):
+        off = np.maximum(np.maximum(bottom - at[:, None], at[:, None] - top), 0)
+        out += off * off
+    return out
+
+
+def _matrix(vectors: pa.Array, dimensions: int) -> np.ndarray:
+    return vectors.flatten().to_numpy(zero_copy_only=False).reshape(-1, dimensions)
+
+
+class Tree:
+    """The vectors of one block, in leaves of a kd-tree over their projections."""
+
+    def __init__(self, x: np.ndarray, projection: Projection):
+        points, leaves = projection.points(x), [np.arange(len(x))]
+        while len(leaves[0]) > LEAF:
+            leaves = [half for rows in leaves for half in _halve(points, rows)[1:3]]
+        self.projection, self.rows = projection, np.concatenate(leaves)
+        self.x, points = x[self.rows], points[self.rows]
+        self.starts = np.cumsum([0] + [len(rows) for rows in leaves])
+        self.low = np.minimum.reduceat(points, self.starts[:-1])
+        self.high = np.maximum.reduceat(points, self.starts[:-1])
+
+    def search(self, queries: np.ndarray, bounds: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """(query number, row of x, inner product) of each query's k best vectors that reach its bound.
+
+        In each turn every query that may still find something looks into its next nearest leaf.
+        """
+        gaps, ratio = _gaps(self.projection.queries(queries), self.low, self.high), stop_ratio()
+        order = gaps.argsort(axis=1)
+        far = (queries * queries).sum(axis=1) + self.projection.reach ** 2
+        width = int(np.diff(self.starts).max())
+        best, found = np.full((len(queries), k), -np.inf), np.zeros((len(queries), k), np.int64)
+        reached, going = bounds.copy(), np.arange(len(queries))
+        for turn in range(len(self.low)):
+            leaf = order[going, turn]
+            near = gaps[going, leaf] <= ratio * np.maximum(far[going] - 2 * reached[going], 0)
+            going, leaf = going[near], leaf[near]
+            if not len(going):
                 break
-            here = np.arange(starts[leaf], starts[leaf + 1])
-            # sums along rows don't depend on a row's place, so equal vectors score alike
-            best, rows = np.concatenate((best, (x[here] * query).sum(axis=1))), np.concatenate((rows, here))
-            if len(best) > k:
-                top = np.argpartition(-best, k - 1)[:k]
-                best, rows = best[top], rows[top]
-            if len(best) == k:
-                bound = max(bound, best.min())
-        yield i, ids[rows], best
+            scores = np.full((len(going), width), -np.inf)
+            for one in np.unique(leaf):
+                who, start, end = np.flatnonzero(leaf == one), self.starts[one], self.starts[one + 1]
+                scores[who, :end - start] = queries[going[who]] @ self.x[start:end].T
+            scores = np.hstack((best[going], scores))
+            places = np.hstack((found[going], self.starts[leaf][:, None] + np.arange(width)))
+            top = np.argpartition(-scores, k - 1, axis=1)[:, :k]
+            best[going], found[going] = np.take_along_axis(scores, top, 1), np.take_along_axis(places, top, 1)
+            reached[going] = np.maximum(reached[going], best[going].min(axis=1))
+        who, place = np.nonzero(best > -np.inf)
+        rows = found[who, place]
+        # a matrix product rounds by its shape; sums along rows depend on the two vectors alone
+        exact = (self.x[rows] * queries[who]).sum(axis=1)
+        good = exact >= bounds[who]
+        return who[good], self.rows[rows[good]], exact[good]
 
 
 def nearest_neighbours(vectors: DataFrame, is_query, k: int = 20, id_col: str = "vec_id",
@@ -149,57 +175,74 @@ def nearest_neighbours(vectors: DataFrame, is_query, k: int = 20, id_col: str =
     distinct = rows.groupBy("vector").agg(F.min("id").alias("point"), F.max("asks").alias("asks")).checkpoint()
     placed = rows.join(distinct.select("vector", "point"), "vector").select("id", "point", "asks").checkpoint()
     facts = distinct.agg(F.count(F.lit(1)), F.sqrt(F.max(F.aggregate(v, F.lit(0.0), lambda a, e: a + e * e))),
-                         F.max(F.size(v)), F.count_if("asks")).first()
-    points, reach, dimensions, asking = facts[0], facts[1] or 0.0, facts[2] or 1, facts[3]
+                         F.max(F.size(v))).first()
+    points, reach, dimensions = facts[0], facts[1] or 0.0, facts[2] or 1
     projection = Projection(dimensions, reach)
     sample = distinct.select("vector").orderBy(F.xxhash64("vector")).limit(SAMPLE).toArrow().column(0).to_pylist()
     levels = max(int(min(points / BLOCK, len(sample) / 16)), 1).bit_length() - 1
     blocks = Blocks(projection.points(np.array(sample, float).reshape(-1, dimensions)), levels)
-    # beyond what the sample can split, and for many queries, blocks are cut by hash and searched part by part
-    slices, parts = -(-points // (4 * BLOCK << levels)) or 1, -(-asking // QUERIES) or 1
+    # beyond what the sample can split, blocks are cut into slices by hash
+    slices = -(-points // (4 * BLOCK << levels)) or 1
     kind = rows.schema["id"].dataType.simpleString()
 
-    def assign(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def assign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            x = np.array(batch["vector"].tolist(), float).reshape(-1, dimensions)
-            yield batch.assign(block=blocks.of(projection.points(x)))
-
-    def visits(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        """The blocks that a query still has to search, or those it lies in if it has no bound yet."""
-        ratio = stop_ratio()
+            block = blocks.of(projection.points(_matrix(batch["vector"], dimensions)))
+            yield pa.record_batch([batch["vector"], batch["point"], pa.array(block)], ["vector", "point", "block"])
+
+    def visits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """The blocks that a query still has to search, or the one it lies in if it has no bound yet."""
+        for whole in batches:
+            for start in range(0, len(whole), QUERIES):
+                batch = whole.slice(start, QUERIES)
+                x, bounds = _matrix(batch["vector"], dimensions), batch["bound"].to_numpy(zero_copy_only=False)
+                asked = projection.queries(x)
+                own = blocks.of(asked)[:, None] == np.arange(len(blocks.low))
+                far = np.maximum((x * x).sum(axis=1) + reach ** 2 - 2 * bounds, 0)
+                near = _gaps(asked, blocks.low, blocks.high) <= stop_ratio() * far[:, None]
+                open_blocks = np.where(np.isnan(bounds)[:, None], own, near & ~own)
+                ends = np.concatenate(([0], open_blocks.sum(axis=1).cumsum()))
+                lists = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.nonzero(open_blocks)[1]))
+                yield pa.record_batch([batch["vector"], batch["point"], batch["bound"], lists],
+                                      ["vector", "point", "bound", "blocks"])
+
+    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Cell by cell, first its vectors and then the queries that visit it."""
+        cell, held, tree, ids = None, [], None, None
         for batch in batches:
-            x = np.array(batch["vector"].tolist(), float).reshape(-1, dimensions)
-            home = blocks.of(projection.queries(x))
-            near = []
-            for query, point, bound, own in zip(x, projection.queries(x), batch["bound"], home):
-                if bound is None or np.isnan(bound):
-                    near.append([own])
+            runs = 2 * batch["cell"].to_numpy() + batch["visits"].to_numpy(zero_copy_only=False)
+            edges = np.flatnonzero(np.diff(runs, prepend=-1))
+            for start, end in zip(edges, [*edges[1:], len(runs)]):
+                if runs[start] // 2 != cell:
+                    cell, held, tree = runs[start] // 2, [], None
+                if runs[start] % 2 == 0:
+                    held.append(batch.slice(start, end - start))
+                    continue
+                if not held:
                     continue
-                far = max(query @ query + reach ** 2 - 2 * bound, 0)
-                open_blocks = np.flatnonzero(_gap(point, blocks.low, blocks.high) <= ratio * far)
-                near.append(open_blocks[open_blocks != own])
-            yield batch.assign(blocks=near)
-
-    def find(left: pd.DataFrame, right: pd.DataFrame) -> pd.DataFrame:
-        out = [pd.DataFrame({"query": pd.Series(dtype="int64"), "point": pd.Series(dtype="int64"), "score": 0.0})]
-        if len(left) and len(right):
-            x, queries = (np.array(t["vector"].tolist(), float) for t in (left, right))
-            bounds = right["bound"].fillna(-np.inf).to_numpy(float)
-            for i, ids, scores in search(x, left["point"].to_numpy(), queries, bounds, k + 1, projection):
-                out.append(pd.DataFrame({"query": right["point"].iat[i], "point": ids, "score": scores}))
-        return pd.concat(out[1:] or out)
-
-    base = (distinct.mapInPandas(assign, f"vector array<double>, point {kind}, asks boolean, block long")
-            .withColumn("slice", F.pmod(F.xxhash64("point"), F.lit(slices)))
-            .withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(parts - 1)))))
+                if tree is None:
+                    tree = Tree(np.concatenate([_matrix(b["vector"], dimensions) for b in held]), projection)
+                    ids = pa.concat_arrays([b["point"] for b in held])
+                for at in range(start, end, QUERIES):
+                    asking = batch.slice(at, min(QUERIES, end - at))
+                    bounds = asking["bound"].fill_null(-np.inf).to_numpy(zero_copy_only=False)
+                    who, found, scores = tree.search(_matrix(asking["vector"], dimensions), bounds, k + 1)
+                    yield pa.record_batch([asking["point"].take(pa.array(who)), ids.take(pa.array(found)),
+                                           pa.array(scores)], ["query", "point", "score"])
+
+    placed_vectors = (distinct.select("vector", "point")
+                      .mapInArrow(assign, f"vector array<double>, point {kind}, block long")
+                      .select("vector", "point", F.lit(None).cast("double").alias("bound"), F.lit(False).alias("visits"),
+                              (F.col("block") * slices + F.pmod(F.xxhash64("point"), F.lit(slices))).alias("cell")))
 
     def searched(queries: DataFrame) -> DataFrame:
-        sent = (queries.mapInPandas(visits, f"vector array<double>, point {kind}, bound double, blocks array<bigint>")
-                .withColumn("block", F.explode("blocks")).drop("blocks")
-                .withColumn("slice", F.explode(F.sequence(F.lit(0).cast("bigint"), F.lit(slices - 1).cast("bigint"))))
-                .withColumn("part", F.pmod(F.hash("point"), F.lit(parts))))
-        return (base.groupBy("block", "slice", "part").cogroup(sent.groupBy("block", "slice", "part"))
-                .applyInPandas(find, f"query {kind}, point {kind}, score double"))
+        sent = (queries.mapInArrow(visits, f"vector array<double>, point {kind}, bound double, blocks array<bigint>")
+                .withColumn("block", F.explode("blocks"))
+                .withColumn("slice", F.explode(F.sequence(F.lit(0), F.lit(slices - 1))))
+                .select("vector", "point", "bound", F.lit(True).alias("visits"),
+                        (F.col("block") * slices + F.col("slice")).alias("cell")))
+        return (placed_vectors.union(sent).repartition("cell").sortWithinPartitions("cell", "visits")
+                .mapInArrow(find, f"query {kind}, point {kind}, score double"))
 
     queries = distinct.where("asks").select("vector", "point", F.lit(None).cast("double").alias("bound"))
     first = searched(queries).checkpoint()
