@@ -10,6 +10,7 @@ half of them in repeated three-word sequences.
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -27,6 +28,8 @@ DIGITS = b"0123456789"
 MIN_WORDS = 50
 # the model learns from at most this many labelled documents, and from sequences of this many lines
 SAMPLE_DOCS, SEQUENCE = 4000, 32
+# a longer document is represented by so many sequences, drawn from its whole text
+PER_DOC = 20
 FEATURES = 9
 
 
@@ -76,16 +79,36 @@ def viterbi(model: LineModel, features: np.ndarray) -> np.ndarray:
     return states
 
 
-def train(lines: list[np.ndarray], boilerplate: list[int], rounds: int = 150, pull: float = 1e-3) -> LineModel:
-    """Fit by the likelihood of the sequences, all lines of a text bearing the text's label."""
-    parts = [(x[i:i + SEQUENCE], y) for x, y in zip(lines, boilerplate) for i in range(0, len(x), SEQUENCE)]
+def drawn_sequences(data: bytes, most: int) -> list[np.ndarray]:
+    """Features of up to ``most`` runs of SEQUENCE lines, drawn from the whole text by its checksum."""
+    lines = describe_lines(data)[0]
+    starts = np.arange(0, len(lines), SEQUENCE)
+    if len(starts) > most:
+        starts = np.sort(np.random.default_rng(zlib.crc32(data)).choice(starts, most, replace=False))
+    return [lines[start:start + SEQUENCE] for start in starts]
+
+
+def _spliced(sequences: list[np.ndarray], boilerplate: list[int]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Halves of a content and a boilerplate sequence joined in turns, with a label for each line."""
+    half = [[x[:SEQUENCE // 2] for x, y in zip(sequences, boilerplate) if y == state] for state in (0, 1)]
+    for i, pair in enumerate(zip(*half)):
+        order = (0, 1) if i % 2 else (1, 0)
+        yield np.vstack([pair[k] for k in order]), np.repeat(order, [len(pair[k]) for k in order])
+
+
+def train(sequences: list[np.ndarray], boilerplate: list[int], rounds: int = 150, pull: float = 1e-3) -> LineModel:
+    """Fit by the likelihood of the sequences' labels.
+
+    All lines of a sequence bear its text's label. Spliced sequences are added, so that the
+    model also meets places where content ends and boilerplate begins.
+    """
+    parts = [(x, np.full(len(x), y)) for x, y in zip(sequences, boilerplate)] + list(_spliced(sequences, boilerplate))
     if not parts:
         return LineModel(np.eye(FEATURES)[0] * -1.0, np.zeros((2, 2)))
     x = np.zeros((len(parts), SEQUENCE, FEATURES))
-    real = np.zeros((len(parts), SEQUENCE))
-    y = np.array([label for _, label in parts])
-    for i, (rows, _) in enumerate(parts):
-        x[i, :len(rows)], real[i, :len(rows)] = rows, 1
+    real, y = np.zeros((2, len(parts), SEQUENCE))
+    for i, (rows, states) in enumerate(parts):
+        x[i, :len(rows)], real[i, :len(rows)], y[i, :len(rows)] = rows, 1, states
     pairs = real[:, 1:].sum()
     theta, speed, size = np.zeros(FEATURES + 4), np.zeros(FEATURES + 4), np.zeros(FEATURES + 4)
     for step in range(1, rounds + 1):
@@ -103,10 +126,10 @@ def train(lines: list[np.ndarray], boilerplate: list[int], rounds: int = 150, pu
         total = np.logaddexp(ahead[:, -1, 0], ahead[:, -1, 1])
         likely = np.exp(ahead[:, :, 1] + behind[:, :, 1] - total[:, None]) * real
         slope = np.zeros_like(theta)
-        slope[:FEATURES] = np.einsum("st,stf->f", y[:, None] * real - likely, x) / real.sum()
+        slope[:FEATURES] = np.einsum("st,stf->f", y * real - likely, x) / real.sum()
         for a in (0, 1):
             for b in (0, 1):
-                seen = ((y == a) * (a == b) * real[:, 1:].sum(axis=1)).sum()
+                seen = ((y[:, :-1] == a) * (y[:, 1:] == b) * real[:, 1:]).sum()
                 want = np.exp(ahead[:, :-1, a] + steps[a, b] + local[:, 1:, b] + behind[:, 1:, b] - total[:, None])
                 slope[FEATURES + 2 * a + b] = (seen - (want * real[:, 1:]).sum()) / max(pairs, 1)
         slope -= pull * theta
@@ -115,15 +138,16 @@ def train(lines: list[np.ndarray], boilerplate: list[int], rounds: int = 150, pu
     return LineModel(theta[:FEATURES], theta[FEATURES:].reshape(2, 2))
 
 
-def fit_line_model(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE_DOCS) -> LineModel:
+def fit_line_model(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE_DOCS, per_doc: int = PER_DOC) -> LineModel:
     """Learn from at most ``sample`` documents whose ``quality`` is labelled 1 (good) or 0.
 
-    Only the features of lines reach Spark's driver, of at most 20 sequences per document.
+    Only the features of lines reach Spark's driver, of at most ``per_doc`` sequences per document.
     """
     def features(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            lines = [describe_lines(encoded(t))[0][:20 * SEQUENCE].ravel() for t in batch["text"]]
-            yield pd.DataFrame({"quality": batch["quality"], "lines": lines})
+            found = [(quality, x.ravel()) for quality, text in zip(batch["quality"], batch["text"])
+                     for x in drawn_sequences(encoded(text), per_doc)]
+            yield pd.DataFrame(found, columns=["quality", "lines"])
 
     rated = labels.where("quality is not null").select("doc_id", F.col("quality").cast("int").alias("quality"))
     rows = (labelled_sample(docs.select("doc_id", "text"), rated, sample)

@@ -54,12 +54,13 @@ def tempered_targets(cells: DataFrame, power: float = TEMPER) -> dict[str, DataF
 def rake(cells: DataFrame, targets: dict[str, DataFrame]) -> DataFrame:
     """Cells (source, lang, topic, tokens) with ``weight``: shares whose sums fit the targets of each dimension.
 
-    Values without a target get no weight. Targets that no weights can meet together (a
-    source that has one language only, say) are met as closely as the rounds get.
+    Values whose target is 0, null or missing get no weight. Targets that no weights can meet
+    together (a source that has one language only, say) are met as closely as the rounds get.
     """
     fitted = cells.withColumn("weight", F.col("tokens").cast("double"))
     for name in DIMENSIONS:
-        fitted = fitted.join(targets[name].withColumnRenamed("target", f"{name}_target"), name)
+        target = targets[name].select(name, F.col("target").cast("double").alias(f"{name}_target"))
+        fitted = fitted.join(target, name, "left").fillna(0.0, [f"{name}_target"])
     if cells.count() <= SMALL:
         fitted = fitted.coalesce(1)  # few cells are fitted fastest in one place, without any shuffle
     fitted = fitted.checkpoint()
@@ -72,7 +73,8 @@ def rake(cells: DataFrame, targets: dict[str, DataFrame]) -> DataFrame:
                 fitted = fitted.withColumn("share", F.sum("weight").over(Window.partitionBy(name)))
                 off = F.greatest(off, F.abs(F.col("share") - target))
                 fitted = fitted.select(*cells.columns, *[f"{n}_target" for n in DIMENSIONS],
-                                       (F.col("weight") * target / F.col("share")).alias("weight"), off.alias("off"))
+                                       F.when(F.col("share") > 0, F.col("weight") * target / F.col("share"))
+                                       .otherwise(0.0).alias("weight"), off.alias("off"))
                 off = F.col("off")
         fitted = fitted.checkpoint()
         worst = fitted.agg(F.max("off")).first()[0] or 0.0
@@ -112,7 +114,9 @@ def mix_sources(docs: DataFrame, targets: dict[str, DataFrame] | None = None, id
     the corpus itself are used. Null sources and languages are values like any other, written ''. Null and empty
     texts have no tokens, no influence on shares, and the probability of their cell (1 if
     that has no tokens at all). Whether a row is kept depends on its id, or its text if it
-    has none, so repeated rows share their fate. An empty table gives an empty result.
+    has none, so repeated rows share their fate. Documents that the targets leave out have
+    probability 0. A column of ``docs`` named ``mixing`` is replaced. An empty table gives an
+    empty result.
     """
     shared_root(docs.sparkSession)
     text = F.coalesce(F.col(text_col), F.lit(""))
@@ -130,7 +134,7 @@ def mix_sources(docs: DataFrame, targets: dict[str, DataFrame] | None = None, id
     key = F.coalesce(F.col(id_col).cast("string"), text)
     drawn = F.shiftrightunsigned(F.xxhash64(key, F.lit(seed)), 11) / float(1 << 53)
     mixed = docs.withColumn("mixing", facts)
-    mixed = mixed.join(rates, F.struct(*[F.col("mixing")[n].alias(n) for n in DIMENSIONS]) == F.col("cell"), "left")
-    chance = F.coalesce("rate", F.lit(1.0))
+    mixed = mixed.join(rates, F.struct(*[F.col("mixing")[n].alias(n) for n in DIMENSIONS]) == rates["cell"], "left")
+    chance = F.coalesce(rates["rate"], F.lit(1.0))
     return mixed.withColumn("mixing", F.struct("mixing.topic", "mixing.tokens", chance.alias("probability"),
-                                               (drawn < chance).alias("kept"))).drop("cell", "rate")
+                                               (drawn < chance).alias("kept"))).drop(rates["cell"], rates["rate"])

@@ -319,6 +319,47 @@ def test_mixing_keeps_its_share_beside_a_tiny_cell(spark):
         assert all(p == 1 for lang, _, p in got if lang == "xx")
 
 
+def test_mixing_drops_what_the_targets_leave_out(spark):
+    rows = [(i, "la " * 50, f"l{i % 2}", f"s{i % 4}", i) for i in range(400)]
+    df = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, rate long")
+    shares = {"source": [("s0", 0.25), ("s1", 0.75), ("s2", 0.0)], "lang": [("l0", 0.25), ("l1", 0.75)], "topic": [("prose", 1.0)]}
+    targets = {n: spark.createDataFrame(rows, f"{n} string, target double") for n, rows in shares.items()}
+    for keep, rare in ((0.1, 1 / 3), (0.5, 1.0)):
+        got = source_mixing.mix_sources(df, targets, keep=keep).collect()
+        assert all(r.rate == r.doc_id for r in got)
+        chance = {r.source: r.mixing.probability for r in got}
+        assert chance == pytest.approx({"s0": rare, "s1": 1.0, "s2": 0.0, "s3": 0.0}, abs=1e-3)
+        assert not any(r.mixing.kept for r in got if r.source in ("s2", "s3"))
+
+
+def test_line_labels_change_within_a_text():
+    rng = np.random.default_rng(2)
+    good, bad = (np.column_stack([np.ones(64), rng.normal(at, 0.2, (64, quality_rules.FEATURES - 1))]) for at in (0, 1))
+    model = quality_rules.train([x[i:i + 32] for x in (good, bad) for i in (0, 32)], [0, 0, 1, 1])
+    mixed = np.vstack((good[:10], bad[:6], good[10:20]))
+    assert quality_rules.viterbi(model, mixed).tolist() == [0] * 10 + [1] * 6 + [0] * 10
+    # the likeliest of all sequences, by trying each
+    part, best = mixed[7:13], None
+    for code in range(1 << len(part)):
+        states = [code >> k & 1 for k in range(len(part))]
+        score = sum(x @ model.weights for x, s in zip(part, states) if s) + sum(
+            model.steps[a, b] for a, b in zip(states, states[1:]))
+        best = max(best or (score, states), (score, states))
+    assert quality_rules.viterbi(model, part).tolist() == best[1]
+
+
+def test_training_lines_come_from_the_whole_text():
+    text = "\n".join(f"{'la ' * 5}{k}" for k in range(32 * 50)) + "\n" + "## $$ %% &&\n" * 320
+    drawn = quality_rules.drawn_sequences(text.encode(), 20)
+    assert len(drawn) == 20 and 0 < sum(x[0, 1] > 0 for x in drawn) < 20
+    assert len(quality_rules.drawn_sequences(text.encode(), 100)) == 60
+
+
+def test_no_vectors_have_no_neighbours(spark):
+    none = spark.createDataFrame([(1, None)], "vec_id long, embedding array<float>")
+    assert nearest_neighbours.nearest_neighbours(none, F.lit(True)).collect() == []
+
+
 @pytest.mark.parametrize("name", ["near", "spans", "pack", "shards", "licenses", "mixing", "languages"])
 def test_empty_table(docs, name):
     none = docs.where("doc_id < 0")
