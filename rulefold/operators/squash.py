@@ -203,13 +203,15 @@ def frequency_rank(summary: DataFrame) -> DataFrame:
                          name="frequency_rank")
 
 
-def within_families(layout: RuleLayout) -> RuleLayout:
+def within_families(layout: RuleLayout, *more: str) -> RuleLayout:
     """The layout for rows that already carry their ``family`` (rows read from family workbooks).
 
-    The family joins the instance and join keys, so a values row only meets
-    rule lines of its own family's sheet and instances never mix families.
+    The family and the columns ``more`` join the instance and join keys, so a
+    values row only meets rule lines of its own family's sheet and instances
+    never mix families.
     """
-    return replace(layout, instance_key=("family", *layout.instance_key), join_key=("family", *layout.join_key))
+    keys = ("family", *more)
+    return replace(layout, instance_key=(*keys, *layout.instance_key), join_key=(*keys, *layout.join_key))
 
 
 def squash_family_rows(rules: DataFrame, values: DataFrame | None, layout: RuleLayout) -> DataFrame:
