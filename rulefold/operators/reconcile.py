@@ -8,11 +8,11 @@ Two comparisons exist and they differ on purpose:
 
 * :func:`compare_all` lines up every (item, field) entry of all sources, rows
   of repeated items multiplying, obsolete rows kept, '' read as null;
-* :func:`aligned` / :func:`diff` keep the last live row per item and source,
-  take the items of one source, and write '<<DNE>>' for what a source lacks.
+* :func:`differences` keeps the last live row per item and source, takes the
+  items of one source, and writes '<<DNE>>' for what a source lacks.
 
-Records are joined while still wide (one row per item) and exploded to fields
-only afterwards, so the join shuffles items, not items times fields.
+Its records are joined and compared while still wide (one row per item), so the
+join shuffles items, not items times fields, and equal fields are never expanded.
 """
 
 from __future__ import annotations
@@ -74,13 +74,11 @@ def field_codes(coded: Extract) -> dict[str, str]:
     return {coded.fields[column]: code for column, code in coded.codes.items()}
 
 
-def code_of(field_col: Column, codes: dict[str, str], default: str | None) -> Column:
-    """Look a field's code up in a literal map built from column metadata."""
+def code_of(field_col: Column, codes: dict[str, str]) -> Column:
+    """Look a field's code up in a literal map built from column metadata (null if it has none)."""
     if not codes:
-        return F.lit(default).cast("string")
-    lookup = F.create_map(*[F.lit(x) for kv in sorted(codes.items()) for x in kv])
-    found = F.try_element_at(lookup, field_col)
-    return found if default is None else F.coalesce(found, F.lit(default))
+        return F.lit(None).cast("string")
+    return F.try_element_at(F.create_map(*[F.lit(x) for kv in sorted(codes.items()) for x in kv]), field_col)
 
 
 # ---------------------------------------------------------------------------
@@ -112,7 +110,7 @@ def compare_entries(first: Extract, second: Extract, third: Extract) -> DataFram
 
 def with_codes(joined: DataFrame, coded: Extract, second: str, third: str) -> DataFrame:
     """Add each field's code from the coded extract's headers (null if none) to joined entries."""
-    return joined.select("item_number", code_of(F.col("field"), field_codes(coded), None).alias("code"),
+    return joined.select("item_number", code_of(F.col("field"), field_codes(coded)).alias("code"),
                          "field", coded.label, second, third)
 
 
@@ -136,61 +134,40 @@ def is_obsolete(c: Column) -> Column:
 
 
 def live_records(ex: Extract) -> DataFrame:
-    """Per item, the live row with the greatest order value, as a field -> cell map.
+    """Per item, the live row with the greatest order value, as an array of the extract's fields' cells.
 
     Obsolete rows are dropped before choosing, so a later obsolete row never
-    hides an earlier live one. Null cells are left out of the map: the record
-    lacks that field.
+    hides an earlier live one. The record lacks a field whose cell is null.
     """
-    per_field = ex.last_column_per_field()
-    names = sorted(per_field)
-    record = F.struct(*[F.col(per_field[f]).alias(f"c{i}") for i, f in enumerate(names)])
-    latest = (ex.df.where(~is_obsolete(F.col(ex.stock_col)))
-              .groupBy(F.col(ex.item_col).alias("item_number"))
-              .agg(F.max_by(record, F.col(ex.order_col)).alias("_rec")))
-    pairs = F.array(*[F.struct(F.lit(f).alias("k"), F.col("_rec")[f"c{i}"].alias("v"))
-                      for i, f in enumerate(names)])
-    present = F.filter(pairs, lambda p: p["v"].isNotNull())
-    return latest.select("item_number", F.map_from_entries(present).alias(ex.label))
-
-
-def aligned(base: Extract, others: list[Extract], codes: dict[str, str]) -> DataFrame:
-    """One row per (item of ``base``, field held by any source's record of the item).
-
-    Each source column holds the record's cell or '<<DNE>>'; code is the
-    field's code or 'No Match'.
+    record = F.array(*[F.col(column) for column in ex.last_column_per_field().values()])
+    return (ex.df.where(~is_obsolete(F.col(ex.stock_col)))
+            .groupBy(F.col(ex.item_col).alias("item_number"))
+            .agg(F.max_by(record, F.col(ex.order_col)).alias(ex.label)))
+
+
+def differences(base: Extract, others: list[Extract], codes: dict[str, str], left: str, right: str) -> DataFrame:
+    """One row per (item of ``base``, field) where the sources ``left`` and ``right`` differ as exact text.
+
+    Each source column holds the cell of its record of the item or '<<DNE>>';
+    code is the field's code or 'No Match'. Fields are compared within the
+    joined wide records, and only those that differ become rows.
     """
     joined = live_records(base)
     for ex in others:
         joined = joined.join(live_records(ex), "item_number", "left")
-    labels = [base.label] + [ex.label for ex in others]
-    keys = F.array_distinct(F.concat(*[F.coalesce(F.map_keys(F.col(lb)), F.array().cast("array<string>"))
-                                       for lb in labels]))
-    exploded = joined.select("item_number", *labels, F.explode(keys).alias("field"))
-    return exploded.select(
-        "item_number", "field", code_of(F.col("field"), codes, NO_CODE).alias("code"),
-        *[F.coalesce(F.try_element_at(F.col(lb), F.col("field")), F.lit(ABSENT)).alias(lb)
-          for lb in labels])
-
-
-def aligned_union(extracts: list[Extract], codes: dict[str, str]) -> DataFrame:
-    """Like :func:`aligned`, over the live items of any extract (full outer joins of the records)."""
-    joined = None
-    for ex in extracts:
-        rec = live_records(ex)
-        joined = rec if joined is None else joined.join(rec, "item_number", "full")
-    labels = [ex.label for ex in extracts]
-    keys = F.array_distinct(F.concat(*[F.coalesce(F.map_keys(F.col(lb)), F.array().cast("array<string>"))
-                                       for lb in labels]))
-    exploded = joined.select("item_number", *labels, F.explode(keys).alias("field"))
-    return exploded.select(
-        "item_number", "field", code_of(F.col("field"), codes, NO_CODE).alias("code"),
-        *[F.coalesce(F.try_element_at(F.col(lb), F.col("field")), F.lit(ABSENT)).alias(lb) for lb in labels])
-
-
-def diff(aligned_rows: DataFrame, left: str, right: str) -> DataFrame:
-    """Aligned rows where two sources differ as exact text."""
-    return aligned_rows.where(F.col(left) != F.col(right))
+    places = {ex.label: {name: i for i, name in enumerate(ex.last_column_per_field())} for ex in (base, *others)}
+
+    def cell(label: str, name: str) -> Column:
+        at = places[label].get(name)
+        found = F.lit(ABSENT) if at is None else F.coalesce(F.get(F.col(label), F.lit(at)), F.lit(ABSENT))
+        return found.alias(label)
+
+    fields = F.array(*[
+        F.when(cell(left, name) != cell(right, name),
+               F.struct(F.lit(name).alias("field"), F.lit(codes.get(name, NO_CODE)).alias("code"),
+                        *[cell(label, name) for label in places]))
+        for name in sorted({**places[left], **places[right]})])
+    return joined.select("item_number", F.inline(F.array_compact(fields)))
 
 
 def obsolete_rows(ex: Extract) -> DataFrame:

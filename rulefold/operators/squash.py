@@ -130,7 +130,14 @@ def squash_instances(rules: DataFrame, values: DataFrame | None, item_families:
 
     The latter hold the bodies too if ``bodies`` is set, as ``with_bodies`` needs them.
     """
-    found = with_body_id(rule_instances(rule_lines(rules, values, layout), layout))
+    built = rule_instances(rule_lines(rules, values, layout), layout)
+    return number_instances(built, item_families, layout, bodies)
+
+
+def number_instances(built: DataFrame, item_families: DataFrame, layout: RuleLayout,
+                     bodies: bool = False) -> tuple[DataFrame, DataFrame]:
+    """``squash_instances`` for rule instances that are built already."""
+    found = with_body_id(built)
     if bodies:
         shared_root(found.sparkSession)
         found = found.checkpoint()  # read once for its keys and once for its bodies
@@ -180,7 +187,12 @@ def expand_bodies(summary: DataFrame, layout: RuleLayout) -> DataFrame:
 def squash(rules: DataFrame, values: DataFrame | None, item_families: DataFrame,
            layout: RuleLayout) -> DataFrame:
     """Distinct rule bodies per family, one row per body line, with who uses each."""
-    instances, found = squash_instances(rules, values, item_families, layout, bodies=True)
+    return squash_bodies(rule_instances(rule_lines(rules, values, layout), layout), item_families, layout)
+
+
+def squash_bodies(built: DataFrame, item_families: DataFrame, layout: RuleLayout) -> DataFrame:
+    """``squash`` for rule instances that are built already."""
+    instances, found = number_instances(built, item_families, layout, bodies=True)
     out = expand_bodies(with_bodies(body_summary(instances), found), layout)
     return out.select("family", "rule_id", "line", *layout.body_cells, *layout.list_columns)
 

@@ -64,22 +64,18 @@ def compare_all_sources(spark: SparkSession, folder: str, out_dir: str | None =
     return final
 
 
-def aligned_items(spark: SparkSession, folder: str) -> DataFrame:
-    """Live Master items aligned field by field with the other two extracts."""
-    master, macp, sar100 = extracts(spark, folder)
-    return rc.aligned(master, [macp, sar100], rc.field_codes(master))
+def _disagreements(sources: tuple[rc.Extract, ...], other: str = SAR100) -> DataFrame:
+    """Where Master and the ``other`` source disagree, for live Master items."""
+    master, *others = sources
+    return rc.differences(master, others, rc.field_codes(master), MASTER, other).select(
+        "item_number", "field", "code", MASTER, MACP, SAR100)
 
 
 def _report(spark: SparkSession, sources: tuple[rc.Extract, ...], skipped_dir: str | None) -> DataFrame:
     """Write the rows that each source skips as obsolete and return where Master and SAR100 disagree."""
     skipped_dir = skipped_dir or run_folder(spark, "mismatch_report_skipped")
     _skipped(sources).write.mode("errorifexists").partitionBy("source").parquet(skipped_dir)
-    master, *others = sources
-    return _disagreements(rc.aligned(master, others, rc.field_codes(master)))
-
-
-def _disagreements(aligned: DataFrame) -> DataFrame:
-    return rc.diff(aligned, MASTER, SAR100).select("item_number", "field", "code", MASTER, MACP, SAR100)
+    return _disagreements(sources)
 
 
 def mismatch_report(spark: SparkSession, folder: str, skipped_dir: str | None = None) -> DataFrame:
@@ -99,7 +95,7 @@ def mismatch_report_from_files(spark: SparkSession, master: str, macp: str, sar1
 
 def report_rows(spark: SparkSession, folder: str) -> DataFrame:
     """The mismatch report rows alone, without writing the skipped list."""
-    return _disagreements(aligned_items(spark, folder))
+    return _disagreements(extracts(spark, folder))
 
 
 def _repaired(ex: rc.Extract, repairs: DataFrame) -> DataFrame:
@@ -123,7 +119,7 @@ def mismatch_repairs(spark: SparkSession, folder: str, out_dir: str | None = Non
     """
     out_dir = out_dir or run_folder(spark, "mismatch_repairs")
     sources = extracts(spark, folder)
-    rows = _disagreements(rc.aligned(sources[0], list(sources[1:]), rc.field_codes(sources[0])))
+    rows = _disagreements(sources)
     complete = (F.col(MASTER) != ABSENT) & (F.col(SAR100) != ABSENT)
     wrong = (F.when(complete & (F.col(MACP) == F.col(MASTER)) & (F.col(MACP) != ""), SAR100)
              .when(complete & (F.col(MACP) == F.col(SAR100)) & (F.col(MACP) != ""), MASTER))
@@ -139,8 +135,7 @@ def mismatch_repairs(spark: SparkSession, folder: str, out_dir: str | None = Non
 
 def mismatch_report_macp(spark: SparkSession, folder: str) -> DataFrame:
     """Fields where Master and MACP disagree for live Master items, SAR100 alongside."""
-    return rc.diff(aligned_items(spark, folder), MASTER, MACP).select(
-        "item_number", "field", "code", MASTER, MACP, SAR100)
+    return _disagreements(extracts(spark, folder), MACP)
 
 
 def _skipped(sources: tuple[rc.Extract, ...]) -> DataFrame:

@@ -10,8 +10,8 @@ result as a DataFrame.
   checkpoint, complete output mode); late rows update their own hour.
 * ``family_split`` appends routed rows through the file sink, whose commit
   log makes every row land once.
-* ``pull_progress``, ``squash_air`` and ``mismatch_report`` need order or a
-  whole-key recomputation, so they run per micro-batch with ``foreachBatch``
+* ``pull_progress``, ``squash_air`` and ``mismatch_report`` need order or all
+  rows of a key (a rule instance, an item), so they run per micro-batch with ``foreachBatch``
   and the exactly-once bookkeeping of ``rulefold.streaming.batches``. Their
   accumulated rows are partitioned by item bucket, so a batch reads back only
   the buckets of the items it has to recompute.
@@ -197,21 +197,21 @@ def split_line_counts(spark: SparkSession, out_dir: str) -> DataFrame:
 def squash_air(spark: SparkSession, rules_dir: str, values_dir: str, item_families: DataFrame,
                out_dir: str, files_per_batch: int = 1,
                schemas: tuple[StructType, StructType] | None = None) -> DataFrame:
-    """Squashed AIR rules kept current: each batch re-squashes the families its items belong to.
+    """Squashed AIR rules kept current: each batch rebuilds only the rule instances it has lines of.
 
     Rules and values arrive as one unioned stream. A batch appends its rows to
-    the accumulated lines, then recomputes the whole squash of every family
-    holding one of its items (bodies and ordinals depend on all of a family's
-    instances) from the accumulated lines of those families' items only. With the
+    the accumulated lines and logs the new bodies of the instances they belong
+    to, built from all lines of these instances so far. Families, ordinals and
+    lists are worked out from the latest bodies when the result is read. With the
     ``schemas`` of rules and values, either folder may still be empty.
     """
     root = f"{out_dir}/state"
+    key = AIR.instance_key
     rules, values = (read_stream(spark, path, files_per_batch, schema)
                      for path, schema in zip((rules_dir, values_dir), schemas or (None, None)))
     rules_schema, values_schema = rules.schema, values.schema
     both = rules.withColumn("_side", F.lit("rules")).unionByName(
         values.withColumn("_side", F.lit("values")), allowMissingColumns=True)
-    pairs = sq.item_family_pairs(item_families)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         s = batch.sparkSession
@@ -219,21 +219,23 @@ def squash_air(spark: SparkSession, rules_dir: str, values_dir: str, item_famili
                     bucket_item="item_number")
         write_batch(batch.where(F.col("_side") == "values").select(*values_schema.names), root, "acc_values", batch_id,
                     bucket_item="item_number")
-        touched_items = batch.where(F.col("item_number").isNotNull()).select("item_number").distinct()
-        families = pairs.join(touched_items, "item_number", "left_semi").select("family").distinct().checkpoint()
-        items = pairs.join(families, "family", "left_semi").select("item_number").distinct().checkpoint()
-        buckets = buckets_of(items, "item_number")
+        touched = batch.select(*key).dropna().distinct().checkpoint()
+        buckets = buckets_of(touched, "item_number")
         acc_rules, acc_values = (
-            read_accumulated(s, root, name, batch_id, buckets, schema).join(items, "item_number", "left_semi")
+            read_accumulated(s, root, name, batch_id, buckets, schema).join(touched, list(key), "left_semi")
             for name, schema in (("acc_rules", rules_schema), ("acc_values", values_schema)))
-        dim = item_families.join(families.select(F.col("family").alias("configured_family")),
-                                 "configured_family", "left_semi")
-        write_batch(sq.squash(acc_rules, acc_values, dim, AIR), root, "log", batch_id)
-        write_batch(families, root, "touched", batch_id)
+        write_batch(sq.rule_instances(sq.rule_lines(acc_rules, acc_values, AIR), AIR), root, "instances", batch_id)
         commit(s, root, batch_id)
 
     run_available(both.writeStream.foreachBatch(handle), f"{out_dir}/checkpoint")
-    return latest_per_key(spark, root, "log", "touched", ["family"], None, None)
+    return current_squash_air(spark, item_families, out_dir)
+
+
+def current_squash_air(spark: SparkSession, item_families: DataFrame, out_dir: str) -> DataFrame:
+    """The squashed rules as of the last committed batch, under the given families."""
+    log = read_batches(spark, f"{out_dir}/state", "instances", None)
+    latest = log.groupBy(*AIR.instance_key).agg(F.max_by(F.struct("lines", "body"), "batch_id").alias("_latest"))
+    return sq.squash_bodies(latest.select(*AIR.instance_key, "_latest.*"), item_families, AIR)
 
 
 # ---------------------------------------------------------------------------
@@ -279,7 +281,7 @@ def mismatch_report(spark: SparkSession, master_dir: str, macp_dir: str, sar100_
         master = rc.coded_extract("master", acc("master", MASTER_ITEM), MASTER_ITEM, MASTER_STOCK)
         macp = rc.plain_extract("macp", acc("macp", "item_number"))
         sar100 = rc.plain_extract("sar100", acc("sar100", "item_number"))
-        report = rc.diff(rc.aligned(master, [macp, sar100], rc.field_codes(master)), "master", "sar100")
+        report = rc.differences(master, [macp, sar100], rc.field_codes(master), "master", "sar100")
         write_batch(report.select("item_number", "field", "code", "master", "macp", "sar100"), root, "log", batch_id)
         write_batch(touched.select(F.col("_item").alias("item_number")), root, "touched", batch_id)
         commit(s, root, batch_id)

@@ -4,8 +4,11 @@ import os
 import time
 
 import pytest
+from pyspark.sql import functions as F
 
 from oracle import rows_of
+from rulefold.layouts import AIR
+from rulefold.operators import squash
 from rulefold.plans import reconciliation, squashing
 from rulefold.sources.tables import Tables
 from rulefold.streaming import jobs
@@ -56,3 +59,20 @@ def test_split_before_any_value_has_arrived(spark, scratch, landing):
     counts = jobs.family_split(spark, f"{scratch}/air_rules", f"{scratch}/air_values", t.item_families, t.family_batches,
                                f"{scratch}/job", schemas=(t.air_rules.schema, t.air_values.schema))
     assert {r.sheet for r in counts.collect()} == {"Rules"}
+
+
+def test_a_batch_rebuilds_only_the_rule_instances_it_has_lines_of(spark, small, scratch, landing):
+    t, land = landing
+    run = lambda: jobs.squash_air(spark, f"{scratch}/air_rules", f"{scratch}/air_values", t.item_families, f"{scratch}/job",
+                                  schemas=(t.air_rules.schema, t.air_values.schema))
+    land("air_values")
+    land("air_rules")
+    run()
+    one = t.air_rules.where("item_number is not null and rule_no is not null and logic_type is not null").limit(1).collect()
+    late = spark.createDataFrame(one, t.air_rules.schema).withColumn("line_no", F.lit(10 ** 9).cast("bigint"))
+    late.write.mode("append").parquet(f"{scratch}/air_rules")
+    got = run()
+    built = spark.read.parquet(f"{scratch}/job/state/instances").groupBy("batch_id").count().orderBy("batch_id").collect()
+    assert built[-1]["count"] == 1 and built[0]["count"] > 100
+    want = squash.squash(t.air_rules.unionByName(late), t.air_values, t.item_families, AIR)
+    assert sorted(map(repr, rows_of(got))) == sorted(map(repr, rows_of(want)))
