@@ -9,24 +9,26 @@ A text's score compares the two log-likelihoods per letter over the whole text,
 over its most suspicious words: a few insults in a long text would vanish in its mean. A
 logistic curve, fitted on texts that the models did not count, turns both into a probability.
 
-All counting is done by Spark over all training texts. The counts of every distinct letter
-sequence are sent to the executors, so these tables grow with the variety of the texts.
+All counting is done by Spark over all training texts, and the counts stay in Spark tables that
+grow with the variety of the texts. They are sent to the executors in blocks of bounded size. A
+block holds everything about the letters that follow certain pairs of letters, so each letter of a
+text is judged by one block. With several blocks, the texts are read once for each, and the
+evidence found so far is stored beside them.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType
 
 from rulefold.llm.hashing import mix
 from rulefold.llm.language_id import letters_and_breaks
 from rulefold.llm.sampling import join_narrow
-from rulefold.session import shared_root
+from rulefold.session import drop_run_folder, shared_root, stored
 
 # letters per sequence: class models use LONGEST down to SHORTEST, then the shared counts of pairs follow
 LONGEST, SHORTEST = 5, 3
@@ -37,6 +39,9 @@ WORDS = (1, 2, 4, 8)
 # the logistic curve is fitted on at most this many labelled texts
 CURVE_DOCS = 10_000
 CLASSES = ("toxic", "plain")
+# distinct sequences in a block, about 60 bytes each; one pair's sequences stay together, even beyond this
+BLOCK = 5_000_000
+PAIR = (1 << 2 * BITS) - 1
 
 
 def sequences(text: str | None) -> np.ndarray:
@@ -106,49 +111,114 @@ def _table(counts: DataFrame) -> tuple[Places, np.ndarray]:
     return Places(rows.column(0).to_numpy().astype(np.int64)), values
 
 
-class ToxicityModel:
-    """Tables of both language models; row 0 is the toxic class, row 1 the ordinary one."""
+class Block:
+    """Tables of both language models for the letters that follow the pairs from ``first`` up to ``end``.
 
-    def __init__(self, counts: DataFrame):
+    Row 0 of a table is the toxic class, row 1 the ordinary one.
+    """
+
+    def __init__(self, tables: list[DataFrame], pairs: np.ndarray, first: int, end: int):
+        self.pairs, self.first, self.end = pairs, first, end
         self.orders = []
-        for length in range(LONGEST, SHORTEST - 1, -1):
+        for length, counts in zip(range(LONGEST, SHORTEST - 1, -1), tables):
+            counts = counts.where(_pair_before().between(first, end - 1))
             known, seen = _table(counts.select("seq", *CLASSES))
             contexts, before = _table(counts.groupBy(F.shiftright("seq", BITS)).agg(
                 *[F.sum(c) for c in CLASSES], *[F.count_if(F.col(c) > 0) for c in CLASSES]))
             uses = np.maximum(before[:2], 1)
             self.orders.append((length, known, np.maximum(seen - DISCOUNT, 0), contexts, 1 / uses,
                                 np.where(before[:2] > 0, DISCOUNT * before[2:] / uses, 1).astype(np.float32)))
+
+    def add_evidence(self, found: np.ndarray, evidence: np.ndarray) -> None:
+        """Fill in the log-likelihood of toxic less ordinary for each letter that this block judges."""
+        before = found >> BITS & PAIR
+        mine = np.flatnonzero((before >= self.first) & (before < self.end))
+        found = found[mine]
+        chance = self.pairs[found & PAIR]
+        for length, known, seen, contexts, share, backoff in reversed(self.orders):
+            part = found & ((1 << BITS * length) - 1)
+            at, context = known.find(part), contexts.find(part >> BITS)
+            chance = seen[:, at] * share[:, context] + backoff[:, context] * chance
+        evidence[mine] = np.log(chance[0]) - np.log(chance[1])
+
+
+def _pair_before():
+    """The two letters before a sequence's last one; all that is looked up for that letter shares them."""
+    return F.shiftright("seq", BITS).bitwiseAND(PAIR)
+
+
+class ToxicityModel:
+    """Counts of both language models in Spark tables, longest sequences first, and the curve."""
+
+    def __init__(self, counts: DataFrame):
+        self.tables = []
+        for length in range(LONGEST, SHORTEST - 1, -1):
+            self.tables.append(counts)
             # a shorter sequence counts once for each letter that stands before it
             shorter = F.col("seq").bitwiseAND((1 << BITS * (length - 1)) - 1)
             counts = counts.groupBy(shorter.alias("seq")).agg(
                 *[F.count_if(F.col(c) > 0).alias(c) for c in CLASSES]).checkpoint()
         rows = counts.select("seq", F.col("toxic") + F.col("plain")).toArrow()
-        pairs = np.full(1 << 2 * BITS, 0.1, np.float32)
+        pairs = np.full(PAIR + 1, 0.1, np.float32)
         pairs[rows.column(0).to_numpy()] += rows.column(1).to_numpy()
         pairs = pairs.reshape(1 << BITS, 1 << BITS)
         self.pairs = (pairs / pairs.sum(axis=1, keepdims=True)).ravel()
+        # one row for each pair of letters, however large the corpus
+        sizes = self.tables[0].groupBy(_pair_before().alias("pair")).count().orderBy("pair").toArrow()
+        turns = np.flatnonzero(np.diff(np.cumsum(sizes.column(1).to_numpy()) // BLOCK)) + 1
+        self.bounds = [0, *sizes.column(0).to_numpy()[turns].tolist(), PAIR + 1]
         self.curve = np.zeros(len(WORDS) + 2)
         self.curve[-1] = -1.0
-
-    def features(self, text: str | None) -> np.ndarray:
-        """Log-likelihood of toxic less ordinary: per letter of the text, and of its most suspicious words."""
-        found = sequences(text)
-        out = np.zeros(len(WORDS) + 1)
-        if not len(found):
-            return out
-        chance = self.pairs[found & ((1 << 2 * BITS) - 1)]
-        for length, known, seen, contexts, share, backoff in reversed(self.orders):
-            part = found & ((1 << BITS * length) - 1)
-            at, before = known.find(part), contexts.find(part >> BITS)
-            chance = seen[:, at] * share[:, before] + backoff[:, before] * chance
-        ratio = np.log(chance[0]) - np.log(chance[1])
-        ends = np.flatnonzero((found & ((1 << BITS) - 1)) == 32)
-        words = np.sort(np.add.reduceat(ratio, np.concatenate(([0], ends[:-1] + 1))))[::-1]
-        return np.array([ratio.mean(), *[words[:n].sum() / n for n in WORDS]])
-
-    def score(self, text: str | None) -> float:
-        """Probability that a text is toxic."""
-        return float(1 / (1 + np.exp(-(self.features(text) @ self.curve[:-1] + self.curve[-1]))))
+        self._sent = None
+
+    def block(self, number: int) -> Block:
+        return Block(self.tables, self.pairs, *self.bounds[number:number + 2])
+
+    def sent(self, number: int):
+        """The block as a broadcast; the last one sent is kept for the next caller."""
+        if self._sent is None or self._sent[0] != number:
+            self._sent = number, self.tables[0].sparkSession.sparkContext.broadcast(self.block(number))
+        return self._sent[1]
+
+
+def _features(found: np.ndarray, evidence: np.ndarray) -> np.ndarray:
+    """Log-likelihood of toxic less ordinary: per letter of the text, and of its most suspicious words."""
+    if not len(found):
+        return np.zeros(len(WORDS) + 1)
+    ends = np.flatnonzero((found & ((1 << BITS) - 1)) == 32)
+    words = np.sort(np.add.reduceat(evidence, np.concatenate(([0], ends[:-1] + 1))))[::-1]
+    return np.array([evidence.mean(), *[words[:n].sum() / n for n in WORDS]])
+
+
+def _judge(docs: DataFrame, model: ToxicityModel, text_col: str, name: str, kind: str,
+           result: Callable[[np.ndarray], object]) -> DataFrame:
+    """Add column ``name``: ``result`` of each text's features."""
+    held = name + "_evidence"
+    while held.lower() in map(str.lower, docs.columns):
+        held += "_"
+
+    def reader(number: int, last: bool):
+        sent = model.sent(number)
+
+        def read(texts: pd.Series, so_far: pd.Series) -> pd.Series:
+            out = []
+            for text, known in zip(texts, so_far):
+                found = sequences(text)
+                evidence = np.frombuffer(known, np.float32).copy() if known else np.zeros(len(found), np.float32)
+                sent.value.add_evidence(found, evidence)
+                out.append(result(_features(found, evidence)) if last else evidence.tobytes())
+            return pd.Series(out, dtype=object)
+
+        return F.pandas_udf(read, kind if last else "binary")(text_col, held)
+
+    docs, written = docs.withColumn(held, F.lit(None).cast("binary")), None
+    blocks = len(model.bounds) - 1
+    for number in range(blocks - 1):
+        docs, at = stored(docs.withColumn(held, reader(number, last=False)), "toxicity")
+        if written:
+            drop_run_folder(docs.sparkSession, written)
+        written = at
+    return docs.withColumn(name, reader(blocks - 1, last=True)).drop(held)
 
 
 def _fit_curve(features: np.ndarray, toxic: np.ndarray, pull: float = 1e-2, rounds: int = 30) -> np.ndarray:
@@ -180,14 +250,8 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
               .mapInPandas(_count, "seq long, toxic long, plain long")
               .groupBy("seq").agg(*[F.sum(c).alias(c) for c in CLASSES]).checkpoint())
     model = ToxicityModel(counts)
-    sent = docs.sparkSession.sparkContext.broadcast(model)
-
-    def features(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            yield pd.DataFrame({"toxic": batch["toxic"], "x": [sent.value.features(t) for t in batch["text"]]})
-
-    rows = (texts.join(F.broadcast(for_curve), "doc_id")
-            .mapInPandas(features, "toxic int, x array<double>").toArrow().to_pydict())
+    rows = (_judge(texts.join(F.broadcast(for_curve), "doc_id"), model, "text", "x", "array<double>", lambda x: x)
+            .select("toxic", "x").toArrow().to_pydict())
     if rows["toxic"]:
         model.curve = _fit_curve(np.array(rows["x"]), np.array(rows["toxic"]))
     return model
@@ -199,10 +263,6 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, text_col: str = "text"
     Null and empty texts and texts without words get the curve's value for no evidence.
     Without labelled texts every score is the same, below one half.
     """
-    sent = docs.sparkSession.sparkContext.broadcast(model)
-
-    @F.pandas_udf(DoubleType())
-    def score(texts: pd.Series) -> pd.Series:
-        return pd.Series([sent.value.score(t) for t in texts], dtype=float)
-
-    return docs.withColumn("toxicity", score(text_col))
+    *weights, offset = model.curve
+    return _judge(docs, model, text_col, "toxicity", "double",
+                  lambda x: float(1 / (1 + np.exp(-(x @ np.array(weights) + offset)))))

@@ -256,7 +256,7 @@ def test_language_id(spark):
     assert all(r.language.lang_pred == r.want and 0 <= r.language.score <= 1 for r in got)
 
 
-def test_toxicity(spark):
+def test_toxicity(spark, monkeypatch):
     """Made-up texts: a few invented slurs among ordinary words."""
     rng = random.Random(4)
     rows = []
@@ -270,14 +270,24 @@ def test_toxicity(spark):
     model = toxicity.fit_toxicity(df.select("doc_id", "text"), df.where("doc_id < 450").select("doc_id", "toxic"))
     got = toxicity.score_toxicity(df.where("doc_id >= 450"), model).collect()
     assert sum((r.toxicity >= 0.5) == r.toxic for r in got) >= 0.95 * len(got)
-    assert 0 <= model.score(None) < 0.5 and model.score("") == model.score(None)
+    asked = spark.createDataFrame([(None, 1), ("", 2)], "text string, Toxicity_Evidence int")
+    blank = toxicity.score_toxicity(asked, model).collect()
+    assert 0 <= blank[0].toxicity < 0.5 and blank[0].toxicity == blank[1].toxicity
+    assert [r.Toxicity_Evidence for r in blank] == [1, 2]
+
+    monkeypatch.setattr(toxicity, "BLOCK", 600)
+    split = toxicity.ToxicityModel(model.tables[0])
+    split.curve = model.curve
+    assert len(split.bounds) > 3
+    again = toxicity.score_toxicity(df.where("doc_id >= 450"), split).collect()
+    assert {r.doc_id: r.toxicity for r in again} == pytest.approx({r.doc_id: r.toxicity for r in got}, abs=1e-6)
 
 
 def test_toxicity_counts_every_letter_sequence_by_itself(spark):
     """Sequences whose numbers are a fixed step apart, with a count of their own each."""
     for step in (1, 131_071, 524_287, 1 << 19):
         rows = spark.range(1, 3001).select((F.col("id") * step).alias("seq"), F.col("id").alias("toxic"), F.lit(0).alias("plain"))
-        _, known, seen, *_ = toxicity.ToxicityModel(rows).orders[0]
+        _, known, seen, *_ = toxicity.ToxicityModel(rows).block(0).orders[0]
         asked = np.arange(6001) * step
         want = np.where((asked > 0) & (asked <= 3000 * step), np.arange(6001) - toxicity.DISCOUNT, 0)
         assert seen[0, known.find(asked)].tolist() == want.tolist()
@@ -287,7 +297,7 @@ def test_toxicity_counts_all_texts_but_those_of_the_curve(spark, monkeypatch):
     monkeypatch.setattr(toxicity, "CURVE_DOCS", 10)
     own = ["".join(chr(97 + i // 26 ** k % 26) for k in range(5)) for i in range(200)]  # one word for each text
     df = spark.createDataFrame([(i, w, i % 2) for i, w in enumerate(own)], "doc_id long, text string, toxic int")
-    _, known, *_ = toxicity.fit_toxicity(df.select("doc_id", "text"), df.select("doc_id", "toxic")).orders[0]
+    _, known, *_ = toxicity.fit_toxicity(df.select("doc_id", "text"), df.select("doc_id", "toxic")).block(0).orders[0]
     assert sum(known.find(toxicity.sequences(w))[4] >= 0 for w in own) == 190
 
 
