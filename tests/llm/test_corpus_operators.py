@@ -384,3 +384,13 @@ def test_empty_table(docs, name):
 def test_checksum_of_kept_words(docs, texts):
     row = repeated_spans.remove_repeats(docs).where(F.col("doc_id") == 0).first()
     assert hashlib.sha256(row.text.encode()).hexdigest() == hashlib.sha256(texts[0].encode()).hexdigest()
+
+
+def test_near_duplicates_broadcast_no_table(spark):
+    # made-up texts: two near copies and one other
+    words = [f"w{i}" for i in range(60)]
+    docs = spark.createDataFrame([(1, " ".join(words)), (2, " ".join(words[:-1])), (3, "another text of a few words")],
+                                 "doc_id long, text string")
+    found = near_duplicates.near_duplicates(docs)
+    assert {r.doc_id: r.component_id for r in found.collect()} == {1: 1, 2: 1, 3: 3}
+    assert "Broadcast" not in found._jdf.queryExecution().executedPlan().toString()
