@@ -110,6 +110,15 @@ def test_remove_repeats(docs, texts):
     assert got[texts.index(None)].text is None
 
 
+def test_remove_repeats_sends_no_list_of_places(docs, monkeypatch):
+    """Such a list grows with the corpus, and a broadcast table is built in the driver's memory."""
+    def refuse(df):
+        raise AssertionError("a table is broadcast")
+
+    monkeypatch.setattr(repeated_spans.F, "broadcast", refuse)
+    assert repeated_spans.remove_repeats(docs).where("n_removed > 0").count() > 5
+
+
 def test_nearest_neighbours(spark):
     rng = np.random.default_rng(3)
     x = rng.standard_normal((700, 12)).astype(np.float32)
