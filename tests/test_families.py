@@ -118,3 +118,14 @@ def test_split_without_any_row_still_has_every_family(spark, scratch):
     listed = spark.createDataFrame([("FAM-X",), ("FAM-Y ",)], "family string")
     fm.write_split(rows, rows, pairs, scratch + "/split", listed=listed)
     assert fm.read_split(spark, scratch + "/split", fm.RULES).count() == 0
+
+
+def test_split_of_a_large_family_takes_more_tasks(spark, scratch, monkeypatch):
+    """Each task sorts its rows, so a larger table needs more tasks, not larger ones."""
+    monkeypatch.setattr(fm, "ROWS_PER_TASK", 100, raising=False)
+    rows = spark.range(1000).select(F.col("id").alias("line_no"), F.lit("i").alias("item_number"))
+    pairs = spark.createDataFrame([("i", "FAM")], "item_number string, family string")
+    fm.write_split(rows, rows, pairs, scratch + "/split")
+    for sheet in (fm.RULES, fm.VALUES):
+        files = fm.read_split(spark, scratch + "/split", sheet).groupBy(F.input_file_name()).count().collect()
+        assert sum(r["count"] for r in files) == 1000 and max(r["count"] for r in files) < 200
