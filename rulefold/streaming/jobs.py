@@ -19,6 +19,8 @@ result as a DataFrame.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -32,6 +34,8 @@ from rulefold.streaming.batches import (buckets_of, commit, latest_per_key, read
                                         run_available, write_batch)
 
 LATE_AFTER = "24 hours"
+# a task sorts a slice of a batch, so the rows of a slice are bounded
+ROWS_PER_SLICE = 500_000
 # the start of a pull's hour, without a detour through the session's time zone
 HOUR = "pulled_at - make_dt_interval(0, 0, extract(MINUTE FROM pulled_at), extract(SECOND FROM pulled_at))"
 
@@ -47,8 +51,9 @@ def read_stream(spark: SparkSession, source_dir: str, files_per_batch: int = 1,
             .parquet(source_dir))
 
 
-def _slices(spark: SparkSession) -> int:
-    return max(int(spark.conf.get("spark.sql.shuffle.partitions")), 1)
+def _slices(rows: DataFrame) -> int:
+    least = max(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), 1)
+    return max(least, math.ceil(rows.count() / ROWS_PER_SLICE))
 
 
 # ---------------------------------------------------------------------------
@@ -65,10 +70,11 @@ def late_flags(rows: DataFrame, carried_max, late_after: str = LATE_AFTER) -> Da
     """
     spark = rows.sparkSession
     shared_root(spark)
-    ranged = (rows.repartitionByRange(_slices(spark), "line_no")
+    slices = _slices(rows)
+    ranged = (rows.repartitionByRange(slices, "line_no")
               .withColumn("_slice", F.spark_partition_id()).checkpoint())
     before = Window.partitionBy("_slice").orderBy("line_no").rowsBetween(Window.unboundedPreceding, -1)
-    local = ranged.withColumn("_local", F.max("pulled_at").over(before))
+    local = ranged.repartition(slices, "_slice").withColumn("_local", F.max("pulled_at").over(before))
     slice_max = ranged.groupBy("_slice").agg(F.max("pulled_at").alias("_smax"))
     earlier = Window.orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
     # one row per slice: a window over it is tiny

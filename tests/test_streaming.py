@@ -76,3 +76,14 @@ def test_a_batch_rebuilds_only_the_rule_instances_it_has_lines_of(spark, small,
     assert built[-1]["count"] == 1 and built[0]["count"] > 100
     want = squash.squash(t.air_rules.unionByName(late), t.air_values, t.item_families, AIR)
     assert sorted(map(repr, rows_of(got))) == sorted(map(repr, rows_of(want)))
+
+
+def test_late_lines_of_a_large_batch_are_found_in_more_slices(spark, monkeypatch):
+    """Each task sorts a slice, so a larger batch needs more of them; the latest pull time carries over."""
+    monkeypatch.setattr(jobs, "ROWS_PER_SLICE", 100, raising=False)
+    # made-up lines: each is pulled an hour after the one before it, but every tenth two days earlier
+    rows = spark.range(1000).selectExpr(
+        "id AS line_no", "timestamp_ntz'2026-01-01' + make_dt_interval(if(id % 10 = 9, -2, 0), cast(id AS int)) AS pulled_at")
+    flagged = jobs.late_flags(rows.repartition(3), None)
+    assert [r.line_no for r in flagged.where("late").orderBy("line_no").collect()] == list(range(9, 1000, 10))
+    assert jobs._slices(rows) == 10
