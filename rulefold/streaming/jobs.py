@@ -139,7 +139,8 @@ def family_line_counts(spark: SparkSession, rules_dir: str, item_families: DataF
                        files_per_batch: int = 1) -> DataFrame:
     """Lines per (family, logic type, hour of pulled_at), a streaming aggregation joined to the static dimension."""
     root = f"{out_dir}/state"
-    pairs = sq.item_family_pairs(item_families)
+    # hashed, as a sort of the stream would hold all lines of a large item in one task
+    pairs = sq.item_family_pairs(item_families).hint("shuffle_hash")
     lines = read_stream(spark, rules_dir, files_per_batch).where(F.col("item_number").isNotNull())
     counts = (lines.join(pairs, "item_number")
               .groupBy("family", "logic_type",

@@ -87,3 +87,28 @@ def test_late_lines_of_a_large_batch_are_found_in_more_slices(spark, monkeypatch
     flagged = jobs.late_flags(rows.repartition(3), None)
     assert [r.line_no for r in flagged.where("late").orderBy("line_no").collect()] == list(range(9, 1000, 10))
     assert jobs._slices(rows) == 10
+
+
+@pytest.fixture()
+def large_item(spark, scratch):
+    """Made-up rule lines that all belong to one item; no values."""
+    lines = spark.range(1000).selectExpr("id AS line_no", "'i' AS item_number", "'P' AS logic_type",
+                                         "timestamp_ntz'2026-01-05 00:00:00' AS pulled_at")
+    lines.coalesce(1).write.parquet(f"{scratch}/rules")
+    os.makedirs(f"{scratch}/values")
+    return lines.schema, spark.createDataFrame([("i", "F")], "item_number string, configured_family string")
+
+
+def test_counting_does_not_sort_the_lines_of_a_large_item(spark, scratch, monkeypatch, large_item):
+    _, families = large_item
+    plans = []
+
+    def run(writer, checkpoint):
+        query = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+        query.awaitTermination()
+        plans.append(query._jsq.explainInternal(False))
+
+    monkeypatch.setattr(jobs, "run_available", run)
+    counts = jobs.family_line_counts(spark, f"{scratch}/rules", families, f"{scratch}/job")
+    assert [r.lines for r in counts.collect()] == [1000]
+    assert "ShuffledHashJoin" in plans[0] and "SortMergeJoin" not in plans[0]
