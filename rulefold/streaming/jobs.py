@@ -172,11 +172,15 @@ def family_split(spark: SparkSession, rules_dir: str, values_dir: str, item_fami
 
     With the ``schemas`` of rules and values, either folder may still be empty.
     """
-    pairs = fm.listed_pairs(item_families, batches)
+    # hashed, as a sort of the stream would hold all lines of a large item in one task
+    pairs = fm.listed_pairs(item_families, batches).hint("shuffle_hash")
     queries = []
     for sheet, source, schema in zip((fm.RULES, fm.VALUES), (rules_dir, values_dir), schemas or (None, None)):
-        routed = (read_stream(spark, source, files_per_batch, schema).join(pairs, "item_number")
-                  .withColumn("family_part", F.col("family")))
+        lines = read_stream(spark, source, files_per_batch, schema)
+        # a task sorts what it writes by family, so large families are dealt out in runs of lines
+        tasks = max(1, math.ceil(spark.read.schema(lines.schema).parquet(source).count() / ROWS_PER_SLICE))
+        routed = (lines.join(pairs, "item_number").withColumn("family_part", F.col("family"))
+                  .repartition(tasks, "family_part", F.floor(F.col("line_no") / ROWS_PER_SLICE)))
         query = (routed.writeStream.format("parquet").outputMode("append")
                  .option("path", f"{out_dir}/{sheet}").partitionBy("family_part")
                  .option("checkpointLocation", f"{out_dir}/_checkpoints/{sheet}")
@@ -191,10 +195,14 @@ def family_split(spark: SparkSession, rules_dir: str, values_dir: str, item_fami
 
 def split_line_counts(spark: SparkSession, out_dir: str) -> DataFrame:
     # the columns are named, as a sheet without rows has no file to take them from
-    parts = [spark.read.schema("family string, line_no bigint").parquet(f"{out_dir}/{sheet}").groupBy("family", "line_no")
-             .agg(F.count(F.lit(1)).alias("rows"))
-             .select("family", F.lit(sheet).alias("sheet"), "line_no", "rows")
-             for sheet in (fm.RULES, fm.VALUES)]
+    parts = []
+    for sheet in (fm.RULES, fm.VALUES):
+        lines = spark.read.schema("family string, line_no bigint").parquet(f"{out_dir}/{sheet}")
+        # nearly every line is a group of its own, so the groups of a task are bounded too
+        tasks = max(1, math.ceil(lines.count() / ROWS_PER_SLICE))
+        parts.append(lines.repartition(tasks, "family", "line_no").groupBy("family", "line_no")
+                     .agg(F.count(F.lit(1)).alias("rows"))
+                     .select("family", F.lit(sheet).alias("sheet"), "line_no", "rows"))
     return parts[0].unionByName(parts[1])
 
 

@@ -99,6 +99,16 @@ def large_item(spark, scratch):
     return lines.schema, spark.createDataFrame([("i", "F")], "item_number string, configured_family string")
 
 
+def test_a_large_family_is_split_by_several_tasks(spark, scratch, monkeypatch, large_item):
+    schema, families = large_item
+    monkeypatch.setattr(jobs, "ROWS_PER_SLICE", 100)
+    found = jobs.family_split(spark, f"{scratch}/rules", f"{scratch}/values", families, families, f"{scratch}/job",
+                              schemas=(schema, schema))
+    assert found.count() == 1000
+    files = spark.read.parquet(f"{scratch}/job/Rules").groupBy(F.input_file_name()).count().collect()
+    assert max(r["count"] for r in files) < 700
+
+
 def test_counting_does_not_sort_the_lines_of_a_large_item(spark, scratch, monkeypatch, large_item):
     _, families = large_item
     plans = []
