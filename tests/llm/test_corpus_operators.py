@@ -4,6 +4,7 @@ import hashlib
 import os
 import random
 import re
+import time
 import zlib
 from collections import defaultdict
 
@@ -403,3 +404,25 @@ def test_near_duplicates_broadcast_no_table(spark):
     found = near_duplicates.near_duplicates(docs)
     assert {r.doc_id: r.component_id for r in found.collect()} == {1: 1, 2: 1, 3: 3}
     assert "Broadcast" not in found._jdf.queryExecution().executedPlan().toString()
+
+
+def test_near_duplicates_leave_few_shuffle_files(spark):
+    # made-up texts: near copies of one text
+    words = [f"w{i}" for i in range(60)]
+    docs = spark.createDataFrame([(i, " ".join(words[:60 - i])) for i in range(4)], "doc_id long, text string")
+    files = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
+
+    def shuffles():
+        return {int(n) for n in re.findall(r"/shuffle_(\d+)_", files.getAllFiles().mkString("\n"))}
+
+    spark.range(9).repartition(2).count()
+    before = max(shuffles())
+    near_duplicates.near_duplicates(docs)
+    spark.range(9).repartition(2).count()
+    made = max(shuffles()) - before
+    for _ in range(50):  # they are deleted in the background
+        left = [n for n in shuffles() if n > before]
+        if 4 * len(left) < made:
+            break
+        time.sleep(0.2)
+    assert 4 * len(left) < made, (len(left), made)
